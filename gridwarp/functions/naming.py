@@ -41,7 +41,7 @@ def date_pattern(name: Column) -> Column:
 
 def acquired(key: Column) -> Column:
     """The date key read as a calendar day; NULL for impossible days such as month 13."""
-    return F.try_to_date(key, F.lit("yyyyMMdd"))
+    return F.try_to_date(key, "yyyyMMdd")
 
 
 def path_hash(path: Column) -> Column:

@@ -457,3 +457,7 @@ def rejected_target_grids(spark: SparkSession, folder: str) -> DataFrame:
     return explicit_grids(tables.target_grids(spark, folder)).filter(~F.col("supported")).select(
         "grid_id", "name", "crs", F.lit("unsupported crs").alias("reason")
     )
+
+
+# Reference SQL (DuckDB) for the tag report.
+COPY_TAGS_SQL = "SELECT raster_id, tags FROM scene_catalog"

@@ -12,22 +12,23 @@ MANIFEST_SCHEMA = "raster_id string, dst_path string, length long"
 _MANIFEST_PA = pa.schema([("raster_id", pa.string()), ("dst_path", pa.string()), ("length", pa.int64())])
 
 
-def _writer(mapping: dict[str, str]):
+def _writer(mapping: dict[str, str], carry: tuple[str, ...]):
+    schema = pa.schema(list(_MANIFEST_PA) + [(c, pa.int64()) for c in carry])
+
     def run(batches):
         for batch in batches:
             ids = batch.column("raster_id").to_pylist()
             dsts = batch.column("dst_path").to_pylist()
             contents = batch.column("content").to_pylist()
             lengths = [write_bytes(d, c, mapping) for d, c in zip(dsts, contents)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.string()), pa.array(dsts, pa.string()), pa.array(lengths, pa.int64())],
-                schema=_MANIFEST_PA,
-            )
+            arrays = [pa.array(ids, pa.string()), pa.array(dsts, pa.string()), pa.array(lengths, pa.int64())]
+            arrays += [batch.column(c).cast(pa.int64()) for c in carry]
+            yield pa.RecordBatch.from_arrays(arrays, schema=schema)
 
     return run
 
 
-def write_files(encoded: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
+def write_files(encoded: DataFrame, mapping: dict[str, str] | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Write each row's ``content`` at its ``dst_path`` and return the manifest of full paths.
 
     The write happens once: the manifest is checkpointed to the session's
@@ -39,7 +40,8 @@ def write_files(encoded: DataFrame, mapping: dict[str, str] | None = None) -> Da
     if mapping is None:
         mapping = store_mapping(spark)
     checkpoint_dir(spark)
-    manifest = encoded.select("raster_id", "dst_path", "content").mapInArrow(_writer(mapping), MANIFEST_SCHEMA)
+    schema = MANIFEST_SCHEMA + "".join(f", {c} long" for c in carry)
+    manifest = encoded.select("raster_id", "dst_path", "content", *carry).mapInArrow(_writer(mapping, carry), schema)
     return manifest.checkpoint(eager=True)
 
 

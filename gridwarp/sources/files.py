@@ -163,3 +163,25 @@ def raster_tile_count(width, height, band_count, tile_size: int = INGEST_TILE_SI
 
 def nan_safe(v: float | None) -> float | None:
     return None if v is None or (isinstance(v, float) and math.isnan(v)) else v
+
+
+def logical_paths(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rewrite ``path`` from mirrored locations back to the URIs the mapping stands for."""
+    path = F.col("path")
+    for prefix, target in mapping.items():
+        local = target[len("file://"):] if target.startswith("file://") else target
+        seen = ("file:" if target.startswith("file:") else "") + local.rstrip("/") + "/"
+        path = F.when(
+            F.col("path").startswith(seen),
+            F.concat(F.lit(prefix.rstrip("/") + "/"), F.substring(F.col("path"), len(seen) + 1, 1 << 30)),
+        ).otherwise(path)
+    return df.withColumn("path", path)
+
+
+def scan_store(spark: SparkSession, root: str, mapping: dict[str, str] | None = None) -> DataFrame:
+    """Scan ``root`` (a logical URI) through the store mapping, reporting logical paths."""
+    from gridwarp.session import store_mapping
+    from gridwarp.sinks.store import physical_uri
+
+    mapping = store_mapping(spark) if mapping is None else mapping
+    return logical_paths(scan_files(spark, physical_uri(root, mapping)), mapping)
