@@ -145,139 +145,207 @@ def _wrap_pi(c: Column) -> Column:
     return c - F.floor((c + math.pi) / two_pi) * two_pi
 
 
-def to_lonlat(df: DataFrame, code: str, x: str, y: str, lon: str, lat: str, active: Column | None = None) -> DataFrame:
-    """Add ``lon``/``lat`` (degrees) for map coordinates ``x``/``y`` in CRS ``code``.
+ALL_FAMILIES = frozenset({"geo", "merc", "albers", "utm"})
 
-    ``active`` optionally limits the work to rows where it is true; others get NULL.
+
+def families_present(df: DataFrame, *codes: str) -> frozenset[str]:
+    """The projection families used by the code columns of a small DataFrame.
+
+    Only these few distinct values reach the driver; formulas for absent families
+    are then left out of the plan.
     """
-    t = _tmp()
-    c, X, Y = F.col(code), F.col(x), F.col(y)
-    fam = family(c)
-    if active is not None:
-        fam = F.when(active, fam)
-    df = df.withColumn(t + "fam", fam)
-    fm = F.col(t + "fam")
-    alb, utm = fm == "albers", fm == "utm"
-    ka = TM_K0 * TM_A
-    df = df.withColumns(
-        {
-            t + "arho": F.when(alb, F.hypot(X, F.lit(ALB_RHO0) - Y)),
-            t + "ath": F.when(alb, F.atan2(X, F.lit(ALB_RHO0) - Y)),
-            t + "xi": F.when(utm, (Y - _utm_n0(c)) / ka),
-            t + "eta": F.when(utm, (X - TM_E0) / ka),
-        }
-    )
-    arho, ath, xi, eta = (F.col(t + k) for k in ("arho", "ath", "xi", "eta"))
-    xi_p = xi
-    eta_p = eta
-    for j, b in enumerate(_TM_BETA, start=1):
-        xi_p = xi_p - b * F.sin(2 * j * xi) * F.cosh(2 * j * eta)
-        eta_p = eta_p - b * F.cos(2 * j * xi) * F.sinh(2 * j * eta)
-    ratio = (F.lit(ALB_C) - F.pow(arho * ALB_N / R, 2)) / ALB_N / ALB_QP
-    df = df.withColumns(
-        {
-            t + "ratio": F.when(F.abs(ratio) <= 1.0, ratio).when(F.abs(ratio) <= 1.0 + 1e-12, F.signum(ratio)),
-            t + "xip": xi_p,
-            t + "etap": eta_p,
-        }
-    )
-    xip, etap = F.col(t + "xip"), F.col(t + "etap")
-    df = df.withColumns(
-        {
-            t + "b": F.asin(F.col(t + "ratio")),
-            t + "chi": F.asin(F.sin(xip) / F.cosh(etap)),
-            t + "ulam": _utm_lon0(c) + F.atan2(F.sinh(etap), F.cos(xip)),
-        }
-    )
-    b, chi = F.col(t + "b"), F.col(t + "chi")
-    df = df.withColumn(t + "alat1", b + _ALB_K2 * F.sin(2 * b) + _ALB_K4 * F.sin(4 * b) + _ALB_K6 * F.sin(6 * b))
-    # One Newton step on q(lat) (Snyder 1987, eq. 3-16) polishes the series result.
-    p1 = F.col(t + "alat1")
-    sp = F.sin(p1)
-    one_m = 1 - _ALB_E2 * sp * sp
-    target_q = F.col(t + "ratio") * ALB_QP
-    alb_lat = p1 + one_m * one_m / (2 * F.cos(p1)) * (
-        target_q / (1 - _ALB_E2) - sp / one_m + F.log((1 - _ALB_E * sp) / (1 + _ALB_E * sp)) / (2 * _ALB_E)
-    )
-    alb_lat = F.when(F.abs(p1) < math.pi / 2 - 1e-9, alb_lat).otherwise(p1)
-    alb_lon = F.when(F.abs(ath) <= ALB_N * math.pi, F.lit(_ALB_LON0) + ath / ALB_N)
-    utm_phi = chi
-    for j, d in enumerate(_TM_DELTA, start=1):
-        utm_phi = utm_phi + d * F.sin(2 * j * chi)
-    lon_e = (
-        F.when(fm == "geo", X)
-        .when(fm == "merc", F.degrees(X / R))
-        .when(alb, F.degrees(alb_lon))
-        .when(utm, F.degrees(F.col(t + "ulam")))
+    found: set[str] = set()
+    for code in codes:
+        found |= {r[0] for r in df.select(family(F.col(code))).distinct().collect() if r[0] is not None}
+    return frozenset(found)
+
+
+def family_counts(df: DataFrame, src: str, dst: str) -> tuple[frozenset[str], frozenset[str], int]:
+    """Source and target projection families of a small table, and its row count, in one job."""
+    rows = df.groupBy(family(F.col(src)).alias("s"), family(F.col(dst)).alias("d")).count().collect()
+    return (
+        frozenset(r["s"] for r in rows if r["s"] is not None),
+        frozenset(r["d"] for r in rows if r["d"] is not None),
+        sum(r["count"] for r in rows),
     )
-    lat_e = (
-        F.when(fm == "geo", Y)
-        .when(fm == "merc", F.degrees(2 * F.atan(F.exp(Y / R)) - math.pi / 2))
-        .when(alb, F.degrees(alb_lat))
-        .when(utm, F.degrees(utm_phi))
+
+
+def _d(v: float) -> str:
+    """A double literal for SQL text."""
+    return f"({float(v)!r}D)"
+
+
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
+def _namer(prefix: str):
+    def name(key: str) -> str:
+        return _q(prefix + key)
+
+    return name
+
+
+def _family_sql(code: str) -> str:
+    return (
+        f"CASE WHEN {code} IN (4326, 4269) THEN 'geo' WHEN {code} = 3857 THEN 'merc' WHEN {code} = 5070 THEN 'albers' "
+        f"WHEN {code} BETWEEN 32601 AND 32660 OR {code} BETWEEN 32701 AND 32760 THEN 'utm' END"
     )
-    df = df.withColumns({lon: finite(lon_e), lat: finite(lat_e)})
-    df = df.withColumns({lon: F.when(F.col(lat).isNotNull(), F.col(lon)), lat: F.when(F.col(lon).isNotNull(), F.col(lat))})
-    return settle(df.drop(*[n for n in df.columns if n.startswith(t)]), [lon, lat])
 
 
-def from_lonlat(df: DataFrame, code: str, lon: str, lat: str, x: str, y: str, active: Column | None = None) -> DataFrame:
+def _case(branches: list[tuple[str, str, str]], fams: frozenset[str]) -> str:
+    parts = [f"WHEN {cond} THEN {value}" for name, cond, value in branches if name in fams]
+    return f"CASE {' '.join(parts)} END" if parts else "CAST(NULL AS DOUBLE)"
+
+
+def _finite_sql(e: str) -> str:
+    return f"CASE WHEN NOT isnan({e}) AND abs({e}) != double('inf') THEN {e} END"
+
+
+def _stage(df: DataFrame, exprs: dict[str, str]) -> DataFrame:
+    return df.withColumns({k: F.expr(v) for k, v in exprs.items()})
+
+
+def _family_column(df: DataFrame, t: str, code: str, active: Column | None) -> tuple[DataFrame, str]:
+    fam = _family_sql(_q(code))
+    if active is not None:
+        df = df.withColumn(t + "act", active)
+        fam = f"CASE WHEN {_q(t + 'act')} THEN {fam} END"
+    return df.withColumn(t + "fam", F.expr(fam)), _q(t + "fam")
+
+
+def _wrap_pi_sql(e: str) -> str:
+    return f"({e} - floor(({e} + {_d(math.pi)}) / {_d(2 * math.pi)}) * {_d(2 * math.pi)})"
+
+
+def _utm_lon0_sql(code: str) -> str:
+    return f"radians(({code} % 100) * 6 - 183)"
+
+
+def _utm_n0_sql(code: str) -> str:
+    return f"(CASE WHEN {code} >= 32701 THEN {_d(TM_N0_SOUTH)} ELSE {_d(0.0)} END)"
+
+
+def to_lonlat(
+    df: DataFrame, code: str, x: str, y: str, lon: str, lat: str, active: Column | None = None,
+    families: frozenset[str] | None = None,
+) -> DataFrame:
+    """Add ``lon``/``lat`` (degrees) for map coordinates ``x``/``y`` in CRS ``code``.
+
+    ``active`` optionally limits the work to rows where it is true; others get NULL.
+    ``families`` optionally names the projection families that can occur, so the
+    formulas of the others stay out of the plan.
+    """
+    fams = ALL_FAMILIES if families is None else families
+    t = _tmp()
+    c, X, Y = _q(code), _q(x), _q(y)
+    df, fm = _family_column(df, t, code, active)
+    n = _namer(t)
+    ka = _d(TM_K0 * TM_A)
+    lon_b: list[tuple[str, str, str]] = [("geo", f"{fm} = 'geo'", X), ("merc", f"{fm} = 'merc'", f"degrees({X} / {_d(R)})")]
+    lat_b: list[tuple[str, str, str]] = [
+        ("geo", f"{fm} = 'geo'", Y),
+        ("merc", f"{fm} = 'merc'", f"degrees(2 * atan(exp({Y} / {_d(R)})) - {_d(math.pi / 2)})"),
+    ]
+    if "albers" in fams:
+        rho0 = _d(ALB_RHO0)
+        df = _stage(df, {
+            t + "arho": f"CASE WHEN {fm} = 'albers' THEN hypot({X}, {rho0} - {Y}) END",
+            t + "ath": f"CASE WHEN {fm} = 'albers' THEN atan2({X}, {rho0} - {Y}) END",
+        })
+        ratio = f"(({_d(ALB_C)} - pow({n('arho')} * {_d(ALB_N / R)}, 2)) / {_d(ALB_N * ALB_QP)})"
+        df = _stage(df, {t + "ratio": f"CASE WHEN abs({ratio}) <= 1.0D THEN {ratio} WHEN abs({ratio}) <= {_d(1 + 1e-12)} THEN signum({ratio}) END"})
+        df = _stage(df, {t + "b": f"asin({n('ratio')})"})
+        b = n("b")
+        df = _stage(df, {t + "lat1": f"{b} + {_d(_ALB_K2)} * sin(2 * {b}) + {_d(_ALB_K4)} * sin(4 * {b}) + {_d(_ALB_K6)} * sin(6 * {b})"})
+        p1 = n("lat1")
+        df = _stage(df, {t + "sp": f"sin({p1})"})
+        sp = n("sp")
+        om = f"(1 - {_d(_ALB_E2)} * {sp} * {sp})"
+        # One Newton step on q(lat) (Snyder 1987, eq. 3-16) polishes the series result.
+        newton = (
+            f"{p1} + {om} * {om} / (2 * cos({p1})) * ({n('ratio')} * {_d(ALB_QP / (1 - _ALB_E2))} - {sp} / {om} "
+            f"+ ln((1 - {_d(_ALB_E)} * {sp}) / (1 + {_d(_ALB_E)} * {sp})) / {_d(2 * _ALB_E)})"
+        )
+        alb_lat = f"CASE WHEN abs({p1}) < {_d(math.pi / 2 - 1e-9)} THEN {newton} ELSE {p1} END"
+        alb_lon = f"CASE WHEN abs({n('ath')}) <= {_d(ALB_N * math.pi)} THEN {_d(_ALB_LON0)} + {n('ath')} / {_d(ALB_N)} END"
+        lon_b.append(("albers", f"{fm} = 'albers'", f"degrees({alb_lon})"))
+        lat_b.append(("albers", f"{fm} = 'albers'", f"degrees({alb_lat})"))
+    if "utm" in fams:
+        df = _stage(df, {
+            t + "xi": f"CASE WHEN {fm} = 'utm' THEN ({Y} - {_utm_n0_sql(c)}) / {ka} END",
+            t + "eta": f"CASE WHEN {fm} = 'utm' THEN ({X} - {_d(TM_E0)}) / {ka} END",
+        })
+        xi, eta = n("xi"), n("eta")
+        xi_p = " ".join(f"- {_d(bj)} * sin({2 * j} * {xi}) * cosh({2 * j} * {eta})" for j, bj in enumerate(_TM_BETA, 1))
+        eta_p = " ".join(f"- {_d(bj)} * cos({2 * j} * {xi}) * sinh({2 * j} * {eta})" for j, bj in enumerate(_TM_BETA, 1))
+        df = _stage(df, {t + "xip": f"{xi} {xi_p}", t + "etap": f"{eta} {eta_p}"})
+        xip, etap = n("xip"), n("etap")
+        df = _stage(df, {
+            t + "chi": f"asin(sin({xip}) / cosh({etap}))",
+            t + "ulam": f"{_utm_lon0_sql(c)} + atan2(sinh({etap}), cos({xip}))",
+        })
+        chi = n("chi")
+        phi = f"{chi} " + " ".join(f"+ {_d(dj)} * sin({2 * j} * {chi})" for j, dj in enumerate(_TM_DELTA, 1))
+        lon_b.append(("utm", f"{fm} = 'utm'", f"degrees({n('ulam')})"))
+        lat_b.append(("utm", f"{fm} = 'utm'", f"degrees({phi})"))
+    df = _stage(df, {t + "lon": _case(lon_b, fams), t + "lat": _case(lat_b, fams)})
+    df = _stage(df, {t + "flon": _finite_sql(n("lon")), t + "flat": _finite_sql(n("lat"))})
+    df = _stage(df, {
+        lon: f"CASE WHEN {n('flat')} IS NOT NULL THEN {n('flon')} END",
+        lat: f"CASE WHEN {n('flon')} IS NOT NULL THEN {n('flat')} END",
+    })
+    return settle(df.drop(*[k for k in df.columns if k.startswith(t)]), [lon, lat])
+
+
+def from_lonlat(
+    df: DataFrame, code: str, lon: str, lat: str, x: str, y: str, active: Column | None = None,
+    families: frozenset[str] | None = None,
+) -> DataFrame:
     """Add map coordinates ``x``/``y`` in CRS ``code`` for ``lon``/``lat`` in degrees."""
+    fams = ALL_FAMILIES if families is None else families
     t = _tmp()
-    c, LON, LAT = F.col(code), F.col(lon), F.col(lat)
-    fam = family(c)
-    if active is not None:
-        fam = F.when(active, fam)
-    df = df.withColumn(t + "fam", fam)
-    fm = F.col(t + "fam")
-    alb, utm = fm == "albers", fm == "utm"
-    df = df.withColumns(
-        {
-            t + "as": F.when(alb, F.sin(F.radians(LAT))),
-            t + "adl": F.when(alb, _wrap_pi(F.radians(LON) - _ALB_LON0)),
-            t + "us": F.when(utm, F.sin(F.radians(LAT))),
-            t + "udl": F.when(utm, _wrap_pi(F.radians(LON) - _utm_lon0(c))),
-        }
-    )
-    s, udl = F.col(t + "as"), F.col(t + "udl")
-    us = F.col(t + "us")
-    q = (1 - _ALB_E2) * (s / (1 - _ALB_E2 * s * s) - F.log((1 - _ALB_E * s) / (1 + _ALB_E * s)) / (2 * _ALB_E))
-    df = df.withColumns(
-        {
-            t + "arho": R * F.sqrt(F.lit(ALB_C) - ALB_N * q) / ALB_N,
-            t + "ath": ALB_N * F.col(t + "adl"),
-            t + "ut": F.sinh(F.atanh(us) - _TM_C * F.atanh(_TM_C * us)),
-        }
-    )
-    arho, ath, ut = F.col(t + "arho"), F.col(t + "ath"), F.col(t + "ut")
-    df = df.withColumns(
-        {
-            t + "xip": F.atan2(ut, F.cos(udl)),
-            t + "etap": F.atanh(F.sin(udl) / F.sqrt(1 + ut * ut)),
-        }
-    )
-    xip, etap = F.col(t + "xip"), F.col(t + "etap")
-    e_sum, n_sum = etap, xip
-    for j, a in enumerate(_TM_ALPHA, start=1):
-        e_sum = e_sum + a * F.cos(2 * j * xip) * F.sinh(2 * j * etap)
-        n_sum = n_sum + a * F.sin(2 * j * xip) * F.cosh(2 * j * etap)
-    ka = TM_K0 * TM_A
-    merc_y = F.when(F.abs(LAT) < 90, R * F.log(F.tan(math.pi / 4 + F.radians(LAT) / 2)))
-    x_e = (
-        F.when(fm == "geo", LON)
-        .when(fm == "merc", R * F.radians(LON))
-        .when(alb, arho * F.sin(ath))
-        .when(utm, TM_E0 + ka * e_sum)
-    )
-    y_e = (
-        F.when(fm == "geo", LAT)
-        .when(fm == "merc", merc_y)
-        .when(alb, ALB_RHO0 - arho * F.cos(ath))
-        .when(utm, _utm_n0(c) + ka * n_sum)
-    )
-    df = df.withColumns({x: finite(x_e), y: finite(y_e)})
-    df = df.withColumns({x: F.when(F.col(y).isNotNull(), F.col(x)), y: F.when(F.col(x).isNotNull(), F.col(y))})
-    return settle(df.drop(*[n for n in df.columns if n.startswith(t)]), [x, y])
+    c, LON, LAT = _q(code), _q(lon), _q(lat)
+    df, fm = _family_column(df, t, code, active)
+    n = _namer(t)
+    merc_y = f"CASE WHEN abs({LAT}) < 90 THEN {_d(R)} * ln(tan({_d(math.pi / 4)} + radians({LAT}) / 2)) END"
+    x_b: list[tuple[str, str, str]] = [("geo", f"{fm} = 'geo'", LON), ("merc", f"{fm} = 'merc'", f"{_d(R)} * radians({LON})")]
+    y_b: list[tuple[str, str, str]] = [("geo", f"{fm} = 'geo'", LAT), ("merc", f"{fm} = 'merc'", merc_y)]
+    if "albers" in fams:
+        df = _stage(df, {
+            t + "as": f"CASE WHEN {fm} = 'albers' THEN sin(radians({LAT})) END",
+            t + "adl": f"CASE WHEN {fm} = 'albers' THEN {_wrap_pi_sql(f'(radians({LON}) - {_d(_ALB_LON0)})')} END",
+        })
+        s_ = n("as")
+        q = (
+            f"({_d(1 - _ALB_E2)} * ({s_} / (1 - {_d(_ALB_E2)} * {s_} * {s_}) "
+            f"- ln((1 - {_d(_ALB_E)} * {s_}) / (1 + {_d(_ALB_E)} * {s_})) / {_d(2 * _ALB_E)}))"
+        )
+        df = _stage(df, {t + "arho": f"{_d(R / ALB_N)} * sqrt({_d(ALB_C)} - {_d(ALB_N)} * {q})", t + "ath": f"{_d(ALB_N)} * {n('adl')}"})
+        x_b.append(("albers", f"{fm} = 'albers'", f"{n('arho')} * sin({n('ath')})"))
+        y_b.append(("albers", f"{fm} = 'albers'", f"{_d(ALB_RHO0)} - {n('arho')} * cos({n('ath')})"))
+    if "utm" in fams:
+        df = _stage(df, {
+            t + "us": f"CASE WHEN {fm} = 'utm' THEN sin(radians({LAT})) END",
+            t + "udl": f"CASE WHEN {fm} = 'utm' THEN {_wrap_pi_sql(f'(radians({LON}) - {_utm_lon0_sql(c)})')} END",
+        })
+        us, udl = n("us"), n("udl")
+        df = _stage(df, {t + "ut": f"sinh(atanh({us}) - {_d(_TM_C)} * atanh({_d(_TM_C)} * {us}))"})
+        ut = n("ut")
+        df = _stage(df, {t + "xip": f"atan2({ut}, cos({udl}))", t + "etap": f"atanh(sin({udl}) / sqrt(1 + {ut} * {ut}))"})
+        xip, etap = n("xip"), n("etap")
+        e_sum = f"{etap} " + " ".join(f"+ {_d(a)} * cos({2 * j} * {xip}) * sinh({2 * j} * {etap})" for j, a in enumerate(_TM_ALPHA, 1))
+        n_sum = f"{xip} " + " ".join(f"+ {_d(a)} * sin({2 * j} * {xip}) * cosh({2 * j} * {etap})" for j, a in enumerate(_TM_ALPHA, 1))
+        ka = _d(TM_K0 * TM_A)
+        x_b.append(("utm", f"{fm} = 'utm'", f"{_d(TM_E0)} + {ka} * ({e_sum})"))
+        y_b.append(("utm", f"{fm} = 'utm'", f"{_utm_n0_sql(c)} + {ka} * ({n_sum})"))
+    df = _stage(df, {t + "x": _case(x_b, fams), t + "y": _case(y_b, fams)})
+    df = _stage(df, {t + "fx": _finite_sql(n("x")), t + "fy": _finite_sql(n("y"))})
+    df = _stage(df, {
+        x: f"CASE WHEN {n('fy')} IS NOT NULL THEN {n('fx')} END",
+        y: f"CASE WHEN {n('fx')} IS NOT NULL THEN {n('fy')} END",
+    })
+    return settle(df.drop(*[k for k in df.columns if k.startswith(t)]), [x, y])
 
 
 def same_crs(src: Column, dst: Column) -> Column:
@@ -285,18 +353,22 @@ def same_crs(src: Column, dst: Column) -> Column:
     return (src == dst) | (is_geographic(src) & is_geographic(dst))
 
 
-def transform_points(df: DataFrame, src_code: str, x: str, y: str, dst_code: str, tx: str, ty: str) -> DataFrame:
+def transform_points(
+    df: DataFrame, src_code: str, x: str, y: str, dst_code: str, tx: str, ty: str,
+    src_families: frozenset[str] | None = None, dst_families: frozenset[str] | None = None,
+) -> DataFrame:
     """Add ``tx``/``ty``: points ``x``/``y`` moved from ``src_code`` to ``dst_code`` via lon/lat."""
     t = _tmp()
-    same = same_crs(F.col(src_code), F.col(dst_code))
-    active = ~F.coalesce(same, F.lit(False))
-    df = to_lonlat(df, src_code, x, y, t + "lon", t + "lat", active=active)
-    df = from_lonlat(df, dst_code, t + "lon", t + "lat", t + "x", t + "y", active=active)
-    supported = is_supported(F.col(src_code)) & is_supported(F.col(dst_code))
-    df = df.withColumns(
-        {
-            tx: F.when(supported, F.when(same, finite(F.col(x))).otherwise(F.col(t + "x"))),
-            ty: F.when(supported, F.when(same, finite(F.col(y))).otherwise(F.col(t + "y"))),
-        }
-    )
-    return settle(df.drop(*[n for n in df.columns if n.startswith(t)]), [tx, ty])
+    s_, d_ = _q(src_code), _q(dst_code)
+    same = f"({s_} = {d_} OR ({s_} IN (4326, 4269) AND {d_} IN (4326, 4269)))"
+    df = df.withColumn(t + "same", F.expr(f"coalesce({same}, false)"))
+    active = ~F.col(t + "same")
+    df = to_lonlat(df, src_code, x, y, t + "lon", t + "lat", active=active, families=src_families)
+    df = from_lonlat(df, dst_code, t + "lon", t + "lat", t + "x", t + "y", active=active, families=dst_families)
+    ok = f"({_family_sql(s_)}) IS NOT NULL AND ({_family_sql(d_)}) IS NOT NULL"
+    sm = _q(t + "same")
+    df = _stage(df, {
+        tx: f"CASE WHEN {ok} THEN CASE WHEN {sm} THEN {_finite_sql(_q(x))} ELSE {_q(t + 'x')} END END",
+        ty: f"CASE WHEN {ok} THEN CASE WHEN {sm} THEN {_finite_sql(_q(y))} ELSE {_q(t + 'y')} END END",
+    })
+    return settle(df.drop(*[k for k in df.columns if k.startswith(t)]), [tx, ty])

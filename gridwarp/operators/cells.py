@@ -202,3 +202,59 @@ SELECT raster_id, band, tile_row, tile_col, any_value(tile_width) AS tile_width,
        any_value(tile_height) AS tile_height, any_value(pixels) AS pixels, count(*) AS copies
 FROM scene_tiles GROUP BY raster_id, band, tile_row, tile_col
 """
+
+MASK_NODATA_SQL = """
+WITH t AS (SELECT DISTINCT ON (raster_id, band, tile_row, tile_col) * FROM scene_tiles
+           WHERE raster_id IN (SELECT raster_id FROM scene_catalog)),
+px AS (SELECT t.raster_id, t.band, t.tile_row, t.tile_col, t.tile_width, c.nodata,
+              unnest(range(1, len(t.pixels) + 1)) AS i, unnest(t.pixels) AS raw
+       FROM t JOIN scene_catalog c USING (raster_id))
+SELECT raster_id, band,
+       CAST(tile_row * 64 + (i - 1) // tile_width AS INTEGER) AS "row",
+       CAST(tile_col * 64 + (i - 1) % tile_width AS INTEGER) AS col,
+       CASE WHEN isnan(raw) OR coalesce(raw = nodata, false) THEN NULL ELSE raw END AS value
+FROM px
+"""
+
+GEOREFERENCE_CELLS_SQL = """
+WITH t AS (SELECT DISTINCT raster_id, tile_row, tile_col, tile_width, len(pixels) AS n FROM scene_tiles
+           WHERE raster_id IN (SELECT raster_id FROM scene_catalog) AND len(pixels) > 0),
+i AS (SELECT raster_id, tile_row, tile_col, tile_width, unnest(range(0, n)) AS i FROM t),
+p AS (SELECT DISTINCT raster_id, CAST(tile_row * 64 + i // tile_width AS INTEGER) AS "row",
+             CAST(tile_col * 64 + i % tile_width AS INTEGER) AS col FROM i),
+xy AS (SELECT p.raster_id, p."row", p.col, c.transform AS tr,
+              c.transform.a * (p.col + 0.5) + c.transform.b * (p."row" + 0.5) + c.transform.c AS x,
+              c.transform.d * (p.col + 0.5) + c.transform.e * (p."row" + 0.5) + c.transform.f AS y
+       FROM p JOIN scene_catalog c USING (raster_id))
+SELECT raster_id, "row", col, x, y,
+       (tr.e * (x - tr.c) - tr.b * (y - tr.f)) / (tr.a * tr.e - tr.b * tr.d) AS u,
+       (tr.a * (y - tr.f) - tr.d * (x - tr.c)) / (tr.a * tr.e - tr.b * tr.d) AS v
+FROM xy
+"""
+
+CATALOG_TILE_CHECK_SQL = """
+WITH k AS (SELECT raster_id, band, tile_row, tile_col, count(*) AS n_rows, max(tile_width) AS tw,
+                  max(tile_height) AS th, max(len(pixels)) AS n
+           FROM scene_tiles GROUP BY raster_id, band, tile_row, tile_col),
+j AS (SELECT k.*, c.width, c.height, c.band_count, c.raster_id IS NOT NULL AS in_cat
+      FROM k LEFT JOIN scene_catalog c USING (raster_id)),
+codes AS (SELECT raster_id, CASE WHEN regexp_matches(upper(trim(crs)), '^EPSG:[0-9]{1,9}$')
+                                 THEN TRY_CAST(substr(upper(trim(crs)), 6) AS INTEGER) END AS code
+          FROM scene_catalog)
+SELECT 'orphan_tile' AS kind, raster_id, band, tile_row, tile_col FROM j WHERE NOT in_cat
+UNION ALL
+SELECT 'duplicate_tile', raster_id, band, tile_row, tile_col FROM j WHERE n_rows > 1
+UNION ALL
+SELECT 'out_of_range', raster_id, band, tile_row, tile_col FROM j
+WHERE in_cat AND (band < 1 OR band > band_count OR tile_row < 0 OR tile_col < 0
+                  OR tile_row >= ceil(height / 64) OR tile_col >= ceil(width / 64))
+UNION ALL
+SELECT 'bad_size', raster_id, band, tile_row, tile_col FROM j
+WHERE in_cat AND (tw <> least(64, width - tile_col * 64) OR th <> least(64, height - tile_row * 64) OR n <> tw * th)
+UNION ALL
+SELECT 'no_tiles', raster_id, CAST(NULL AS INTEGER), CAST(NULL AS INTEGER), CAST(NULL AS INTEGER) FROM scene_catalog
+WHERE raster_id NOT IN (SELECT raster_id FROM scene_tiles)
+UNION ALL
+SELECT 'unsupported_crs', raster_id, CAST(NULL AS INTEGER), CAST(NULL AS INTEGER), CAST(NULL AS INTEGER) FROM codes
+WHERE code IS NULL OR NOT (code IN (4326, 4269, 3857, 5070) OR code BETWEEN 32601 AND 32660 OR code BETWEEN 32701 AND 32760)
+"""

@@ -36,6 +36,7 @@ def window_extent(
     right: Column,
     top: Column,
     extra: list[Column] | None = None,
+    families: frozenset[str] | None = None,
 ) -> DataFrame:
     """Target-CRS extent (xmin, xmax, ymin, ymax) of a 21 x 21 lattice spanning a source window.
 
@@ -59,7 +60,7 @@ def window_extent(
             "_py": F.col("_b") + F.floor(F.col("_k") / LATTICE) * (F.col("_t") - F.col("_b")) / n,
         }
     )
-    pts = C.transform_points(pts, "_src", "_px", "_py", "_dst", "_tx", "_ty")
+    pts = C.transform_points(pts, "_src", "_px", "_py", "_dst", "_tx", "_ty", src_families=families)
     group = [*keys, "_dst", *[c for c in pts.columns if c in ("_w", "_h")]]
     return pts.groupBy(*group).agg(
         F.min("_tx").alias("xmin"), F.max("_tx").alias("xmax"), F.min("_ty").alias("ymin"), F.max("_ty").alias("ymax")
@@ -77,6 +78,7 @@ def window_grid(
     top: Column,
     width: Column,
     height: Column,
+    families: frozenset[str] | None = None,
 ) -> DataFrame:
     """Default grid of a window given in the source CRS with a (possibly fractional) pixel size.
 
@@ -85,7 +87,7 @@ def window_grid(
     """
     agg = window_extent(
         df, keys, src_code, dst_code, left, bottom, right, top,
-        extra=[width.cast("double").alias("_w"), height.cast("double").alias("_h")],
+        extra=[width.cast("double").alias("_w"), height.cast("double").alias("_h")], families=families,
     )
     dx, dy = F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin")
     agg = agg.withColumn("res", F.try_divide(F.hypot(dx, dy), F.hypot(F.col("_w"), F.col("_h"))))
@@ -105,7 +107,7 @@ def window_grid(
     )
 
 
-def default_grid(rasters: DataFrame, dst_crs: str) -> DataFrame:
+def default_grid(rasters: DataFrame, dst_crs: str, families: frozenset[str] | None = None) -> DataFrame:
     """Output grid covering each raster's bounds in ``dst_crs``.
 
     ``rasters`` holds raster_id, src_code, the affine terms a..f, width and height.
@@ -114,11 +116,11 @@ def default_grid(rasters: DataFrame, dst_crs: str) -> DataFrame:
     dst = F.lit(code_of(dst_crs))
     return window_grid(
         b, ["raster_id"], F.col("src_code"), dst, F.col("left"), F.col("bottom"), F.col("right"), F.col("top"),
-        F.col("width"), F.col("height"),
+        F.col("width"), F.col("height"), families,
     )
 
 
-def world_clip_grid(rasters: DataFrame, dst_crs: str, clip: str = "world") -> DataFrame:
+def world_clip_grid(rasters: DataFrame, dst_crs: str, clip: str = "world", families: frozenset[str] | None = None) -> DataFrame:
     """The daily job's grid: the world window at the source cell size, projected to ``dst_crs``.
 
     ``clip='world'`` uses the whole window whatever area the raster covers, with size
@@ -138,7 +140,7 @@ def world_clip_grid(rasters: DataFrame, dst_crs: str, clip: str = "world") -> Da
         raise ValueError(f"clip must be 'world' or 'intersect', not {clip!r}")
     width = (r - l) / F.col("cell_width")
     height = (t - bo) / F.col("cell_height")
-    return window_grid(b, ["raster_id"], F.col("src_code"), F.lit(code_of(dst_crs)), l, bo, r, t, width, height)
+    return window_grid(b, ["raster_id"], F.col("src_code"), F.lit(code_of(dst_crs)), l, bo, r, t, width, height, families)
 
 
 def non_geographic(rasters: DataFrame) -> DataFrame:

@@ -36,6 +36,7 @@ from gridwarp.functions import crs as C
 from gridwarp.functions.nodata import is_masked, round_to_dtype
 from gridwarp.operators.extent import inverse_affine
 from gridwarp.plans.joins import attach_small
+from gridwarp.session import checkpoint_dir
 
 RADIUS = {"nearest": 0, "bilinear": 1, "cubic": 2, "cubic_spline": 2, "lanczos": 3, "average": 0, "mode": 0}
 METHODS = tuple(RADIUS)
@@ -77,7 +78,9 @@ def _check_method(method: str) -> None:
         raise ValueError(f"method must be one of {', '.join(METHODS)}, not {method!r}")
 
 
-def candidate_windows(positions: DataFrame, tile_size: int, radius: int, keys: list[str]) -> DataFrame:
+def candidate_windows(
+    positions: DataFrame, tile_size: int, radius: int, keys: list[str], fams: tuple[frozenset, frozenset] | None = None
+) -> DataFrame:
     """Bounding box in output cells of every output cell that may sample each tile position.
 
     ``positions`` holds the tile position, the raster and grid parameters.  Returns
@@ -104,9 +107,10 @@ def candidate_windows(positions: DataFrame, tile_size: int, radius: int, keys: l
         {"_sx": a * F.col("_su") + b * F.col("_sv") + c, "_sy": d * F.col("_su") + e * F.col("_sv") + f}
     )
     same = C.same_crs(F.col("src_code"), F.col("dst_code"))
-    p = C.to_lonlat(p, "src_code", "_sx", "_sy", "_lon", "_lat", active=~same)
+    src_f, dst_f = fams or (None, None)
+    p = C.to_lonlat(p, "src_code", "_sx", "_sy", "_lon", "_lat", active=~same, families=src_f)
     p = p.withColumn("_lat", F.least(F.greatest(F.col("_lat"), F.lit(-BOUND_LAT)), F.lit(BOUND_LAT)))
-    p = C.from_lonlat(p, "dst_code", "_lon", "_lat", "_px", "_py", active=~same)
+    p = C.from_lonlat(p, "dst_code", "_lon", "_lat", "_px", "_py", active=~same, families=dst_f)
     p = p.withColumns(
         {
             "_tx": F.when(same, F.col("_sx")).otherwise(F.col("_px")),
@@ -145,24 +149,30 @@ def candidate_windows(positions: DataFrame, tile_size: int, radius: int, keys: l
     )
 
 
-def _source_position(df: DataFrame, approx: float | None = None) -> DataFrame:
+def _inverse(df: DataFrame, x: str, y: str, tx: str, ty: str, fams) -> DataFrame:
+    """Output-CRS points back to the source CRS (the inverse direction of the warp)."""
+    src_f, dst_f = fams or (None, None)
+    return C.transform_points(df, "dst_code", x, y, "src_code", tx, ty, src_families=dst_f, dst_families=src_f)
+
+
+def _source_position(df: DataFrame, fams=None) -> DataFrame:
     """Add u, v: the output cell centre (out_row, out_col) in continuous source pixel units."""
     ga, gb, gc, gd, ge, gf = (F.col(k) for k in ("ga", "gb", "gc", "gd", "ge", "gf"))
     cc, rr = F.col("out_col") + 0.5, F.col("out_row") + 0.5
     df = df.withColumns({"_ox": ga * cc + gb * rr + gc, "_oy": gd * cc + ge * rr + gf})
-    df = C.transform_points(df, "dst_code", "_ox", "_oy", "src_code", "_sx", "_sy")
+    df = _inverse(df, "_ox", "_oy", "_sx", "_sy", fams)
     u, v = inverse_affine(*(F.col(k) for k in "abcdef"), F.col("_sx"), F.col("_sy"))
     return df.withColumns({"u": u, "v": v}).drop("_ox", "_oy", "_sx", "_sy")
 
 
-def _corner_positions(df: DataFrame) -> DataFrame:
+def _corner_positions(df: DataFrame, fams=None) -> DataFrame:
     """Add umin, umax, vmin, vmax: the output cell's four corners in source pixel units."""
     ga, gb, gc, gd, ge, gf = (F.col(k) for k in ("ga", "gb", "gc", "gd", "ge", "gf"))
     names = []
     for i, (dc, dr) in enumerate(((0, 0), (1, 0), (0, 1), (1, 1))):
         cc, rr = F.col("out_col") + dc, F.col("out_row") + dr
         df = df.withColumns({f"_ox{i}": ga * cc + gb * rr + gc, f"_oy{i}": gd * cc + ge * rr + gf})
-        df = C.transform_points(df, "dst_code", f"_ox{i}", f"_oy{i}", "src_code", f"_sx{i}", f"_sy{i}")
+        df = _inverse(df, f"_ox{i}", f"_oy{i}", f"_sx{i}", f"_sy{i}", fams)
         u, v = inverse_affine(*(F.col(k) for k in "abcdef"), F.col(f"_sx{i}"), F.col(f"_sy{i}"))
         df = df.withColumns({f"_u{i}": u, f"_v{i}": v})
         names += [f"_ox{i}", f"_oy{i}", f"_sx{i}", f"_sy{i}"]
@@ -182,7 +192,7 @@ def _corner_positions(df: DataFrame) -> DataFrame:
     return df.drop(*names, *[f"_u{i}" for i in range(4)], *[f"_v{i}" for i in range(4)])
 
 
-def _approx_rows(df: DataFrame, tolerance: float) -> DataFrame:
+def _approx_rows(df: DataFrame, tolerance: float, fams=None) -> DataFrame:
     """(u, v) per candidate cell, interpolated linearly along each output row segment.
 
     Each (tile, output row) segment is projected exactly at its ends and at its
@@ -196,7 +206,7 @@ def _approx_rows(df: DataFrame, tolerance: float) -> DataFrame:
     for i, fr in enumerate(fracs):
         cc = F.col("c_lo") + 0.5 + fr * (F.col("c_hi") - F.col("c_lo"))
         df = df.withColumns({f"_ax{i}": ga * cc + gb * rr + gc, f"_ay{i}": gd * cc + ge * rr + gf})
-        df = C.transform_points(df, "dst_code", f"_ax{i}", f"_ay{i}", "src_code", f"_bx{i}", f"_by{i}")
+        df = _inverse(df, f"_ax{i}", f"_ay{i}", f"_bx{i}", f"_by{i}", fams)
         u, v = inverse_affine(*(F.col(k) for k in "abcdef"), F.col(f"_bx{i}"), F.col(f"_by{i}"))
         df = df.withColumns({f"_pu{i}": u, f"_pv{i}": v})
         names += [f"_ax{i}", f"_ay{i}", f"_bx{i}", f"_by{i}", f"_pu{i}", f"_pv{i}"]
@@ -214,7 +224,7 @@ def _approx_rows(df: DataFrame, tolerance: float) -> DataFrame:
     cc = F.col("out_col") + 0.5
     df = df.withColumns({"_ex": ga * cc + gb * rr + gc, "_ey": gd * cc + ge * rr + gf})
     df = df.withColumns({"_exa": F.when(~F.col("_lin"), F.col("_ex")), "_eya": F.when(~F.col("_lin"), F.col("_ey"))})
-    df = C.transform_points(df, "dst_code", "_exa", "_eya", "src_code", "_esx", "_esy")
+    df = _inverse(df, "_exa", "_eya", "_esx", "_esy", fams)
     eu, ev = inverse_affine(*(F.col(k) for k in "abcdef"), F.col("_esx"), F.col("_esy"))
     df = df.withColumns(
         {
@@ -254,21 +264,27 @@ def warp(
         "raster_id", "src_code", *"abcdef", "width", "height", "dtype", "nodata"
     ).join(grids.select("raster_id", *gkeys, "dst_code", "ga", "gb", "gc", "gd", "ge", "gf", "gw", "gh"), "raster_id")
     info = info.filter(C.is_supported(F.col("src_code")) & C.is_supported(F.col("dst_code")))
-    t = attach_small(tiles, info, "raster_id")
+    # The per-raster table is small; materialise it once so the grid planning behind it
+    # runs once, then read the few projection families it uses.
+    checkpoint_dir(info.sparkSession)
+    info = info.checkpoint(eager=True)
+    src_f, dst_f, n_info = C.family_counts(info, "src_code", "dst_code")
+    fams = (src_f, dst_f)
+    t = attach_small(tiles, info, "raster_id", rows=n_info)
     pos_keys = ["raster_id", *gkeys, "tile_row", "tile_col"]
     positions = t.groupBy(*pos_keys).agg(
         F.max("tile_width").alias("tw"),
         F.max("tile_height").alias("th"),
         *[F.first(k).alias(k) for k in ("src_code", *"abcdef", "width", "height", "dst_code", "ga", "gb", "gc", "gd", "ge", "gf", "gw", "gh")],
     )
-    boxes = candidate_windows(positions, tile_size, radius, pos_keys)
+    boxes = candidate_windows(positions, tile_size, radius, pos_keys, fams)
     t = t.join(boxes.hint("shuffle_hash"), pos_keys)
     ts = tile_size
     t = t.withColumns({"col0": F.col("tile_col") * ts, "row0": F.col("tile_row") * ts})
     ncols = F.col("c_hi") - F.col("c_lo") + 1
     if approx is not None:
         cand = t.withColumn("out_row", F.explode(F.sequence(F.col("r_lo"), F.col("r_hi"))))
-        cand = _approx_rows(cand, approx)
+        cand = _approx_rows(cand, approx, fams)
     else:
         cand = t.withColumn(
             "_k", F.explode(F.sequence(F.lit(0), ncols * (F.col("r_hi") - F.col("r_lo") + 1) - 1))
@@ -288,7 +304,7 @@ def warp(
 
     out_cols = ["raster_id", *gkeys, "band", F.col("out_row").alias("row"), F.col("out_col").alias("col")]
     if method in FOOTPRINT:
-        cand = _corner_positions(cand)
+        cand = _corner_positions(cand, fams)
         eps = 1e-9
         fc0 = F.floor(F.col("umin") + eps)
         fc1 = F.greatest(fc0, F.ceil(F.col("umax") - eps) - 1)
@@ -317,7 +333,7 @@ def warp(
         return res.select(*out_cols, value.alias("value"))
 
     if approx is None:
-        cand = _source_position(cand)
+        cand = _source_position(cand, fams)
     cand = cand.filter(F.col("u").isNotNull() & F.col("v").isNotNull())
     if method == "nearest":
         sc, sr = F.floor(F.col("u")), F.floor(F.col("v"))

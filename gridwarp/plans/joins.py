@@ -20,13 +20,13 @@ def _field_bytes(dt: T.DataType) -> int:
     return 8
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Rows counted exactly, times a conservative per-row width taken from the schema."""
+def estimated_bytes(df: DataFrame, rows: int | None = None) -> int:
+    """Rows counted exactly (or as given), times a conservative per-row width taken from the schema."""
     width = 16 + sum(_field_bytes(f.dataType) for f in df.schema.fields)
-    return df.count() * width
+    return (df.count() if rows is None else rows) * width
 
 
-def attach_small(big: DataFrame, small: DataFrame, on, limit: int | None = None) -> DataFrame:
+def attach_small(big: DataFrame, small: DataFrame, on, limit: int | None = None, rows: int | None = None) -> DataFrame:
     """Inner join of ``big`` to ``small``.
 
     ``small`` is broadcast only after its size is measured under the limit
@@ -37,6 +37,6 @@ def attach_small(big: DataFrame, small: DataFrame, on, limit: int | None = None)
     spark = big.sparkSession
     if limit is None:
         limit = int(spark.conf.get(LIMIT_CONF, str(DEFAULT_LIMIT)))
-    if estimated_bytes(small) <= limit:
+    if estimated_bytes(small, rows) <= limit:
         return big.join(F.broadcast(small), on)
     return big.join(small, on)

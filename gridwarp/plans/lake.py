@@ -228,7 +228,8 @@ def lake_warp(
     if catalog_filter is not None:
         cat = cat.filter(catalog_filter)
     info = supported_rasters(raster_info(cat))
-    g = _default_grid(info, dst_crs) if grid == "default" else _world_clip_grid(info, dst_crs)
+    fams = C.families_present(info, "src_code")
+    g = _default_grid(info, dst_crs, fams) if grid == "default" else _world_clip_grid(info, dst_crs, families=fams)
     return warp(info, as_warp_grid(g), distinct_tiles(tl), method, tile_size=LAKE_TILE_SIZE, approx=approx)
 
 
@@ -461,3 +462,53 @@ def rejected_target_grids(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reference SQL (DuckDB) for the tag report.
 COPY_TAGS_SQL = "SELECT raster_id, tags FROM scene_catalog"
+
+_CAST_SQL = """CASE dtype
+  WHEN 'float64' THEN {v}
+  WHEN 'float32' THEN CAST(CAST({v} AS FLOAT) AS DOUBLE)
+  WHEN 'uint8' THEN CASE WHEN NOT isnan({v}) AND {v} > -1 AND {v} < 256 THEN trunc({v}) END
+  WHEN 'uint16' THEN CASE WHEN NOT isnan({v}) AND {v} > -1 AND {v} < 65536 THEN trunc({v}) END
+  WHEN 'int16' THEN CASE WHEN NOT isnan({v}) AND {v} > -32769 AND {v} < 32768 THEN trunc({v}) END
+  WHEN 'uint32' THEN CASE WHEN NOT isnan({v}) AND {v} > -1 AND {v} < 4294967296 THEN trunc({v}) END
+  WHEN 'int32' THEN CASE WHEN NOT isnan({v}) AND {v} > -2147483649 AND {v} < 2147483648 THEN trunc({v}) END
+END"""
+
+# Reference SQL (DuckDB) for the nodata reports and the retile table.
+CAST_NODATA_SQL = f"""
+WITH t AS (SELECT * FROM (VALUES ('-9999.9', CAST(-9999.9 AS DOUBLE)), ('255', CAST(255 AS DOUBLE)),
+                                 ('-1', CAST(-1 AS DOUBLE)), ('nan', CAST('nan' AS DOUBLE)),
+                                 ('1e12', CAST(1e12 AS DOUBLE))) v(text, value)),
+r AS (SELECT c.raster_id, c.dtype, t.text, t.value FROM scene_catalog c CROSS JOIN t)
+SELECT raster_id, text, {_CAST_SQL.format(v="value")} AS nodata,
+       CASE WHEN dtype IN ('float32', 'float64') THEN true ELSE ({_CAST_SQL.format(v="value")}) IS NOT NULL END AS ok
+FROM r
+"""
+
+RESOLVE_NODATA_SQL = f"""
+WITH runs AS (SELECT * FROM (VALUES (CAST(NULL AS VARCHAR), CAST(NULL AS DOUBLE)), ('0', CAST(0 AS DOUBLE))) v(override, value)),
+r AS (SELECT c.raster_id, c.dtype, runs.override,
+             CASE WHEN runs.override IS NULL THEN c.nodata ELSE runs.value END AS v
+      FROM scene_catalog c CROSS JOIN runs)
+SELECT raster_id, override, {_CAST_SQL.format(v="v")} AS nodata FROM r
+"""
+
+RETILE_SQL = """
+WITH t AS (SELECT DISTINCT ON (raster_id, band, tile_row, tile_col) * FROM scene_tiles
+           WHERE raster_id IN (SELECT raster_id FROM scene_catalog)),
+px AS (SELECT t.raster_id, t.band, t.tile_row, t.tile_col, c.nodata, unnest(t.pixels) AS x
+       FROM t JOIN scene_catalog c USING (raster_id)),
+v AS (SELECT raster_id, band, CAST(floor(tile_row / 16) AS INTEGER) AS child_row,
+             CAST(floor(tile_col / 16) AS INTEGER) AS child_col,
+             count(*) FILTER (WHERE NOT (isnan(x) OR coalesce(x = nodata, false))) AS valid
+      FROM px GROUP BY ALL),
+c1 AS (SELECT *, unnest(range(CAST(ceil(height / 1024) AS BIGINT))) AS r FROM scene_catalog WHERE height > 0),
+c2 AS (SELECT *, unnest(range(CAST(ceil(width / 1024) AS BIGINT))) AS cc FROM c1 WHERE width > 0),
+c3 AS (SELECT *, unnest(range(1, band_count + 1)) AS b FROM c2 WHERE band_count >= 1),
+ch AS (SELECT raster_id, CAST(b AS INTEGER) AS band, CAST(r AS INTEGER) AS child_row, CAST(cc AS INTEGER) AS child_col,
+              CAST(least(1024, width - 1024 * cc) AS INTEGER) AS width, CAST(least(1024, height - 1024 * r) AS INTEGER) AS height,
+              transform.c + transform.a * CAST(cc * 1024 AS INTEGER) + transform.b * CAST(r * 1024 AS INTEGER) AS x_origin,
+              transform.f + transform.d * CAST(cc * 1024 AS INTEGER) + transform.e * CAST(r * 1024 AS INTEGER) AS y_origin
+       FROM c3)
+SELECT ch.*, CAST(coalesce(v.valid, 0) AS BIGINT) AS valid
+FROM ch LEFT JOIN v USING (raster_id, band, child_row, child_col)
+"""

@@ -20,22 +20,22 @@ LAKE_TILE_SIZE = 64
 RASTER_COLUMNS = ["raster_id", "src_code", "a", "b", "c", "d", "e", "f", "width", "height", "band_count", "dtype", "nodata"]
 
 
+TILE_COLUMNS = TILE_KEY + ["tile_width", "tile_height", "pixels"]
+
+
 def distinct_tiles(tiles: DataFrame, with_copies: bool = False) -> DataFrame:
     """One row per tile key; ``copies`` counts the input rows that had it.
 
+    Rows sharing a key are exact copies, so grouping on every column keeps one of
+    each with a hash aggregate (no sort of the wide pixel rows; NaN equals NaN).
     The tiles are hash-partitioned by (raster_id, tile_row, tile_col) first, which
     spreads a raster with very many tiles over all tasks and keeps every band of a
     tile position in one partition for the steps that follow.
     """
-    spread = tiles.repartition("raster_id", "tile_row", "tile_col")
-    aggs = [
-        F.first("tile_width").alias("tile_width"),
-        F.first("tile_height").alias("tile_height"),
-        F.first("pixels").alias("pixels"),
-    ]
+    spread = tiles.select(*TILE_COLUMNS).repartition("raster_id", "tile_row", "tile_col")
     if with_copies:
-        aggs.append(F.count(F.lit(1)).alias("copies"))
-    return spread.groupBy(*TILE_KEY).agg(*aggs)
+        return spread.groupBy(*TILE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return spread.distinct()
 
 
 def raster_info(catalog: DataFrame, nodata_override: str | None = None, keep_tags: bool = False) -> DataFrame:

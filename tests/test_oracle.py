@@ -6,7 +6,14 @@ import os
 import duckdb
 import pytest
 
-from gridwarp.operators.cells import DEDUPE_TILES_SQL, NODATA_FRACTION_SQL, TILE_CELLS_SQL
+from gridwarp.operators.cells import (
+    CATALOG_TILE_CHECK_SQL,
+    DEDUPE_TILES_SQL,
+    GEOREFERENCE_CELLS_SQL,
+    MASK_NODATA_SQL,
+    NODATA_FRACTION_SQL,
+    TILE_CELLS_SQL,
+)
 from gridwarp.operators.extent import RASTER_EXTENT_SQL
 from gridwarp.plans import lake, landing
 
@@ -16,6 +23,12 @@ CASES = {
     "dedupe_tiles": (lake.dedupe_tiles, DEDUPE_TILES_SQL),
     "nodata_fraction": (lake.nodata_fraction, NODATA_FRACTION_SQL),
     "copy_tags": (lake.copy_tags, lake.COPY_TAGS_SQL),
+    "mask_nodata": (lake.mask_nodata, MASK_NODATA_SQL),
+    "georeference_cells": (lake.georeference_cells, GEOREFERENCE_CELLS_SQL),
+    "catalog_tile_check": (lake.catalog_tile_check, CATALOG_TILE_CHECK_SQL),
+    "cast_nodata": (lake.cast_nodata_report, lake.CAST_NODATA_SQL),
+    "resolve_nodata": (lake.resolve_nodata, lake.RESOLVE_NODATA_SQL),
+    "retile": (lake.retile, lake.RETILE_SQL),
     "filter_extension": (landing.filter_extension, landing.FILTER_EXTENSION_SQL),
     "file_name": (landing.file_name, landing.FILE_NAME_SQL),
     "extract_date": (landing.extract_date, landing.EXTRACT_DATE_SQL),
@@ -53,7 +66,7 @@ def duck(folder, sql):
     return cols, rows
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, data_dir, folder, name):
     fn, sql = CASES[name]
