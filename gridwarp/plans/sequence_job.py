@@ -44,14 +44,13 @@ def run_sequence_job(
     """
     spark = files.sparkSession
     checkpoint_dir(spark)
-    decoded = decode_headers(files, full=True).checkpoint(eager=True)
-    quarantine(decoded, files, quarantine_at or scratch_table_path(spark, "quarantine"))
+    decoded = decode_headers(files).checkpoint(eager=True)
+    quarantine(decoded, quarantine_at or scratch_table_path(spark, "quarantine"))
     info = header_info(decoded, nodata)
     if nodata is not None:
         info = info.filter(cast_ok(F.lit(parse_override(nodata)), F.col("dtype")))
     grids = default_grid(info, dst_crs)
-    ok_paths = info.select(F.col("raster_id").alias("path"))
-    tiles = distinct_tiles(read_pixels(files.join(ok_paths, "path", "left_semi")))
+    tiles = distinct_tiles(read_pixels(files))
     cells = warp(info, as_warp_grid(grids), tiles, method, tile_size=INGEST_TILE_SIZE)
     headers = grids.join(info.select("raster_id", "band_count", "dtype", "nodata", "tags"), "raster_id").select(
         "raster_id", "width", "height", "band_count", "dtype", F.lit(f"EPSG:{code_of(dst_crs)}").alias("crs"),

@@ -26,7 +26,8 @@ CATALOG_SCHEMA = (
 )
 DECODED_SCHEMA = (
     "raster_id string, status string, reason string, crs string, width int, height int, band_count int, "
-    f"dtype string, nodata double, transform {TRANSFORM_TYPE}, tags map<string,string>, layout {LAYOUT_TYPE}"
+    f"dtype string, nodata double, transform {TRANSFORM_TYPE}, tags map<string,string>, layout {LAYOUT_TYPE}, "
+    "rejected_content binary"
 )
 TILES_SCHEMA = (
     "raster_id string, band int, tile_row int, tile_col int, tile_width int, tile_height int, pixels array<double>"
@@ -42,7 +43,7 @@ _DECODED_PA = pa.schema(
     [("raster_id", pa.string()), ("status", pa.string()), ("reason", pa.string()), ("crs", pa.string()),
      ("width", pa.int32()), ("height", pa.int32()), ("band_count", pa.int32()), ("dtype", pa.string()),
      ("nodata", pa.float64()), ("transform", _TRANSFORM_PA), ("tags", pa.map_(pa.string(), pa.string())),
-     ("layout", _LAYOUT_PA)]
+     ("layout", _LAYOUT_PA), ("rejected_content", pa.binary())]
 )
 _TILES_PA = pa.schema(
     [("raster_id", pa.string()), ("band", pa.int32()), ("tile_row", pa.int32()), ("tile_col", pa.int32()),
@@ -69,12 +70,15 @@ def _header_row(path: str, buf: bytes, full: bool) -> dict:
         h = G.read_header(buf)
         if full:
             G.read_pixels(buf, h)
+        else:
+            G.check_blocks(buf, h)
         if h.crs is None:
             raise G.TiffError("no EPSG code in the GeoTIFF keys")
     except G.TiffError as exc:
-        return {"raster_id": path, "status": "rejected", "reason": str(exc) or "unreadable"}
+        return {"raster_id": path, "status": "rejected", "reason": str(exc) or "unreadable", "rejected_content": buf}
     except Exception as exc:  # any other failure of a malformed file is a rejection too
-        return {"raster_id": path, "status": "rejected", "reason": f"unreadable: {type(exc).__name__}: {exc}"}
+        return {"raster_id": path, "status": "rejected", "reason": f"unreadable: {type(exc).__name__}: {exc}",
+                "rejected_content": buf}
     return {
         "raster_id": path, "status": "ok", "reason": None, "crs": h.crs, "width": h.width, "height": h.height,
         "band_count": h.band_count, "dtype": h.dtype, "nodata": h.nodata,
@@ -96,9 +100,10 @@ def _decode_headers(full: bool):
 
 
 def decode_headers(files: DataFrame, full: bool = False) -> DataFrame:
-    """One row per file: status ``ok`` with the header, or ``rejected`` with a reason.
+    """One row per file: status ``ok`` with the header, or ``rejected`` with a reason and its bytes.
 
-    ``full`` also decodes every strip or tile, so truncated pixel data is caught.
+    Truncated pixel data is caught from the strip and tile offsets alone; ``full``
+    also decompresses every strip or tile, which finds corrupt compressed data too.
     """
     ship_package(files.sparkSession)
     return files.select("path", "content").mapInArrow(_decode_headers(full), DECODED_SCHEMA)

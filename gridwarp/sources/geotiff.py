@@ -232,6 +232,22 @@ def read_header(buf: bytes) -> Header:
     )
 
 
+def check_blocks(buf: bytes, h: Header) -> None:
+    """Cheap structural check: every strip or tile the image needs lies inside the file.
+
+    Catches truncated files without decompressing anything; corrupt compressed
+    data is only found when the pixels are decoded.
+    """
+    planes = h.band_count if h.interleave == "band" else 1
+    needed = planes * -(-h.width // h.block_width) * -(-h.height // h.block_height)
+    if len(h.offsets) < needed or len(h.counts) < needed:
+        raise TiffError("fewer strips or tiles than the image needs")
+    size = len(buf)
+    for off, cnt in zip(h.offsets[:needed], h.counts[:needed]):
+        if off + cnt > size:
+            raise TiffError("truncated: pixel data past the end of the file")
+
+
 def _block(buf: bytes, h: Header, index: int, rows: int, cols: int, samples: int) -> np.ndarray:
     if index >= len(h.offsets) or index >= len(h.counts):
         raise TiffError("fewer strips or tiles than the image needs")
