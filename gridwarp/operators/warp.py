@@ -343,17 +343,24 @@ def warp(
         return cand.select(*out_cols, "value")
 
     size = 2 * radius
-    cand = cand.withColumn("_j", F.explode(F.sequence(F.lit(0), F.lit(size * size - 1))))
+    # Separable weights: 2r column weights and 2r row weights per cell, computed once
+    # before the taps are exploded.
+    cand = cand.withColumns(
+        {"_bc": F.floor(F.col("u") - 0.5) - radius + 1, "_br": F.floor(F.col("v") - 0.5) - radius + 1}
+    )
     cand = cand.withColumns(
         {
-            "_tc": F.floor(F.col("u") - 0.5) - radius + 1 + F.col("_j") % size,
-            "_tr": F.floor(F.col("v") - 0.5) - radius + 1 + F.floor(F.col("_j") / size),
+            "_wx": F.array(*[kernel_weight(method, F.abs(F.col("_bc") + (k + 0.5) - F.col("u"))) for k in range(size)]),
+            "_wy": F.array(*[kernel_weight(method, F.abs(F.col("_br") + (k + 0.5) - F.col("v"))) for k in range(size)]),
         }
-    ).filter(in_tile_col(F.col("_tc")) & in_tile_row(F.col("_tr")))
-    cand = cand.withColumn("_val", pixel(F.col("_tr"), F.col("_tc")))
-    w = kernel_weight(method, F.abs(F.col("_tc") + 0.5 - F.col("u"))) * kernel_weight(
-        method, F.abs(F.col("_tr") + 0.5 - F.col("v"))
     )
+    cand = cand.withColumn("_j", F.explode(F.sequence(F.lit(0), F.lit(size * size - 1))))
+    jx, jy = F.col("_j") % size, F.floor(F.col("_j") / size).cast("int")
+    cand = cand.withColumns({"_tc": F.col("_bc") + jx, "_tr": F.col("_br") + jy}).filter(
+        in_tile_col(F.col("_tc")) & in_tile_row(F.col("_tr"))
+    )
+    cand = cand.withColumn("_val", pixel(F.col("_tr"), F.col("_tc")))
+    w = F.get(F.col("_wx"), jx) * F.get(F.col("_wy"), jy)
     valid = ~is_masked(F.col("_val"), F.col("nodata"))
     is_centre = (F.col("_tc") == F.floor(F.col("u"))) & (F.col("_tr") == F.floor(F.col("v")))
     cand = cand.withColumns(

@@ -26,17 +26,37 @@ def estimated_bytes(df: DataFrame, rows: int | None = None) -> int:
     return (df.count() if rows is None else rows) * width
 
 
-def attach_small(big: DataFrame, small: DataFrame, on, limit: int | None = None, rows: int | None = None) -> DataFrame:
-    """Inner join of ``big`` to ``small``.
+def hot_keys(big: DataFrame, key: str, share: float) -> list:
+    """Keys holding more than ``share`` of ``big``'s rows; at most 1 / share of them exist.
+
+    Only the key column is aggregated (with map-side partial counts), so the wide
+    rows of ``big`` never move for this.
+    """
+    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n")).collect()[0][0] or 0
+    if not total:
+        return []
+    return [r[0] for r in counts.filter(F.col("n") > share * total).select(key).collect()]
+
+
+def attach_small(big: DataFrame, small: DataFrame, on: str, limit: int | None = None, rows: int | None = None) -> DataFrame:
+    """Inner join of ``big`` to ``small`` on column ``on``.
 
     ``small`` is broadcast only after its size is measured under the limit
     (``spark.gridwarp.broadcastLimitBytes``, 64 MiB by default).  Beyond it the
-    join shuffles both sides, and adaptive execution splits keys that hold an
-    outsized share of ``big`` (one raster can hold a third of all tiles).
+    keys that hold an outsized share of ``big`` (one raster can hold a third of
+    all tiles) are split off: their few ``small`` rows are broadcast to wherever
+    their ``big`` rows already are, and only the remaining keys are shuffled.
     """
     spark = big.sparkSession
     if limit is None:
         limit = int(spark.conf.get(LIMIT_CONF, str(DEFAULT_LIMIT)))
     if estimated_bytes(small, rows) <= limit:
         return big.join(F.broadcast(small), on)
-    return big.join(small, on)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot = hot_keys(big, on, 1.0 / (2 * max(partitions, 1)))
+    if not hot:
+        return big.join(small, on)
+    is_hot = F.col(on).isin(hot)
+    hot_part = big.filter(is_hot).join(F.broadcast(small.filter(is_hot)), on)
+    return hot_part.unionByName(big.filter(~is_hot).join(small.filter(~is_hot), on))

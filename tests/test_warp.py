@@ -93,3 +93,36 @@ def test_warp_plan_has_no_python_or_cartesian_step(spark):
         plan = warp(rasters, grid, tiles, method, tile_size=4)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_hot_key_split_join_keeps_every_row(spark):
+    from gridwarp.plans.joins import attach_small
+
+    # One key holds most rows; the small side is forced past the broadcast limit.
+    big = spark.createDataFrame([("hot" if i % 10 else f"k{i}", i) for i in range(2000)], "raster_id string, v int")
+    small = spark.createDataFrame([("hot", 1.0)] + [(f"k{i}", float(i)) for i in range(0, 2000, 10)] + [("unused", 0.0)],
+                                  "raster_id string, w double")
+    joined = attach_small(big, small, "raster_id", limit=0)
+    expected = big.join(small, "raster_id")
+    assert sorted(joined.collect()) == sorted(expected.collect())
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+
+
+@pytest.mark.parametrize("method", ["bilinear", "lanczos", "average", "mode"])
+def test_results_do_not_depend_on_tile_size(spark, method):
+    n = 16
+    values = [float((i * 7919) % 97) for i in range(n * n)]
+    values[37] = values[200] = N
+    rasters = spark.createDataFrame([("r", 4326, 0.5, 0.0, -100.0, 0.0, -0.5, 40.0, n, n, 1, "float64", N)], RASTER)
+    # A Web Mercator grid a little finer than the source, so cells straddle tile borders.
+    grid = spark.createDataFrame([("r", 3857, 45000.0, 0.0, -11131949.0, 0.0, -45000.0, 4865942.0, 22, 27)], GRID)
+    results = []
+    for tile in (16, 5, 3):
+        tiles = spark.createDataFrame(tiles_of("r", values, n, n, tile), TILES)
+        got = warp(rasters, grid, tiles, method, tile_size=tile).collect()
+        results.append({(r.row, r.col): r.value for r in got})
+    assert results[0]
+    for other in results[1:]:
+        assert other.keys() == results[0].keys()
+        assert all(other[k] == pytest.approx(v, abs=1e-9) for k, v in results[0].items())
