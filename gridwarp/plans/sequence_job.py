@@ -106,3 +106,16 @@ def coalesce_files(spark: SparkSession, folder: str, caps=(DEFAULT_PARTITIONS, 3
         )
         out = counts if out is None else out.unionByName(counts)
     return out
+
+
+def reproject_path_to_sequence_file(
+    spark: SparkSession,
+    src: str,
+    target: str,
+    dst_crs: str = "EPSG:5070",
+    partitions: int = DEFAULT_PARTITIONS,
+    method: str = "nearest",
+    nodata: str | None = None,
+) -> DataFrame:
+    """The SequenceFile job from a source folder or glob, with the original command-line options."""
+    return run_sequence_job(scan_files(spark, src), target, dst_crs, partitions, method, nodata)

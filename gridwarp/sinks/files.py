@@ -12,7 +12,10 @@ MANIFEST_SCHEMA = "raster_id string, dst_path string, length long"
 _MANIFEST_PA = pa.schema([("raster_id", pa.string()), ("dst_path", pa.string()), ("length", pa.int64())])
 
 
-def _writer(mapping: dict[str, str], carry: tuple[str, ...]):
+REGION_CONF = "spark.gridwarp.region"
+
+
+def _writer(mapping: dict[str, str], carry: tuple[str, ...], region: str | None = None):
     schema = pa.schema(list(_MANIFEST_PA) + [(c, pa.int64()) for c in carry])
 
     def run(batches):
@@ -20,7 +23,7 @@ def _writer(mapping: dict[str, str], carry: tuple[str, ...]):
             ids = batch.column("raster_id").to_pylist()
             dsts = batch.column("dst_path").to_pylist()
             contents = batch.column("content").to_pylist()
-            lengths = [write_bytes(d, c, mapping) for d, c in zip(dsts, contents)]
+            lengths = [write_bytes(d, c, mapping, region=region) for d, c in zip(dsts, contents)]
             arrays = [pa.array(ids, pa.string()), pa.array(dsts, pa.string()), pa.array(lengths, pa.int64())]
             arrays += [batch.column(c).cast(pa.int64()) for c in carry]
             yield pa.RecordBatch.from_arrays(arrays, schema=schema)
@@ -28,7 +31,9 @@ def _writer(mapping: dict[str, str], carry: tuple[str, ...]):
     return run
 
 
-def write_files(encoded: DataFrame, mapping: dict[str, str] | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+def write_files(
+    encoded: DataFrame, mapping: dict[str, str] | None = None, carry: tuple[str, ...] = (), region: str | None = None
+) -> DataFrame:
     """Write each row's ``content`` at its ``dst_path`` and return the manifest of full paths.
 
     The write happens once: the manifest is checkpointed to the session's
@@ -39,9 +44,11 @@ def write_files(encoded: DataFrame, mapping: dict[str, str] | None = None, carry
     ship_package(spark)
     if mapping is None:
         mapping = store_mapping(spark)
+    if region is None:
+        region = spark.conf.get(REGION_CONF, "") or None
     checkpoint_dir(spark)
     schema = MANIFEST_SCHEMA + "".join(f", {c} long" for c in carry)
-    manifest = encoded.select("raster_id", "dst_path", "content", *carry).mapInArrow(_writer(mapping, carry), schema)
+    manifest = encoded.select("raster_id", "dst_path", "content", *carry).mapInArrow(_writer(mapping, carry, region), schema)
     return manifest.checkpoint(eager=True)
 
 

@@ -48,8 +48,13 @@ def _local_path(uri: str) -> str:
     return uri
 
 
-def write_bytes(uri: str, data: bytes, mapping: dict[str, str] | None = None, mtime: float | None = None) -> int:
-    """Write ``data`` at ``uri`` (after the store mapping); returns the bytes written."""
+def write_bytes(
+    uri: str, data: bytes, mapping: dict[str, str] | None = None, mtime: float | None = None, region: str | None = None
+) -> int:
+    """Write ``data`` at ``uri`` (after the store mapping); returns the bytes written.
+
+    ``region`` is the object store region to use, exactly as given.
+    """
     target = physical_uri(uri, mapping or {})
     scheme, bucket, key = split_uri(target)
     if scheme in (None, "file"):
@@ -64,7 +69,7 @@ def write_bytes(uri: str, data: bytes, mapping: dict[str, str] | None = None, mt
         return len(data)
     import pyarrow.fs as pafs
 
-    fs = pafs.S3FileSystem()
+    fs = pafs.S3FileSystem(region=region) if region else pafs.S3FileSystem()
     with fs.open_output_stream(f"{bucket}/{key}") as out:
         out.write(data)
     return len(data)
