@@ -195,12 +195,13 @@ def _corner_positions(df: DataFrame, fams=None) -> DataFrame:
 def _approx_rows(df: DataFrame, tolerance: float, fams=None) -> DataFrame:
     """(u, v) per candidate cell, interpolated linearly along each output row segment.
 
-    Each (tile, output row) segment is projected exactly at its ends and at its
-    quarter points; where the interpolation misses those by at most half the
+    Each (tile, output row) segment is projected exactly at its ends and its
+    midpoint, where the error of linear interpolation along a smooth transform
+    peaks; where the interpolation misses the midpoint by at most half the
     tolerance, cells are interpolated, otherwise projected exactly.
     """
     ga, gb, gc, gd, ge, gf = (F.col(k) for k in ("ga", "gb", "gc", "gd", "ge", "gf"))
-    fracs = (0.0, 0.25, 0.5, 0.75, 1.0)
+    fracs = (0.0, 0.5, 1.0)
     names = []
     rr = F.col("out_row") + 0.5
     for i, fr in enumerate(fracs):
@@ -210,7 +211,8 @@ def _approx_rows(df: DataFrame, tolerance: float, fams=None) -> DataFrame:
         u, v = inverse_affine(*(F.col(k) for k in "abcdef"), F.col(f"_bx{i}"), F.col(f"_by{i}"))
         df = df.withColumns({f"_pu{i}": u, f"_pv{i}": v})
         names += [f"_ax{i}", f"_ay{i}", f"_bx{i}", f"_by{i}", f"_pu{i}", f"_pv{i}"]
-    u_a, u_b, v_a, v_b = F.col("_pu0"), F.col("_pu4"), F.col("_pv0"), F.col("_pv4")
+    last = len(fracs) - 1
+    u_a, u_b, v_a, v_b = F.col("_pu0"), F.col(f"_pu{last}"), F.col("_pv0"), F.col(f"_pv{last}")
     ok = F.lit(True)
     for i, fr in enumerate(fracs):
         lin_u, lin_v = u_a + fr * (u_b - u_a), v_a + fr * (v_b - v_a)

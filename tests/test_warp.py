@@ -126,3 +126,17 @@ def test_results_do_not_depend_on_tile_size(spark, method):
     for other in results[1:]:
         assert other.keys() == results[0].keys()
         assert all(other[k] == pytest.approx(v, abs=1e-9) for k, v in results[0].items())
+
+
+def test_approximate_transform_agrees_with_exact_away_from_edges(spark):
+    n = 48
+    values = [float(i % 251) for i in range(n * n)]
+    # A UTM zone 33 raster of 2 km cells, warped to Web Mercator: a curved transform.
+    rasters = spark.createDataFrame([("r", 32633, 2000.0, 0.0, 400000.0, 0.0, -2000.0, 5200000.0, n, n, 1, "float64", N)], RASTER)
+    tiles = spark.createDataFrame(tiles_of("r", values, n, n, 16), TILES)
+    grid = spark.createDataFrame([("r", 3857, 1500.0, 0.0, 1520000.0, 0.0, -1500.0, 5930000.0, 100, 100)], GRID)
+    exact = {(r.row, r.col): r.value for r in warp(rasters, grid, tiles, "nearest", tile_size=16).collect()}
+    approx = {(r.row, r.col): r.value for r in warp(rasters, grid, tiles, "nearest", tile_size=16, approx=0.125).collect()}
+    assert exact and set(approx.values()) <= set(values)
+    differ = [k for k in exact.keys() | approx.keys() if exact.get(k) != approx.get(k)]
+    assert len(differ) <= 0.02 * len(exact)
