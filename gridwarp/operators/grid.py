@@ -16,7 +16,6 @@ from gridwarp.operators.extent import flatten_transform, with_bounds
 LATTICE = 21
 # The daily job's fixed output window in degrees: (left, bottom, right, top).
 WORLD_WINDOW = (-180.0, -85.06, 180.0, 85.06)
-GRID_COLUMNS = ["dst_code", "width", "height", "res", "xmin", "ymax"]
 
 
 def code_of(crs_text: str) -> int:

@@ -40,7 +40,6 @@ from gridwarp.session import checkpoint_dir
 
 RADIUS = {"nearest": 0, "bilinear": 1, "cubic": 2, "cubic_spline": 2, "lanczos": 3, "average": 0, "mode": 0}
 METHODS = tuple(RADIUS)
-KERNELS = ("bilinear", "cubic", "cubic_spline", "lanczos")
 FOOTPRINT = ("average", "mode")
 
 # Boundary samples per edge of a tile's source window, and the margin in output cells
@@ -49,7 +48,6 @@ EDGE_SAMPLES = 16
 MARGIN = 2
 # Latitude clamp used only while bounding candidate cells, so poles stay finite.
 BOUND_LAT = 89.999999
-OUT_KEY = ["raster_id", "band", "row", "col"]
 
 
 def kernel_weight(method: str, t: Column) -> Column:

@@ -8,8 +8,6 @@ are never shipped to Python for files that are dropped anyway.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +18,6 @@ from gridwarp.sources import geotiff as G
 
 TRANSFORM_TYPE = "struct<a:double,b:double,c:double,d:double,e:double,f:double>"
 LAYOUT_TYPE = "struct<compress:string,tiled:boolean,block_width:int,block_height:int,interleave:string>"
-CATALOG_SCHEMA = (
-    "raster_id string, path string, crs string, width int, height int, band_count int, dtype string, "
-    f"nodata double, transform {TRANSFORM_TYPE}, tags map<string,string>, layout {LAYOUT_TYPE}"
-)
 DECODED_SCHEMA = (
     "raster_id string, status string, reason string, crs string, width int, height int, band_count int, "
     f"dtype string, nodata double, transform {TRANSFORM_TYPE}, tags map<string,string>, layout {LAYOUT_TYPE}, "
@@ -166,10 +160,6 @@ def raster_tile_count(width, height, band_count, tile_size: int = INGEST_TILE_SI
     return band_count * F.ceil(width / tile_size) * F.ceil(height / tile_size)
 
 
-def nan_safe(v: float | None) -> float | None:
-    return None if v is None or (isinstance(v, float) and math.isnan(v)) else v
-
-
 def logical_paths(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Rewrite ``path`` from mirrored locations back to the URIs the mapping stands for."""
     path = F.col("path")

@@ -17,7 +17,6 @@ from gridwarp.functions.nodata import cast_nodata
 TILE_KEY = ["raster_id", "band", "tile_row", "tile_col"]
 LAKE_TILE_SIZE = 64
 
-RASTER_COLUMNS = ["raster_id", "src_code", "a", "b", "c", "d", "e", "f", "width", "height", "band_count", "dtype", "nodata"]
 
 
 TILE_COLUMNS = TILE_KEY + ["tile_width", "tile_height", "pixels"]
