@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridwarp.functions import crs as C
 from gridwarp.functions.nodata import is_masked
 from gridwarp.operators.extent import flatten_transform, inverse_affine
+from gridwarp.plans.joins import attach_small
 from gridwarp.sources.lake import LAKE_TILE_SIZE, TILE_KEY, distinct_tiles
 
 
@@ -26,7 +27,7 @@ def tile_cells(tiles: DataFrame, tile_size: int = LAKE_TILE_SIZE, deduplicate: b
 
 def catalog_tiles(catalog: DataFrame, tiles: DataFrame) -> DataFrame:
     """Distinct tiles that belong to a catalog raster (orphans dropped)."""
-    return distinct_tiles(tiles).join(catalog.select("raster_id"), "raster_id", "left_semi")
+    return attach_small(distinct_tiles(tiles), catalog.select("raster_id"), "raster_id", how="left_semi")
 
 
 def mask_nodata(catalog: DataFrame, tiles: DataFrame, tile_size: int = LAKE_TILE_SIZE) -> DataFrame:
@@ -135,11 +136,13 @@ def catalog_tile_check(catalog: DataFrame, tiles: DataFrame, tile_size: int = LA
 
 def tile_positions(catalog: DataFrame, tiles: DataFrame, tile_size: int = LAKE_TILE_SIZE) -> DataFrame:
     """Distinct stored pixel positions (any band) of catalog rasters: raster_id, row, col."""
-    shapes = (
+    shapes = attach_small(
         tiles.select("raster_id", "tile_row", "tile_col", "tile_width", F.size("pixels").alias("n"))
         .repartition("raster_id", "tile_row", "tile_col")
-        .dropDuplicates(["raster_id", "tile_row", "tile_col", "tile_width", "n"])
-        .join(catalog.select("raster_id"), "raster_id", "left_semi")
+        .dropDuplicates(["raster_id", "tile_row", "tile_col", "tile_width", "n"]),
+        catalog.select("raster_id"),
+        "raster_id",
+        how="left_semi",
     )
     pos = shapes.filter(F.col("n") > 0).select(
         "raster_id", "tile_row", "tile_col", "tile_width", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("i")

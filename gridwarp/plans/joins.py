@@ -39,8 +39,10 @@ def hot_keys(big: DataFrame, key: str, share: float) -> list:
     return [r[0] for r in counts.filter(F.col("n") > share * total).select(key).collect()]
 
 
-def attach_small(big: DataFrame, small: DataFrame, on: str, limit: int | None = None, rows: int | None = None) -> DataFrame:
-    """Inner join of ``big`` to ``small`` on column ``on``.
+def attach_small(
+    big: DataFrame, small: DataFrame, on: str, limit: int | None = None, rows: int | None = None, how: str = "inner"
+) -> DataFrame:
+    """Join of ``big`` to ``small`` on column ``on`` (``how``: inner, left_semi or left_anti).
 
     ``small`` is broadcast only after its size is measured under the limit
     (``spark.gridwarp.broadcastLimitBytes``, 64 MiB by default).  Beyond it the
@@ -52,11 +54,11 @@ def attach_small(big: DataFrame, small: DataFrame, on: str, limit: int | None =
     if limit is None:
         limit = int(spark.conf.get(LIMIT_CONF, str(DEFAULT_LIMIT)))
     if estimated_bytes(small, rows) <= limit:
-        return big.join(F.broadcast(small), on)
+        return big.join(F.broadcast(small), on, how)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     hot = hot_keys(big, on, 1.0 / (2 * max(partitions, 1)))
     if not hot:
-        return big.join(small, on)
+        return big.join(small, on, how)
     is_hot = F.col(on).isin(hot)
-    hot_part = big.filter(is_hot).join(F.broadcast(small.filter(is_hot)), on)
-    return hot_part.unionByName(big.filter(~is_hot).join(small.filter(~is_hot), on))
+    hot_part = big.filter(is_hot).join(F.broadcast(small.filter(is_hot)), on, how)
+    return hot_part.unionByName(big.filter(~is_hot).join(small.filter(~is_hot), on, how))

@@ -404,7 +404,7 @@ def encode_geotiff(spark: SparkSession, folder: str) -> DataFrame:
         "raster_id", "width", "height", "band_count", "dtype", F.concat(F.lit("EPSG:"), code.cast("string")).alias("crs"),
         "transform", "nodata", "tags",
     )
-    td = distinct_tiles(tl).join(headers.select("raster_id"), "raster_id", "left_semi")
+    td = attach_small(distinct_tiles(tl), headers.select("raster_id"), "raster_id", how="left_semi")
     blocks = blocks_from_tiles(td, headers, LAKE_TILE_SIZE)
     enc = assemble_files(headers, blocks, keep_tags=True)
     return enc.select("raster_id", file_name(F.col("raster_id")).alias("file_name"), "length", "content")

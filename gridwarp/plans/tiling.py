@@ -16,6 +16,7 @@ from gridwarp import tables
 from gridwarp.functions import crs as C
 from gridwarp.functions import naming as N
 from gridwarp.plans.lake import RETILE_SIZE, child_grid
+from gridwarp.plans.joins import attach_small
 from gridwarp.session import ship_package
 from gridwarp.sinks.files import write_files
 from gridwarp.sources import geotiff as G
@@ -76,7 +77,7 @@ def retile_rasters(catalog: DataFrame, tiles: DataFrame, size: int = RETILE_SIZE
                    F.col("crs_text").alias("crs"), "tags"),
         "raster_id",
     )
-    t = distinct_tiles(tiles).join(catalog.select("raster_id"), "raster_id", "left_semi").withColumns(
+    t = attach_small(distinct_tiles(tiles), catalog.select("raster_id"), "raster_id", how="left_semi").withColumns(
         {"child_row": F.floor(F.col("tile_row") / per).cast("int"), "child_col": F.floor(F.col("tile_col") / per).cast("int")}
     )
     keys = ["raster_id", "child_row", "child_col"]

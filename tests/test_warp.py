@@ -102,11 +102,14 @@ def test_hot_key_split_join_keeps_every_row(spark):
     big = spark.createDataFrame([("hot" if i % 10 else f"k{i}", i) for i in range(2000)], "raster_id string, v int")
     small = spark.createDataFrame([("hot", 1.0)] + [(f"k{i}", float(i)) for i in range(0, 2000, 10)] + [("unused", 0.0)],
                                   "raster_id string, w double")
-    joined = attach_small(big, small, "raster_id", limit=0)
-    expected = big.join(small, "raster_id")
-    assert sorted(joined.collect()) == sorted(expected.collect())
-    plan = joined._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
+    for how in ("inner", "left_semi", "left_anti"):
+        joined = attach_small(big, small, "raster_id", limit=0, how=how)
+        expected = big.join(small, "raster_id", how)
+        assert sorted(joined.collect()) == sorted(expected.collect())
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan
+    small_ids = small.filter("raster_id != 'hot'")
+    assert attach_small(big, small_ids, "raster_id", limit=0, how="left_anti").count() == big.filter("raster_id = 'hot'").count()
 
 
 @pytest.mark.parametrize("method", ["bilinear", "lanczos", "average", "mode"])
