@@ -426,11 +426,20 @@ def encode(
     bands, height, width = pixels.shape
     fill = 0 if nodata is None or (math.isnan(nodata) and dtype in INTEGER_TYPES) else nodata
     blocks = []
+    constant: dict[bytes, bytes] = {}
     for band in range(bands):
         for r0 in range(0, height, block_size):
             for c0 in range(0, width, block_size):
                 blk = np.full((block_size, block_size), fill, dtype=np.dtype(dtype))
                 part = pixels[band, r0:r0 + block_size, c0:c0 + block_size]
                 blk[: part.shape[0], : part.shape[1]] = part
-                blocks.append(compress_block(blk, dtype))
+                first = blk.flat[0]
+                if (blk == first).all() or (np.isnan(first) and np.isnan(blk).all()):
+                    # Uniform blocks (typically all fill) compress to the same bytes: do it once.
+                    key = blk[:1, :1].tobytes()
+                    if key not in constant:
+                        constant[key] = compress_block(blk, dtype)
+                    blocks.append(constant[key])
+                else:
+                    blocks.append(compress_block(blk, dtype))
     return assemble(width, height, bands, dtype, crs, transform, nodata, tags, blocks, block_size)
