@@ -354,20 +354,30 @@ def warp(
             "_wy": F.array(*[kernel_weight(method, F.abs(F.col("_br") + (k + 0.5) - F.col("v"))) for k in range(size)]),
         }
     )
-    cand = cand.withColumn("_j", F.explode(F.sequence(F.lit(0), F.lit(size * size - 1))))
-    jx, jy = F.col("_j") % size, F.floor(F.col("_j") / size).cast("int")
-    cand = cand.withColumns({"_tc": F.col("_bc") + jx, "_tr": F.col("_br") + jy}).filter(
-        in_tile_col(F.col("_tc")) & in_tile_row(F.col("_tr"))
-    )
-    cand = cand.withColumn("_val", pixel(F.col("_tr"), F.col("_tc")))
-    w = F.get(F.col("_wx"), jx) * F.get(F.col("_wy"), jy)
-    valid = ~is_masked(F.col("_val"), F.col("nodata"))
-    is_centre = (F.col("_tc") == F.floor(F.col("u"))) & (F.col("_tr") == F.floor(F.col("v")))
+    # Separable evaluation: one row per tap row, each summing its 2r columns inline;
+    # the aggregation below merges rows, and partial sums of neighbouring tiles.
+    cand = cand.withColumn("_jy", F.explode(F.sequence(F.lit(0), F.lit(size - 1))))
+    cand = cand.withColumn("_tr", F.col("_br") + F.col("_jy")).filter(in_tile_row(F.col("_tr")))
+    sum_w, sum_wv = None, None
+    for kx in range(size):
+        tc = F.col("_bc") + kx
+        inside = in_tile_col(tc)
+        val = F.when(inside, pixel(F.col("_tr"), tc))
+        ok = F.coalesce(inside & ~is_masked(val, F.col("nodata")), F.lit(False))
+        wx = F.get(F.col("_wx"), F.lit(kx))
+        term_w = F.when(ok, wx).otherwise(0.0)
+        term_wv = F.when(ok, wx * val).otherwise(0.0)
+        sum_w = term_w if sum_w is None else sum_w + term_w
+        sum_wv = term_wv if sum_wv is None else sum_wv + term_wv
+    wy = F.get(F.col("_wy"), F.col("_jy"))
+    centre_col = F.floor(F.col("u"))
+    centre_val = F.when(in_tile_col(centre_col), pixel(F.col("_tr"), centre_col))
+    centre_ok = (F.col("_tr") == F.floor(F.col("v"))) & in_tile_col(centre_col) & ~is_masked(centre_val, F.col("nodata"))
     cand = cand.withColumns(
         {
-            "_w": F.when(valid, w).otherwise(0.0),
-            "_wv": F.when(valid, w * F.col("_val")).otherwise(0.0),
-            "_centre": F.when(is_centre & valid, 1).otherwise(0),
+            "_w": wy * sum_w,
+            "_wv": wy * sum_wv,
+            "_centre": F.when(F.coalesce(centre_ok, F.lit(False)), 1).otherwise(0),
         }
     )
     res = cand.groupBy("raster_id", *gkeys, "band", "out_row", "out_col").agg(
