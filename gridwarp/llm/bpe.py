@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import os
 from base64 import b64decode
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache, partial
 from hashlib import sha256
 from heapq import heappop, heappush
 from itertools import chain
@@ -24,9 +24,9 @@ from .common import Texts, documents, slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Distinct pieces of text that a task remembers; beyond that it starts anew, which changes nothing but the time.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 #: Text bytes encoded together: more of them share more words.
-ENCODED_BYTES = 12 << 20
+ENCODED_BYTES = 8 << 20
 NONE = np.iinfo(np.int32).max
 
 
@@ -130,22 +130,35 @@ def _plain(texts: Texts) -> np.ndarray:
     return out
 
 
-def encode(texts: Texts, vocab: Vocabulary, known: dict[str, bytes]) -> Iterator[list[int]]:
-    """The token ids of each text.  ``known`` holds the pieces encoded so far and is added to."""
+def by_piece(texts: Texts, known: dict[str, bytes], encode: Callable[[list[str]], Iterable[bytes]]) -> Iterator[np.ndarray]:
+    """The token ids of each text, put together from those of its pieces.
+
+    ``encode`` turns pieces into ids (32-bit integers in a byte string) and sees each distinct piece
+    once; ``known`` holds the pieces encoded so far and is added to.
+    """
     if len(known) > REMEMBERED:
         known.clear()
-    find = regex.compile(PATTERN).findall
     pieces = []
     for text, plain in zip(texts.raw(), _plain(texts).tolist()):
         text = text.decode("utf-8", "replace")
-        pieces.append(text.replace(" ", "\0 ").split("\0") if plain and "\0" not in text else find(text))
+        pieces.append(text.replace(" ", "\0 ").split("\0") if plain and "\0" not in text else [text])
     new = list(set(chain.from_iterable(pieces)).difference(known))
-    split = [[piece] if piece[1:].isalpha() and (piece[0] == " " or piece.isalpha()) else find(piece) for piece in new]
+    known.update(zip(new, encode(new)))
+    for own in pieces:
+        yield np.frombuffer(b"".join(map(known.__getitem__, own)), np.int32)
+
+
+def encode_pieces(pieces: list[str], vocab: Vocabulary) -> Iterator[bytes]:
+    find = regex.compile(PATTERN).findall
+    split = [[p] if p[1:].isalpha() and (p[0] == " " or p.isalpha()) else find(p) for p in pieces]
     words = list(set(chain.from_iterable(split)))
     ids = dict(zip(words, vocab.encode_words([w.encode() for w in words])))
-    known.update((piece, b"".join(map(ids.__getitem__, own))) for piece, own in zip(new, split))
-    for own in pieces:
-        yield np.frombuffer(b"".join(map(known.__getitem__, own)), np.int32).tolist()
+    return (b"".join(map(ids.__getitem__, own)) for own in split)
+
+
+def encode(texts: Texts, vocab: Vocabulary, known: dict[str, bytes]) -> Iterator[list[int]]:
+    """The token ids of each text; ``known`` carries over what earlier texts have taught."""
+    return (ids.tolist() for ids in by_piece(texts, known, partial(encode_pieces, vocab=vocab)))
 
 
 def decode(ids: list[int], vocab: Vocabulary) -> bytes:

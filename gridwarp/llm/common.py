@@ -15,7 +15,7 @@ from gridwarp.session import scratch_table_path
 from gridwarp.tables import read_table
 
 #: Text bytes that one numpy step works on; bounds the memory of a task whatever the batch or document sizes are.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
