@@ -132,19 +132,6 @@ def settle(df: DataFrame, names: list[str]) -> DataFrame:
     return df.select(*others, F.inline(F.array(F.struct(*[F.col(n) for n in names]))))
 
 
-def _utm_lon0(code: Column) -> Column:
-    return F.radians((code % 100) * 6 - 183)
-
-
-def _utm_n0(code: Column) -> Column:
-    return F.when(code >= 32701, F.lit(TM_N0_SOUTH)).otherwise(F.lit(0.0))
-
-
-def _wrap_pi(c: Column) -> Column:
-    two_pi = 2 * math.pi
-    return c - F.floor((c + math.pi) / two_pi) * two_pi
-
-
 ALL_FAMILIES = frozenset({"geo", "merc", "albers", "utm"})
 
 
@@ -268,7 +255,7 @@ def to_lonlat(
             f"+ ln((1 - {_d(_ALB_E)} * {sp}) / (1 + {_d(_ALB_E)} * {sp})) / {_d(2 * _ALB_E)})"
         )
         alb_lat = f"CASE WHEN abs({p1}) < {_d(math.pi / 2 - 1e-9)} THEN {newton} ELSE {p1} END"
-        alb_lon = f"CASE WHEN abs({n('ath')}) <= {_d(ALB_N * math.pi)} THEN {_d(_ALB_LON0)} + {n('ath')} / {_d(ALB_N)} END"
+        alb_lon = f"CASE WHEN abs({n('ath')}) <= {_d(ALB_N * math.pi)} THEN {_wrap_pi_sql(f"({_d(_ALB_LON0)} + {n('ath')} / {_d(ALB_N)})")} END"
         lon_b.append(("albers", f"{fm} = 'albers'", f"degrees({alb_lon})"))
         lat_b.append(("albers", f"{fm} = 'albers'", f"degrees({alb_lat})"))
     if "utm" in fams:
@@ -348,6 +335,22 @@ def from_lonlat(
     return settle(df.drop(*[k for k in df.columns if k.startswith(t)]), [x, y])
 
 
+def seam_x(src: Column, dst: Column) -> Column:
+    """Map x in ``src`` of the meridian where the plane of ``dst`` is cut open, or NULL where none matters.
+
+    Left and right of it, neighbouring points lie on opposite sides of an Albers map.  UTM sources are
+    too narrow to reach far from their own zone, and other targets are cut where sources end anyway.
+    """
+    seam = math.degrees(_ALB_LON0) + 180.0
+    x = F.when(is_geographic(src), F.lit(seam)).when(src == WEB_MERCATOR, F.lit(R * math.radians(seam)))
+    return F.when(dst == ALBERS_CONUS, x)
+
+
+def full_turn(src: Column) -> Column:
+    """Length of the whole equator in map units of ``src``, for CRSs in which x is proportional to longitude."""
+    return F.when(is_geographic(src), F.lit(360.0)).when(src == WEB_MERCATOR, F.lit(2 * math.pi * R))
+
+
 def same_crs(src: Column, dst: Column) -> Column:
     """True when no projection is needed between the two codes."""
     return (src == dst) | (is_geographic(src) & is_geographic(dst))

@@ -103,7 +103,3 @@ def split_uri(uri: str) -> tuple[str | None, str | None, str]:
         bucket, _, key = rest.partition("/")
         return scheme, bucket, key.lstrip("/")
     return None, None, uri
-
-
-def join_uri_text(folder: str, name: str) -> str:
-    return folder.rstrip("/") + "/" + name.lstrip("/")

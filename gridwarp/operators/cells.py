@@ -25,14 +25,14 @@ def tile_cells(tiles: DataFrame, tile_size: int = LAKE_TILE_SIZE, deduplicate: b
     )
 
 
-def catalog_tiles(catalog: DataFrame, tiles: DataFrame) -> DataFrame:
-    """Distinct tiles that belong to a catalog raster (orphans dropped)."""
-    return attach_small(distinct_tiles(tiles), catalog.select("raster_id"), "raster_id", how="left_semi")
+def catalog_tiles(catalog: DataFrame, tiles: DataFrame, *columns: str) -> DataFrame:
+    """Distinct tiles that belong to a catalog raster (orphans dropped), with the given catalog columns."""
+    return attach_small(distinct_tiles(tiles), catalog.select("raster_id", *columns), "raster_id", how="inner" if columns else "left_semi")
 
 
 def mask_nodata(catalog: DataFrame, tiles: DataFrame, tile_size: int = LAKE_TILE_SIZE) -> DataFrame:
     """Stored pixels with nodata and NaN turned into NULL before any resampling."""
-    t = catalog_tiles(catalog, tiles).join(catalog.select("raster_id", "nodata"), "raster_id")
+    t = catalog_tiles(catalog, tiles, "nodata")
     t = t.select(*TILE_KEY, "tile_width", "nodata", F.posexplode("pixels").alias("i", "raw"))
     return t.select(
         "raster_id",
@@ -52,7 +52,7 @@ def dedupe_tiles(tiles: DataFrame) -> DataFrame:
 
 def nodata_fraction(catalog: DataFrame, tiles: DataFrame) -> DataFrame:
     """Per raster and band: grid cells, stored pixels, nodata pixels, valid pixels and their share."""
-    counted = catalog_tiles(catalog, tiles).join(catalog.select("raster_id", "nodata"), "raster_id")
+    counted = catalog_tiles(catalog, tiles, "nodata")
     counted = counted.select(
         "raster_id",
         "band",
@@ -161,7 +161,7 @@ def georeference_cells(catalog: DataFrame, tiles: DataFrame, tile_size: int = LA
     """Map coordinates of every stored pixel centre in its raster's CRS, and back to pixel position."""
     pos = tile_positions(catalog, tiles, tile_size)
     aff = flatten_transform(catalog).select("raster_id", *"abcdef")
-    df = pos.join(aff, "raster_id")
+    df = attach_small(pos, aff, "raster_id")
     a, b, c, d, e, f = (F.col(k) for k in "abcdef")
     cc, rr = F.col("col") + 0.5, F.col("row") + 0.5
     df = df.withColumns({"x": a * cc + b * rr + c, "y": d * cc + e * rr + f})
@@ -173,7 +173,7 @@ def pixel_centres(catalog: DataFrame, tiles: DataFrame, tile_size: int = LAKE_TI
     """Pixel centres with the raster's EPSG code: raster_id, row, col, x, y, src_code."""
     cen = georeference_cells(catalog, tiles, tile_size).select("raster_id", "row", "col", "x", "y")
     codes = catalog.select("raster_id", C.epsg_code(F.col("crs")).alias("src_code"))
-    return cen.join(codes, "raster_id")
+    return attach_small(cen, codes, "raster_id")
 
 
 TILE_CELLS_SQL = """

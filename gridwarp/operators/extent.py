@@ -6,10 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def affine_x(a: Column, b: Column, c: Column, col: Column, row: Column) -> Column:
-    return a * col + b * row + c
-
-
 def inverse_affine(a, b, c, d, e, f, x: Column, y: Column) -> tuple[Column, Column]:
     """Continuous pixel position (u = column, v = row) of map point (x, y)."""
     det = a * e - b * d

@@ -4,7 +4,7 @@ The plan is driven by the stored source tiles, so its work grows with the data
 that exists rather than with the area of the output grid:
 
 1. Tiles are deduplicated by key, hash-partitioned by tile position (the one
-   wide shuffle), and joined to the small per-raster table of source and grid
+   shuffle of pixels), and joined to the small per-raster table of source and grid
    parameters.
 2. For every tile position, points along the boundary of its source window are
    projected into the output grid; their bounding box, widened by a margin, holds
@@ -37,6 +37,7 @@ from gridwarp.functions.nodata import is_masked, round_to_dtype
 from gridwarp.operators.extent import inverse_affine
 from gridwarp.plans.joins import attach_small
 from gridwarp.session import checkpoint_dir
+from gridwarp.sources.lake import TILE_COLUMNS, distinct_tiles
 
 RADIUS = {"nearest": 0, "bilinear": 1, "cubic": 2, "cubic_spline": 2, "lanczos": 3, "average": 0, "mode": 0}
 METHODS = tuple(RADIUS)
@@ -93,12 +94,18 @@ def candidate_windows(
             "_v1": F.least(F.col("height").cast("double"), F.col("tile_row") * ts + F.col("th") + radius),
         }
     )
+    # Where the target plane is cut open inside the window, both banks of the cut are sampled too.
     n = EDGE_SAMPLES
-    p = p.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(4 * n - 1))))
-    edge, s = F.floor(F.col("_k") / n), (F.col("_k") % n) / float(n)
+    seam = F.when(F.col("b") == 0, (C.seam_x(F.col("src_code"), F.col("dst_code")) - F.col("c")) / F.col("a"))
+    p = p.withColumn("_seam", F.when((seam > F.col("_u0")) & (seam < F.col("_u1")), seam))
+    p = p.withColumn("_k", F.explode(F.sequence(F.lit(0), F.when(F.col("_seam").isNull(), 4 * n - 1).otherwise(6 * n + 1))))
+    on_seam, k = F.col("_k") >= 4 * n, F.col("_k") - 4 * n
+    edge = F.when(on_seam, 4).otherwise(F.floor(F.col("_k") / n))
+    s = F.when(on_seam, F.floor(k / 2)).otherwise(F.col("_k") % n) / float(n)
     u0, u1, v0, v1 = F.col("_u0"), F.col("_u1"), F.col("_v0"), F.col("_v1")
-    su = F.when(edge == 0, u0 + s * (u1 - u0)).when(edge == 1, u1).when(edge == 2, u1 - s * (u1 - u0)).otherwise(u0)
-    sv = F.when(edge == 0, v0).when(edge == 1, v0 + s * (v1 - v0)).when(edge == 2, v1).otherwise(v1 - s * (v1 - v0))
+    su = F.when(edge == 0, u0 + s * (u1 - u0)).when(edge == 1, u1).when(edge == 2, u1 - s * (u1 - u0)).when(edge == 3, u0)
+    su = su.otherwise(F.col("_seam") + F.when(k % 2 == 0, -1e-6).otherwise(1e-6))
+    sv = F.when(edge == 0, v0).when(edge == 1, v0 + s * (v1 - v0)).when(edge == 2, v1).when(edge == 3, v1 - s * (v1 - v0)).otherwise(v0 + s * (v1 - v0))
     a, b, c, d, e, f = (F.col(k) for k in "abcdef")
     p = p.withColumns({"_su": su, "_sv": sv})
     p = p.withColumns(
@@ -123,6 +130,7 @@ def candidate_windows(
         F.min("_gv").alias("_gv0"),
         F.max("_gv").alias("_gv1"),
         F.sum(F.when(F.col("_gu").isNull() | F.col("_gv").isNull(), 1).otherwise(0)).alias("_undef"),
+        F.count(F.lit(1)).alias("_samples"),
         F.first("gw").alias("gw"),
         F.first("gh").alias("gh"),
     )
@@ -136,7 +144,7 @@ def candidate_windows(
         }
     )
     box = box.filter(
-        (F.col("_undef") < 4 * n) & (F.col("c_lo") <= F.col("c_hi")) & (F.col("r_lo") <= F.col("r_hi"))
+        (F.col("_undef") < F.col("_samples")) & (F.col("c_lo") <= F.col("c_hi")) & (F.col("r_lo") <= F.col("r_hi"))
     )
     return box.select(
         *keys,
@@ -174,6 +182,10 @@ def _corner_positions(df: DataFrame, fams=None) -> DataFrame:
         u, v = inverse_affine(*(F.col(k) for k in "abcdef"), F.col(f"_sx{i}"), F.col(f"_sy{i}"))
         df = df.withColumns({f"_u{i}": u, f"_v{i}": v})
         names += [f"_ox{i}", f"_oy{i}", f"_sx{i}", f"_sy{i}"]
+    # Corners on either side of the meridian where longitudes start again belong to one small cell.
+    turn = C.full_turn(F.col("src_code")) / F.abs(F.col("a"))
+    for i in (1, 2, 3):
+        df = df.withColumn(f"_u{i}", F.col(f"_u{i}") - F.coalesce(F.round((F.col(f"_u{i}") - F.col("_u0")) / turn) * turn, F.lit(0.0)))
     us = [F.col(f"_u{i}") for i in range(4)]
     vs = [F.col(f"_v{i}") for i in range(4)]
     all_defined = F.lit(True)
@@ -244,12 +256,14 @@ def warp(
     grid_key: str | None = None,
     approx: float | None = None,
     round_values: bool = True,
+    unique: bool = False,
 ) -> DataFrame:
     """Resample every band of every raster onto its grid(s).
 
     rasters: raster_id, src_code, a..f, width, height, band_count, dtype, nodata (effective).
     grids: raster_id, [grid_key], dst_code, ga..gf, gw, gh; a raster may have several grids.
-    tiles: one row per tile key (see ``distinct_tiles``), ``tile_size`` pixels square.
+    tiles: ``tile_size`` pixels square; copies that retried writes left count once.
+    unique: whether no tile occurs twice, which saves comparing them.
     approx: for nearest only, the largest allowed shift of the sample in source pixels,
     trading exact projection of every cell for interpolation along row segments.
 
@@ -270,14 +284,13 @@ def warp(
     info = info.checkpoint(eager=True)
     src_f, dst_f, n_info = C.family_counts(info, "src_code", "dst_code")
     fams = (src_f, dst_f)
-    t = attach_small(tiles, info, "raster_id", rows=n_info)
     pos_keys = ["raster_id", *gkeys, "tile_row", "tile_col"]
-    positions = t.groupBy(*pos_keys).agg(
-        F.max("tile_width").alias("tw"),
-        F.max("tile_height").alias("th"),
-        *[F.first(k).alias(k) for k in ("src_code", *"abcdef", "width", "height", "dst_code", "ga", "gb", "gc", "gd", "ge", "gf", "gw", "gh")],
-    )
+    # Positions come from the tiles' narrow columns, so that pixels are read and shuffled once.
+    positions = tiles.groupBy("raster_id", "tile_row", "tile_col").agg(F.max("tile_width").alias("tw"), F.max("tile_height").alias("th"))
+    positions = attach_small(positions, info, "raster_id", rows=n_info)
     boxes = candidate_windows(positions, tile_size, radius, pos_keys, fams)
+    spread = tiles.select(*TILE_COLUMNS).repartition("raster_id", "tile_row", "tile_col") if unique else distinct_tiles(tiles)
+    t = attach_small(spread, info, "raster_id", rows=n_info)
     t = t.join(boxes.hint("shuffle_hash"), pos_keys)
     ts = tile_size
     t = t.withColumns({"col0": F.col("tile_col") * ts, "row0": F.col("tile_row") * ts})
@@ -323,9 +336,9 @@ def warp(
         sc = F.col("_c0") + F.col("_j") % fw
         sr = F.col("_r0") + F.floor(F.col("_j") / fw)
         cand = cand.withColumn("_val", pixel(sr, sc)).filter(~is_masked(F.col("_val"), F.col("nodata")))
-        grouped = cand.groupBy("raster_id", *gkeys, "band", "out_row", "out_col")
+        grouped = cand.groupBy("raster_id", *gkeys, "band", "out_row", "out_col", "dtype")
         if method == "average":
-            res = grouped.agg(F.avg("_val").alias("value"), F.first("dtype").alias("dtype"))
+            res = grouped.agg(F.avg("_val").alias("value"))
             value = round_to_dtype(F.col("value"), F.col("dtype")) if round_values else F.col("value")
         else:
             res = grouped.agg(F.mode("_val", True).alias("value"))
@@ -380,9 +393,8 @@ def warp(
             "_centre": F.when(F.coalesce(centre_ok, F.lit(False)), 1).otherwise(0),
         }
     )
-    res = cand.groupBy("raster_id", *gkeys, "band", "out_row", "out_col").agg(
-        F.sum("_wv").alias("_wv"), F.sum("_w").alias("_w"), F.max("_centre").alias("_centre"),
-        F.first("dtype").alias("dtype"),
+    res = cand.groupBy("raster_id", *gkeys, "band", "out_row", "out_col", "dtype").agg(
+        F.sum("_wv").alias("_wv"), F.sum("_w").alias("_w"), F.max("_centre").alias("_centre")
     )
     res = res.filter((F.col("_centre") == 1) & (F.col("_w") >= 1e-6))
     value = F.col("_wv") / F.col("_w")

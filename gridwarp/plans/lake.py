@@ -230,7 +230,7 @@ def lake_warp(
     info = supported_rasters(raster_info(cat))
     fams = C.families_present(info, "src_code")
     g = _default_grid(info, dst_crs, fams) if grid == "default" else _world_clip_grid(info, dst_crs, families=fams)
-    return warp(info, as_warp_grid(g), distinct_tiles(tl), method, tile_size=LAKE_TILE_SIZE, approx=approx)
+    return warp(info, as_warp_grid(g), tl, method, tile_size=LAKE_TILE_SIZE, approx=approx)
 
 
 def reproject(spark: SparkSession, folder: str, method: str = "nearest", dst_crs: str = "EPSG:5070") -> DataFrame:
@@ -292,7 +292,7 @@ def fill_nodata(spark: SparkSession, folder: str, dst_crs: str = "EPSG:3857") ->
     cat, tl = _lake(spark, folder)
     info = supported_rasters(raster_info(cat))
     g = _default_grid(info, dst_crs)
-    out = warp(info, as_warp_grid(g), distinct_tiles(tl), "nearest", tile_size=LAKE_TILE_SIZE)
+    out = warp(info, as_warp_grid(g), tl, "nearest", tile_size=LAKE_TILE_SIZE)
     per = out.groupBy("raster_id", "band").agg(F.count(F.lit(1)).alias("valid"))
     base = _bands(info).join(g.select("raster_id", "width", "height"), "raster_id").join(
         info.select("raster_id", "nodata"), "raster_id"
@@ -322,7 +322,7 @@ def overview_pyramid(spark: SparkSession, folder: str, dst_crs: str = "EPSG:3857
     cat, tl = _lake(spark, folder)
     info = supported_rasters(raster_info(cat))
     g = _default_grid(info, dst_crs)
-    level0 = warp(info, as_warp_grid(g), distinct_tiles(tl), "nearest", tile_size=LAKE_TILE_SIZE)
+    level0 = warp(info, as_warp_grid(g), tl, "nearest", tile_size=LAKE_TILE_SIZE)
     sizes = g.select("raster_id", F.col("width").alias("w0"), F.col("height").alias("h0")).join(
         info.select("raster_id", "dtype"), "raster_id"
     )
@@ -358,7 +358,7 @@ def retile(spark: SparkSession, folder: str, size: int = RETILE_SIZE) -> DataFra
     if size % LAKE_TILE_SIZE:
         raise ValueError(f"child size must be a multiple of {LAKE_TILE_SIZE}")
     per = size // LAKE_TILE_SIZE
-    t = cells_ops.catalog_tiles(cat, tl).join(cat.select("raster_id", "nodata"), "raster_id")
+    t = cells_ops.catalog_tiles(cat, tl, "nodata")
     t = t.select(
         "raster_id", "band",
         F.floor(F.col("tile_row") / per).cast("int").alias("child_row"),
@@ -449,7 +449,7 @@ def reproject_to_target_grid(spark: SparkSession, folder: str, method: str = "ne
         .distinct()
     )
     wg = pairs.join(grids.select("grid_id", "dst_code", "ga", "gb", "gc", "gd", "ge", "gf", "gw", "gh"), "grid_id")
-    out = warp(info, wg, distinct_tiles(tl), method, tile_size=LAKE_TILE_SIZE, grid_key="grid_id")
+    out = warp(info, wg, tl, method, tile_size=LAKE_TILE_SIZE, grid_key="grid_id")
     return out.select("grid_id", "raster_id", "band", "row", "col", "value")
 
 

@@ -17,12 +17,12 @@ from gridwarp.functions.nodata import cast_ok, parse_override
 from gridwarp.operators.grid import as_warp_grid, code_of, default_grid, grid_transform
 from gridwarp.operators.warp import warp
 from gridwarp.plans.files_job import quarantine
+from gridwarp.plans.joins import attach_small
 from gridwarp.plans.landing import header_info
 from gridwarp.session import checkpoint_dir, scratch_table_path
 from gridwarp.sinks.encode import assemble_files, blocks_from_cells
 from gridwarp.sinks.files import read_sequence_file, write_sequence_file
-from gridwarp.sources.files import INGEST_TILE_SIZE, decode_headers, read_pixels, scan_files
-from gridwarp.sources.lake import distinct_tiles
+from gridwarp.sources.files import INGEST_TILE_SIZE, decode_files, scan_files
 
 RESULT_COLUMNS = ["raster_id", "file_name", "width", "height", "band_count", "dtype", "nodata", "valid_cells"]
 DEFAULT_PARTITIONS = 250
@@ -44,14 +44,17 @@ def run_sequence_job(
     """
     spark = files.sparkSession
     checkpoint_dir(spark)
-    decoded = decode_headers(files).checkpoint(eager=True)
+    decoded, tiles = decode_files(files)
+    if nodata is not None:
+        fits = (F.col("status") == "ok") & cast_ok(F.lit(parse_override(nodata)), F.col("dtype"))
+        unfit = decoded.filter((F.col("status") == "ok") & ~F.coalesce(fits, F.lit(False))).select("raster_id")
+        contents = attach_small(files.select(F.col("path").alias("raster_id"), "content"), unfit, "raster_id", how="left_semi")
+        rejected = contents.select("raster_id", F.lit("rejected").alias("status"), F.lit(f"pixel type cannot hold nodata {nodata}").alias("reason"), F.col("content").alias("rejected_content"))
+        decoded = decoded.filter((F.col("status") == "rejected") | fits).unionByName(rejected, allowMissingColumns=True)
     quarantine(decoded, quarantine_at or scratch_table_path(spark, "quarantine"))
     info = header_info(decoded, nodata)
-    if nodata is not None:
-        info = info.filter(cast_ok(F.lit(parse_override(nodata)), F.col("dtype")))
     grids = default_grid(info, dst_crs)
-    tiles = distinct_tiles(read_pixels(files))
-    cells = warp(info, as_warp_grid(grids), tiles, method, tile_size=INGEST_TILE_SIZE)
+    cells = warp(info, as_warp_grid(grids), tiles, method, tile_size=INGEST_TILE_SIZE, unique=True)
     headers = grids.join(info.select("raster_id", "band_count", "dtype", "nodata", "tags"), "raster_id").select(
         "raster_id", "width", "height", "band_count", "dtype", F.lit(f"EPSG:{code_of(dst_crs)}").alias("crs"),
         grid_transform(F.col("res"), F.col("xmin"), F.col("ymax")).alias("transform"), "nodata", "tags",

@@ -46,7 +46,9 @@ def _encode_child(size: int, tile_size: int):
         r_base, c_base = int(h["child_row"]) * size, int(h["child_col"]) * size
         for band, tr, tc, tw, th, px in zip(tiles["band"], tiles["tile_row"], tiles["tile_col"], tiles["tile_width"], tiles["tile_height"], tiles["pixels"]):
             a = np.asarray(px, dtype=np.float64)
-            if a.size != tw * th or not 1 <= band <= bands:
+            if a.size != tw * th:
+                raise ValueError(f"tile {tr}, {tc} of {h['raster_id']} holds {a.size} pixels, not {tw} x {th}")
+            if not 1 <= band <= bands:
                 continue
             r0, c0 = tr * tile_size - r_base, tc * tile_size - c_base
             if r0 < 0 or c0 < 0 or r0 >= hh or c0 >= w:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridwarp.session import ship_package
+from gridwarp.session import scratch_table_path, ship_package
 from gridwarp.sources import geotiff as G
 
 TRANSFORM_TYPE = "struct<a:double,b:double,c:double,d:double,e:double,f:double>"
@@ -44,6 +44,8 @@ _TILES_PA = pa.schema(
      ("tile_width", pa.int32()), ("tile_height", pa.int32()), ("pixels", pa.list_(pa.float64()))]
 )
 
+_FILE_PA = pa.schema([*_DECODED_PA, *(f for f in _TILES_PA if f.name != "raster_id")])
+
 
 def scan_files(spark: SparkSession, root: str, glob: str | None = None, recursive: bool = True) -> DataFrame:
     """Every file under ``root``: path, modificationTime, length, content.
@@ -59,15 +61,15 @@ def scan_files(spark: SparkSession, root: str, glob: str | None = None, recursiv
     return reader.load(root)
 
 
-def _header_row(path: str, buf: bytes, full: bool) -> dict:
+def _header_row(path: str, buf: bytes, check) -> dict:
+    """The file's row: its header if ``check`` (given the bytes and the header) passes, else why it is rejected."""
     try:
         h = G.read_header(buf)
-        if full:
-            G.read_pixels(buf, h)
-        else:
-            G.check_blocks(buf, h)
+        check(buf, h)
         if h.crs is None:
             raise G.TiffError("no EPSG code in the GeoTIFF keys")
+    except (MemoryError, OSError):  # the worker's fault, not the file's: let Spark try the task again
+        raise
     except G.TiffError as exc:
         return {"raster_id": path, "status": "rejected", "reason": str(exc) or "unreadable", "rejected_content": buf}
     except Exception as exc:  # any other failure of a malformed file is a rejection too
@@ -87,7 +89,7 @@ def _decode_headers(full: bool):
         for batch in batches:
             paths = batch.column("path").to_pylist()
             contents = batch.column("content").to_pylist()
-            rows = [_header_row(p, c, full) for p, c in zip(paths, contents)]
+            rows = [_header_row(p, c, G.read_pixels if full else G.check_blocks) for p, c in zip(paths, contents)]
             yield pa.RecordBatch.from_pylist(rows, schema=_DECODED_PA)
 
     return run
@@ -112,14 +114,13 @@ def read_rasters(files: DataFrame) -> DataFrame:
     )
 
 
-def _tile_batches(path: str, buf: bytes, tile_size: int):
-    h = G.read_header(buf)
-    px = G.read_pixels(buf, h)
+def _tile_batch(path: str, px: np.ndarray, tile_size: int) -> pa.RecordBatch:
+    bands, height, width = px.shape
     cols = {k: [] for k in ("band", "tile_row", "tile_col", "tile_width", "tile_height")}
     values, offsets = [], [0]
-    for band in range(h.band_count):
-        for tr in range(-(-h.height // tile_size)):
-            for tc in range(-(-h.width // tile_size)):
+    for band in range(bands):
+        for tr in range(-(-height // tile_size)):
+            for tc in range(-(-width // tile_size)):
                 blk = px[band, tr * tile_size:(tr + 1) * tile_size, tc * tile_size:(tc + 1) * tile_size]
                 cols["band"].append(band + 1)
                 cols["tile_row"].append(tr)
@@ -135,24 +136,48 @@ def _tile_batches(path: str, buf: bytes, tile_size: int):
     return pa.RecordBatch.from_arrays(arrays, schema=_TILES_PA)
 
 
-def _decode_tiles(tile_size: int):
+def _decode_all(tile_size: int):
+    """Each file's header row, followed by its tiles if all of it decodes, in one schema."""
+
+    def widened(batch: pa.RecordBatch) -> pa.RecordBatch:
+        columns = [batch.column(f.name) if f.name in batch.schema.names else pa.nulls(len(batch), f.type) for f in _FILE_PA]
+        return pa.RecordBatch.from_arrays(columns, schema=_FILE_PA)
+
     def run(batches):
         for batch in batches:
-            for p, c in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                try:
-                    out = _tile_batches(p, c, tile_size)
-                except Exception:
-                    continue
-                if out.num_rows:
-                    yield out
+            for path, buf in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+                pixels = []
+                row = _header_row(path, buf, lambda b, h: pixels.append(G.read_pixels(b, h)))
+                yield widened(pa.RecordBatch.from_pylist([row], schema=_DECODED_PA))
+                if row["status"] == "ok":
+                    yield widened(_tile_batch(path, pixels[0], tile_size))
 
     return run
 
 
+def _decoded(files: DataFrame, tile_size: int) -> DataFrame:
+    ship_package(files.sparkSession)
+    schema = f"{DECODED_SCHEMA}, {TILES_SCHEMA.split(', ', 1)[1]}"
+    return files.select("path", "content").mapInArrow(_decode_all(tile_size), schema)
+
+
 def read_pixels(files: DataFrame, tile_size: int = INGEST_TILE_SIZE) -> DataFrame:
     """Row-major ``tile_size`` square tiles of every band of every fully decodable file."""
-    ship_package(files.sparkSession)
-    return files.select("path", "content").mapInArrow(_decode_tiles(tile_size), TILES_SCHEMA)
+    return _decoded(files, tile_size).filter(F.col("band").isNotNull()).select(*_TILES_PA.names)
+
+
+def decode_files(files: DataFrame, tile_size: int = INGEST_TILE_SIZE) -> tuple[DataFrame, DataFrame]:
+    """Headers (as :func:`decode_headers` gives them) and tiles from a single decode of each file.
+
+    The decoded rows are written to the checkpoint folder.  A file counts as ``ok`` only if all its
+    pixels decode, and only then has it tiles.
+    """
+    spark = files.sparkSession
+    rows = _decoded(files, tile_size)
+    at = scratch_table_path(spark, "decoded")
+    rows.write.parquet(at)
+    rows = spark.read.schema(rows.schema).parquet(at)
+    return rows.filter(F.col("status").isNotNull()).select(*_DECODED_PA.names), rows.filter(F.col("band").isNotNull()).select(*_TILES_PA.names)
 
 
 def raster_tile_count(width, height, band_count, tile_size: int = INGEST_TILE_SIZE):

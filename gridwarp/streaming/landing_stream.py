@@ -23,11 +23,18 @@ from gridwarp.session import store_mapping
 from gridwarp.sinks.store import physical_uri
 from gridwarp.sources.files import logical_paths
 
+#: Spark ignores files older than this, counted back from the newest one seen.
+NEVER = "36500d"
+
 BINARY_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def landing_stream(spark: SparkSession, root: str, max_files: int = 50) -> DataFrame:
-    """Arriving files under ``root`` (a logical URI), oldest first, with logical paths."""
+    """Arriving files under ``root`` (a logical URI), oldest first, with logical paths.
+
+    A file is read however old its modification time is.  For that the stream never forgets a path
+    it has seen, which takes a few hundred bytes of the driver's memory per file ever read.
+    """
     mapping = store_mapping(spark)
     stream = (
         spark.readStream.format("binaryFile")
@@ -35,6 +42,7 @@ def landing_stream(spark: SparkSession, root: str, max_files: int = 50) -> DataF
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", max_files)
         .option("latestFirst", "false")
+        .option("maxFileAge", NEVER)
         .load(physical_uri(root, mapping))
     )
     return logical_paths(stream, mapping)
