@@ -179,7 +179,7 @@ def tokens(docs: DataFrame, ranks: bytes) -> DataFrame:
     def each(ids: list[int], vocab: Vocabulary) -> tuple:
         return ids, decode(ids, vocab)
 
-    return _encoded(docs, ranks, each, "ids array<int>, decoded binary")
+    return _encoded(docs, ranks, each, "ids array<long>, decoded binary")
 
 
 def token_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
