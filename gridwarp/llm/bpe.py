@@ -24,7 +24,7 @@ from .common import Texts, documents, slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Distinct pieces of text that a task remembers; beyond that it starts anew, which changes nothing but the time.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 #: Text bytes encoded together: more of them share more words.
 ENCODED_BYTES = 8 << 20
 NONE = np.iinfo(np.int32).max

@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import json
 import os
+import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress
 from zlib import crc32
 
 import numpy as np
@@ -25,7 +28,7 @@ from xxhash import xxh64_intdigest
 
 from gridwarp.session import scratch_table_path, ship_package
 
-from .bpe import ENCODED_BYTES, by_piece
+from .bpe import ENCODED_BYTES, by_piece, encode_pieces
 from .common import Texts, documents, saved, slices
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -110,29 +113,67 @@ class TokenReader:
         return np.concatenate(parts) if parts else np.zeros(0, "<u4")
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-    from tokenizers import Tokenizer
+#: Byte-level vocabularies write each byte as a character: these bytes as themselves, the others as the characters from 256 on.
+PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+LETTERS = {b: chr(256 + k) for k, b in enumerate(sorted(set(range(256)) - set(PRINTABLE)))} | {b: chr(b) for b in PRINTABLE}
 
-    out = Tokenizer.from_str(definition)
-    out.encode_special_tokens = True
-    known = json.loads(definition)
-    return out, known.get("normalizer") is None and (known.get("pre_tokenizer") or {}).get("type") == "ByteLevel"
 
+class PieceEncoder:
+    """Encodes pieces of text by the tokenizers library, given the content of a tokenizer file.
 
-def encode(texts: Texts, definition: str, known: dict[str, bytes]) -> Iterator[np.ndarray]:
-    """Token ids by the tokenizers library.  A byte-level tokenizer sees each distinct piece of text once."""
-    tokenizer, cuttable = _tokenizer(definition)
+    For byte-level tokenizers, the library's model gets each distinct word once.  That takes half the
+    time of its whole-text calls, which track every character's place in the text.
+    """
+
+    def __init__(self, definition: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True
+        self.model = Tokenizer.from_str(definition).model
+        known = json.loads(definition)
+        split = known.get("pre_tokenizer") or {}
+        self.cuttable = known.get("normalizer") is None and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
+        if self.cuttable:
+            self.model._resize_cache(0)  # no word comes twice
+
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """The token ids of each word, as 32-bit integers in a byte string."""
+        tokenize = self.model.tokenize
+        return [array("i", [t.id for t in tokenize(w.decode("latin-1").translate(LETTERS))]).tobytes() for w in words]
+
+    def encode_texts(self, texts: list[str]) -> Iterator[bytes]:
+        """Like :meth:`encode_words`, by the whole tokenizer."""
+        for at in range(0, len(texts), 20_000):
+            for out in self.tokenizer.encode_batch_fast(texts[at : at + 20_000], add_special_tokens=False):
+                yield array("i", out.ids).tobytes()
+
+    def __call__(self, pieces: list[str]) -> Iterator[bytes]:
+        """Like :meth:`encode_texts`, for byte-level tokenizers.
+
+        Libraries know different versions of Unicode and might split words differently, so pieces with
+        characters whose class has changed since an early version go through the whole tokenizer.
+        """
+        old, now = unicodedata.ucd_3_2_0.category, unicodedata.category
+        changed = {c for c in set().union(*pieces) if old(c)[0] != now(c)[0]}
+        plain = [changed.isdisjoint(p) for p in pieces] if changed else [True] * len(pieces)
+        quick = encode_pieces(list(compress(pieces, plain)), self)
+        whole = self.encode_texts([p for p, ok in zip(pieces, plain) if not ok])
+        return (next(quick if ok else whole) for ok in plain)
 
-    def run(pieces: list[str]) -> Iterator[bytes]:
-        for at in range(0, len(pieces), 20_000):
-            for out in tokenizer.encode_batch_fast(pieces[at : at + 20_000], add_special_tokens=False):
-                yield np.array(out.ids, np.int32).tobytes()
 
-    if cuttable:
-        return by_piece(texts, known, run)
-    return (np.frombuffer(ids, np.int32) for ids in run([t.decode("utf-8", "replace") for t in texts.raw()]))
+@lru_cache(maxsize=1)
+def piece_encoder(definition: str) -> PieceEncoder:
+    return PieceEncoder(definition)
+
+
+def encode(texts: Texts, definition: str, known: dict[str, bytes]) -> Iterator[np.ndarray]:
+    """Token ids by the tokenizers library.  A byte-level tokenizer sees each distinct piece of text once."""
+    encoder = piece_encoder(definition)
+    if encoder.cuttable:
+        return by_piece(texts, known, encoder)
+    return (np.frombuffer(ids, np.int32) for ids in encoder.encode_texts([t.decode("utf-8", "replace") for t in texts.raw()]))
 
 
 def write_tokens(docs: DataFrame, folder: str, definition: str, end_id: int = END_ID) -> DataFrame:
