@@ -23,7 +23,7 @@ from .common import Texts, documents, slices
 #: Splits a text into the words that merges never cross.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Distinct pieces of text that a task remembers; beyond that it starts anew, which changes nothing but the time.
+#: Distinct pieces of text that a worker remembers; beyond that it starts anew, which changes nothing but the time.
 REMEMBERED = 500_000
 #: Text bytes encoded together: more of them share more words.
 ENCODED_BYTES = 8 << 20
@@ -41,6 +41,8 @@ class Vocabulary:
         pairs = {(ids[t[:k]] << 32) | ids[t[k:]]: i for t, i in ids.items() for k in range(1, len(t)) if t[:k] in ids and t[k:] in ids}
         self.pairs = np.array(sorted(pairs), np.int64)
         self.merged = np.array([pairs[p] for p in self.pairs.tolist()], np.int32)
+        #: Pieces encoded so far, which later tasks of the same worker find here.
+        self.known: dict[str, bytes] = {}
 
     def merge(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token each pair makes, or NONE; -1 stands for a word's end."""
@@ -150,15 +152,16 @@ def by_piece(texts: Texts, known: dict[str, bytes], encode: Callable[[list[str]]
 
 def encode_pieces(pieces: list[str], vocab: Vocabulary) -> Iterator[bytes]:
     find = regex.compile(PATTERN).findall
-    split = [[p] if p[1:].isalpha() and (p[0] == " " or p.isalpha()) else find(p) for p in pieces]
-    words = list(set(chain.from_iterable(split)))
+    # Most pieces are one word, of letters after at most one space.
+    split = {p: find(p) for p in pieces if not (p[1:].isalpha() and (p[0] == " " or p.isalpha()))}
+    words = list(set(pieces).difference(split).union(chain.from_iterable(split.values())))
     ids = dict(zip(words, vocab.encode_words([w.encode() for w in words])))
-    return (b"".join(map(ids.__getitem__, own)) for own in split)
+    return (b"".join(map(ids.__getitem__, split[p])) if p in split else ids[p] for p in pieces)
 
 
-def encode(texts: Texts, vocab: Vocabulary, known: dict[str, bytes]) -> Iterator[list[int]]:
-    """The token ids of each text; ``known`` carries over what earlier texts have taught."""
-    return (ids.tolist() for ids in by_piece(texts, known, partial(encode_pieces, vocab=vocab)))
+def encode(texts: Texts, vocab: Vocabulary) -> Iterator[list[int]]:
+    """The token ids of each text."""
+    return (ids.tolist() for ids in by_piece(texts, vocab.known, partial(encode_pieces, vocab=vocab)))
 
 
 def decode(ids: list[int], vocab: Vocabulary) -> bytes:
@@ -197,10 +200,10 @@ def _encoded(docs: DataFrame, ranks: bytes, each, columns: str) -> DataFrame:
     names = [c.split()[0] for c in columns.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocab, known = vocabulary(shared.value), {}
+        vocab = vocabulary(shared.value)
         for batch in batches:
             for texts in slices(batch.column("text"), ENCODED_BYTES):
-                rows = [each(ids, vocab) for ids in encode(texts, vocab, known)]
+                rows = [each(ids, vocab) for ids in encode(texts, vocab)]
                 ids = batch.column("doc_id").slice(texts.first, len(texts))
                 yield pa.RecordBatch.from_arrays([ids, *map(pa.array, zip(*rows))], ["doc_id", *names])
 

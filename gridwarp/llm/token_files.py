@@ -131,7 +131,8 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.model = Tokenizer.from_str(definition).model
+        self.model = self.tokenizer.model
+        self.known: dict[str, bytes] = {}
         known = json.loads(definition)
         split = known.get("pre_tokenizer") or {}
         self.cuttable = known.get("normalizer") is None and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
@@ -157,7 +158,9 @@ class PieceEncoder:
         """
         old, now = unicodedata.ucd_3_2_0.category, unicodedata.category
         changed = {c for c in set().union(*pieces) if old(c)[0] != now(c)[0]}
-        plain = [changed.isdisjoint(p) for p in pieces] if changed else [True] * len(pieces)
+        if not changed:
+            return encode_pieces(pieces, self)
+        plain = [changed.isdisjoint(p) for p in pieces]
         quick = encode_pieces(list(compress(pieces, plain)), self)
         whole = self.encode_texts([p for p, ok in zip(pieces, plain) if not ok])
         return (next(quick if ok else whole) for ok in plain)
@@ -168,11 +171,11 @@ def piece_encoder(definition: str) -> PieceEncoder:
     return PieceEncoder(definition)
 
 
-def encode(texts: Texts, definition: str, known: dict[str, bytes]) -> Iterator[np.ndarray]:
+def encode(texts: Texts, definition: str) -> Iterator[np.ndarray]:
     """Token ids by the tokenizers library.  A byte-level tokenizer sees each distinct piece of text once."""
     encoder = piece_encoder(definition)
     if encoder.cuttable:
-        return by_piece(texts, known, encoder)
+        return by_piece(texts, encoder.known, encoder)
     return (np.frombuffer(ids, np.int32) for ids in encoder.encode_texts([t.decode("utf-8", "replace") for t in texts.raw()]))
 
 
@@ -189,11 +192,11 @@ def write_tokens(docs: DataFrame, folder: str, definition: str, end_id: int = EN
     shared = spark.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer, known, total = TokenWriter(), {}, 0
+        writer, total = TokenWriter(), 0
         for batch in batches:
             ids = batch.column("doc_id").to_pylist()
             for texts in slices(batch.column("text"), ENCODED_BYTES):
-                for k, tokens in enumerate(encode(texts, shared.value, known), texts.first):
+                for k, tokens in enumerate(encode(texts, shared.value), texts.first):
                     writer.add(ids[k], np.append(tokens, end_id))
                     total += len(tokens) + 1
         if writer.ids:

@@ -125,7 +125,7 @@ def test_bpe_equals_the_reference_library_and_decodes(docs, nothing, texts):
         assert bytes(r.decoded).decode() == (texts[r.doc_id] or "")
     pick, vocab = random.Random(2), bpe.vocabulary(ranks)
     odd = ["".join(pick.choices(a, k=pick.randint(0, 40))) for a in ("ab", "aab th", "0 \n\t!", "  é ", " a\n", "\0 a") for _ in range(300)]
-    got = [ids for part in slices(pa.array(odd)) for ids in bpe.encode(part, vocab, {})]
+    got = [ids for part in slices(pa.array(odd)) for ids in bpe.encode(part, vocab)]
     assert got == library.encode_ordinary_batch(odd)
     assert bpe.tokens(nothing, ranks).count() == 0
 
@@ -144,6 +144,19 @@ def test_token_files_give_back_every_document(docs, nothing, texts, tmp_path):
     assert token_files.read_tokens(token_files.write_tokens(nothing, f"file://{tmp_path}/none", definition)).count() == 0
 
 
+def test_token_ids_equal_those_of_whole_text_calls():
+    tokenizers = pytest.importorskip("tokenizers")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), encoding="utf-8") as file:
+        definition = file.read()
+    library, pick = tokenizers.Tokenizer.from_str(definition), random.Random(3)
+    library.encode_special_tokens = True
+    # U+31350 is a letter that older Unicode versions lack, U+180E was white space once.
+    parts = ["a", "b", " ", "\n", "'s", "\u00e9", "\u00b2", "\u0663", "\u3000", "\x85", "\0", "<|endoftext|>", "...", "\U0001f642", "\u180e", "\U00031350", " the"]
+    odd = ["".join(pick.choices(parts, k=pick.randint(0, 14))) for _ in range(5000)]
+    got = [ids.tolist() for part in slices(pa.array(odd)) for ids in token_files.encode(part, definition)]
+    assert got == [out.ids for out in library.encode_batch(odd, add_special_tokens=False)]
+
+
 def test_a_damaged_frame_is_noticed():
     writer = token_files.TokenWriter()
     writer.add(1, np.arange(1000))
