@@ -154,7 +154,10 @@ def raster_footprints_wgs84(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def projection_roundtrip_check(spark: SparkSession, folder: str, targets=("EPSG:3857", "EPSG:5070")) -> DataFrame:
-    """Forward-then-inverse error of every centre, per raster and target."""
+    """Forward-then-inverse error of every centre, per raster and target.
+
+    A centre that projects but has no way back fails the check.
+    """
     cen = _centres(spark, folder).filter(C.is_supported(F.col("src_code")))
     cw = _raster_extent(tables.catalog(spark, folder)).select("raster_id", "cell_width")
     out = None
@@ -167,10 +170,11 @@ def projection_roundtrip_check(spark: SparkSession, folder: str, targets=("EPSG:
             F.count(F.lit(1)).alias("points"),
             F.sum(F.when(F.col("tx").isNull(), 1).otherwise(0)).cast("long").alias("undefined"),
             F.max("err").alias("max_error"),
+            F.count_if(F.col("tx").isNotNull() & F.col("err").isNull()).alias("lost"),
         ).withColumn("dst_crs", F.lit(t))
         out = agg if out is None else out.unionByName(agg)
     out = out.join(cw, "raster_id")
-    passes = F.col("max_error").isNull() | (F.col("max_error") <= 1e-6 * F.col("cell_width"))
+    passes = (F.col("lost") == 0) & (F.col("max_error").isNull() | (F.col("max_error") <= 1e-6 * F.col("cell_width")))
     return out.select("raster_id", "dst_crs", "points", "undefined", "max_error", passes.alias("passes"))
 
 
@@ -246,6 +250,10 @@ def resample_bilinear(spark: SparkSession, folder: str) -> DataFrame:
     return lake_warp(spark, folder, "bilinear")
 
 
+def resample_bilinear_albers(spark: SparkSession, folder: str) -> DataFrame:
+    return lake_warp(spark, folder, "bilinear", "EPSG:5070")
+
+
 def resample_cubic(spark: SparkSession, folder: str) -> DataFrame:
     return lake_warp(spark, folder, "cubic")
 

@@ -1,4 +1,4 @@
-"""The SequenceFile job: reproject every readable file onto its own default grid.
+"""The SequenceFile job: reproject every readable file, or every lake raster, onto its own default grid.
 
 Records are (basename, GeoTIFF bytes) as Hadoop Text / BytesWritable pairs, in
 at most ``partitions`` part files.  A nodata override, when given, replaces each
@@ -23,6 +23,7 @@ from gridwarp.session import checkpoint_dir, scratch_table_path
 from gridwarp.sinks.encode import assemble_files, blocks_from_cells
 from gridwarp.sinks.files import read_sequence_file, write_sequence_file
 from gridwarp.sources.files import INGEST_TILE_SIZE, decode_files, scan_files
+from gridwarp.sources.lake import LAKE_TILE_SIZE, raster_info, rejected_rasters, supported_rasters
 
 RESULT_COLUMNS = ["raster_id", "file_name", "width", "height", "band_count", "dtype", "nodata", "valid_cells"]
 DEFAULT_PARTITIONS = 250
@@ -52,9 +53,15 @@ def run_sequence_job(
         rejected = contents.select("raster_id", F.lit("rejected").alias("status"), F.lit(f"pixel type cannot hold nodata {nodata}").alias("reason"), F.col("content").alias("rejected_content"))
         decoded = decoded.filter((F.col("status") == "rejected") | fits).unionByName(rejected, allowMissingColumns=True)
     quarantine(decoded, quarantine_at or scratch_table_path(spark, "quarantine"))
-    info = header_info(decoded, nodata)
+    return save_records(header_info(decoded, nodata), tiles, INGEST_TILE_SIZE, True, target, dst_crs, partitions, method)
+
+
+def save_records(
+    info: DataFrame, tiles: DataFrame, tile_size: int, unique: bool, target: str, dst_crs: str, partitions: int, method: str
+) -> DataFrame:
+    """Warp the rasters in ``info`` and save one record each; ``unique`` says that no tile comes twice."""
     grids = default_grid(info, dst_crs)
-    cells = warp(info, as_warp_grid(grids), tiles, method, tile_size=INGEST_TILE_SIZE, unique=True)
+    cells = warp(info, as_warp_grid(grids), tiles, method, tile_size=tile_size, unique=unique)
     headers = grids.join(info.select("raster_id", "band_count", "dtype", "nodata", "tags"), "raster_id").select(
         "raster_id", "width", "height", "band_count", "dtype", F.lit(f"EPSG:{code_of(dst_crs)}").alias("crs"),
         grid_transform(F.col("res"), F.col("xmin"), F.col("ymax")).alias("transform"), "nodata", "tags",
@@ -72,6 +79,20 @@ def reproject_to_sequence_file(spark: SparkSession, folder: str, target: str | N
     return run_sequence_job(tables.landing(spark, folder), target)
 
 
+def reproject_lake_to_sequence_file(
+    spark: SparkSession, folder: str, target: str | None = None, rejected_at: str | None = None
+) -> DataFrame:
+    """Every lake raster to its default Albers grid, as records like those of the landing files.
+
+    Rasters whose crs is missing or unknown are listed, with the reason, in a table at ``rejected_at``.
+    """
+    catalog = tables.catalog(spark, folder)
+    rejected_rasters(catalog).write.parquet(rejected_at or scratch_table_path(spark, "rejected"))
+    info = supported_rasters(raster_info(catalog, keep_tags=True))
+    target = target or scratch_table_path(spark, "sequence")
+    return save_records(info, tables.tiles(spark, folder), LAKE_TILE_SIZE, False, target, "EPSG:5070", DEFAULT_PARTITIONS, "nearest")
+
+
 def reproject_to_sequence_file_override(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """As the SequenceFile job with bilinear sampling and nodata override ``-9999``."""
     target = target or scratch_table_path(spark, "sequence")
