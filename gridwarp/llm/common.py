@@ -67,6 +67,33 @@ def attach_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, hot:
     return rows.join(F.broadcast(largest), key).unionByName(cold)
 
 
+def finite_vectors(table: DataFrame, column: str = "embedding") -> DataFrame:
+    """Rows whose vector is not null and holds neither null nor non-finite entries."""
+    finite = F.forall(column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return table.filter(F.col(column).isNotNull() & finite)
+
+
+def summed(parts: DataFrame, size: int) -> np.ndarray:
+    """Elementwise sum of arrays of ``size`` numbers that tasks give as rows (slot, value).
+
+    Each task adds up its own rows first, so the shuffle carries ``size`` rows a task and the driver takes ``size`` numbers.
+    """
+    found = parts.groupBy("slot").agg(F.sum("value").alias("value")).toArrow()
+    out = np.zeros(size, found.column("value").type.to_pandas_dtype())
+    out[found.column("slot").to_numpy()] = found.column("value").to_numpy()
+    return out
+
+
+def as_slots(values: np.ndarray) -> pa.RecordBatch:
+    """One task's array as the rows that :func:`summed` adds up."""
+    return pa.RecordBatch.from_arrays([pa.array(np.arange(values.size)), pa.array(values.ravel())], ["slot", "value"])
+
+
+def matrix(column: pa.Array, width: int) -> np.ndarray:
+    """An Arrow list column without nulls, all lists ``width`` long, as rows of a matrix."""
+    return column.flatten().to_numpy().reshape(len(column), width)
+
+
 @dataclass
 class Texts:
     """Some whole texts of a batch: their rows, their UTF-8 bytes one after the other, and where each begins and ends."""
