@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +26,11 @@ def estimated_bytes(df: DataFrame, rows: int | None = None) -> int:
     return (df.count() if rows is None else rows) * width
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """Bytes that a table may have to be broadcast."""
+    return int(spark.conf.get(LIMIT_CONF, str(DEFAULT_LIMIT)))
+
+
 def hot_keys(big: DataFrame, key: str, share: float) -> list:
     """Keys holding more than ``share`` of ``big``'s rows; at most 1 / share of them exist.
 
@@ -52,7 +57,7 @@ def attach_small(
     """
     spark = big.sparkSession
     if limit is None:
-        limit = int(spark.conf.get(LIMIT_CONF, str(DEFAULT_LIMIT)))
+        limit = broadcast_limit(spark)
     if estimated_bytes(small, rows) <= limit:
         return big.join(F.broadcast(small), on, how)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

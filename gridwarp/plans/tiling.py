@@ -17,13 +17,16 @@ from gridwarp.functions import crs as C
 from gridwarp.functions import naming as N
 from gridwarp.plans.lake import RETILE_SIZE, child_grid
 from gridwarp.plans.joins import attach_small
-from gridwarp.session import ship_package
+from gridwarp.session import scratch_table_path, ship_package
 from gridwarp.sinks.files import write_files
 from gridwarp.sources import geotiff as G
+from gridwarp.sources.chunked import decode_chunks
+from gridwarp.sources.files import INGEST_TILE_SIZE
 from gridwarp.sources.lake import LAKE_TILE_SIZE, distinct_tiles
 
 RETILE_DESTINATION = "s3://geo-lake-3307/retiled"
-CHILD_SCHEMA = "raster_id string, child_row int, child_col int, content binary"
+SPLIT_DESTINATION = "s3://geo-lake-3307/split"
+CHILD_SCHEMA = "raster_id string, child_row int, child_col int, content binary, valid long, value_sum double"
 
 
 def _child_path(dst_dir: str):
@@ -36,7 +39,7 @@ def _child_path(dst_dir: str):
 def _encode_child(size: int, tile_size: int):
     def run(child: pd.DataFrame, tiles: pd.DataFrame) -> pd.DataFrame:
         if child.empty:
-            return pd.DataFrame({"raster_id": [], "child_row": [], "child_col": [], "content": []})
+            return pd.DataFrame({k: [] for k in ("raster_id", "child_row", "child_col", "content", "valid", "value_sum")})
         h = child.iloc[0]
         dtype, bands = h["dtype"], int(h["band_count"])
         nodata = float(h["nodata"]) if bool(h["has_nodata"]) else None
@@ -59,15 +62,23 @@ def _encode_child(size: int, tile_size: int):
         tags = h["tags"]
         tags = dict(tags) if tags is not None and not isinstance(tags, float) else None
         content = G.encode(arr.astype(np.dtype(dtype)), dtype, h["crs"], transform, nodata, tags)
+        real = arr[~(np.isnan(arr) | (arr == nodata))] if nodata is not None else arr[~np.isnan(arr)]
         return pd.DataFrame(
-            {"raster_id": [h["raster_id"]], "child_row": [int(h["child_row"])], "child_col": [int(h["child_col"])], "content": [content]}
+            {"raster_id": [h["raster_id"]], "child_row": [int(h["child_row"])], "child_col": [int(h["child_col"])], "content": [content],
+             "valid": [real.size], "value_sum": pd.Series([float(real.sum()) if real.size else None], dtype=object)}
         )
 
     return run
 
 
-def retile_rasters(catalog: DataFrame, tiles: DataFrame, size: int = RETILE_SIZE, tile_size: int = LAKE_TILE_SIZE) -> DataFrame:
-    """Encoded children of ``size`` square: raster_id, child_row, child_col, content."""
+def retile_rasters(
+    catalog: DataFrame, tiles: DataFrame, size: int = RETILE_SIZE, tile_size: int = LAKE_TILE_SIZE, unique: bool = False
+) -> DataFrame:
+    """Encoded children of ``size`` square: raster_id, child_row, child_col, content, valid, value_sum.
+
+    ``valid`` and ``value_sum`` are over the pixels of all bands that are neither nodata nor NaN.
+    ``unique`` says that no tile comes twice.
+    """
     ship_package(catalog.sparkSession)
     if size % tile_size:
         raise ValueError(f"child size must be a multiple of the tile size {tile_size}")
@@ -79,7 +90,7 @@ def retile_rasters(catalog: DataFrame, tiles: DataFrame, size: int = RETILE_SIZE
                    F.col("crs_text").alias("crs"), "tags"),
         "raster_id",
     )
-    t = attach_small(distinct_tiles(tiles), catalog.select("raster_id"), "raster_id", how="left_semi").withColumns(
+    t = attach_small(tiles if unique else distinct_tiles(tiles), catalog.select("raster_id"), "raster_id", how="left_semi").withColumns(
         {"child_row": F.floor(F.col("tile_row") / per).cast("int"), "child_col": F.floor(F.col("tile_col") / per).cast("int")}
     )
     keys = ["raster_id", "child_row", "child_col"]
@@ -100,6 +111,27 @@ def retile_to_files(spark: SparkSession, folder: str, dst_dir: str = RETILE_DEST
     )
 
 
+def split_chunked_files(chunks: DataFrame, dst_dir: str, rejected_at: str, size: int = RETILE_SIZE) -> DataFrame:
+    """Cut GeoTIFFs held as chunks (path, offset, length, content) into ``size`` square files; returns their manifest.
+
+    Files that lack bytes or don't decode give no output; a table at ``rejected_at`` lists them with the reason.
+    """
+    headers, tiles = decode_chunks(chunks)
+    headers.filter(F.col("status") == "rejected").select(F.col("raster_id").alias("path"), "reason").write.parquet(rejected_at)
+    catalog = headers.filter(F.col("status") == "ok")
+    children = retile_rasters(catalog, tiles, size, INGEST_TILE_SIZE, unique=True).withColumn("dst_path", _child_path(dst_dir))
+    keys = ["raster_id", "child_row", "child_col"]
+    manifest = write_files(children, carry=("child_row", "child_col", "valid", "value_sum"))
+    return manifest.join(child_grid(catalog, size, with_bands=False), keys).select(
+        *keys, "width", "height", "x_origin", "y_origin", "valid", "value_sum", "dst_path"
+    )
+
+
+def split_large_geotiffs(spark: SparkSession, folder: str, dst_dir: str = SPLIT_DESTINATION, rejected_at: str | None = None) -> DataFrame:
+    """Every large landing file cut into 1024 x 1024 GeoTIFFs, however large it is."""
+    return split_chunked_files(tables.large_chunks(spark, folder), dst_dir, rejected_at or scratch_table_path(spark, "rejected"))
+
+
 def copy_tree(files: DataFrame, src_root: str, dst_root: str, mapping: dict[str, str] | None = None) -> DataFrame:
     """Copy every file under ``src_root`` to the same relative path under ``dst_root``."""
     src = src_root.rstrip("/") + "/"

@@ -16,16 +16,15 @@ REGION_CONF = "spark.gridwarp.region"
 
 
 def _writer(mapping: dict[str, str], carry: tuple[str, ...], region: str | None = None):
-    schema = pa.schema(list(_MANIFEST_PA) + [(c, pa.int64()) for c in carry])
-
     def run(batches):
         for batch in batches:
+            schema = pa.schema([*_MANIFEST_PA, *(batch.schema.field(c) for c in carry)])
             ids = batch.column("raster_id").to_pylist()
             dsts = batch.column("dst_path").to_pylist()
             contents = batch.column("content").to_pylist()
             lengths = [write_bytes(d, c, mapping, region=region) for d, c in zip(dsts, contents)]
             arrays = [pa.array(ids, pa.string()), pa.array(dsts, pa.string()), pa.array(lengths, pa.int64())]
-            arrays += [batch.column(c).cast(pa.int64()) for c in carry]
+            arrays += [batch.column(c) for c in carry]
             yield pa.RecordBatch.from_arrays(arrays, schema=schema)
 
     return run
@@ -47,7 +46,7 @@ def write_files(
     if region is None:
         region = spark.conf.get(REGION_CONF, "") or None
     checkpoint_dir(spark)
-    schema = MANIFEST_SCHEMA + "".join(f", {c} long" for c in carry)
+    schema = MANIFEST_SCHEMA + "".join(f", {c} {encoded.schema[c].dataType.simpleString()}" for c in carry)
     manifest = encoded.select("raster_id", "dst_path", "content", *carry).mapInArrow(_writer(mapping, carry, region), schema)
     return manifest.checkpoint(eager=True)
 

@@ -61,14 +61,17 @@ def scan_files(spark: SparkSession, root: str, glob: str | None = None, recursiv
     return reader.load(root)
 
 
-def _header_row(path: str, buf: bytes, check) -> dict:
-    """The file's row: its header if ``check`` (given the bytes and the header) passes, else why it is rejected."""
+def header_row(path: str, buf: bytes, check, passing: tuple = ()) -> dict:
+    """The file's row: its header if ``check`` (given the bytes and the header) passes, else why it is rejected.
+
+    Exceptions named in ``passing`` are the caller's business.
+    """
     try:
         h = G.read_header(buf)
         check(buf, h)
         if h.crs is None:
             raise G.TiffError("no EPSG code in the GeoTIFF keys")
-    except (MemoryError, OSError):  # the worker's fault, not the file's: let Spark try the task again
+    except (MemoryError, OSError, *passing):  # the worker's fault, not the file's: let Spark try the task again
         raise
     except G.TiffError as exc:
         return {"raster_id": path, "status": "rejected", "reason": str(exc) or "unreadable", "rejected_content": buf}
@@ -89,7 +92,7 @@ def _decode_headers(full: bool):
         for batch in batches:
             paths = batch.column("path").to_pylist()
             contents = batch.column("content").to_pylist()
-            rows = [_header_row(p, c, G.read_pixels if full else G.check_blocks) for p, c in zip(paths, contents)]
+            rows = [header_row(p, c, G.read_pixels if full else G.check_blocks) for p, c in zip(paths, contents)]
             yield pa.RecordBatch.from_pylist(rows, schema=_DECODED_PA)
 
     return run
@@ -147,7 +150,7 @@ def _decode_all(tile_size: int):
         for batch in batches:
             for path, buf in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
                 pixels = []
-                row = _header_row(path, buf, lambda b, h: pixels.append(G.read_pixels(b, h)))
+                row = header_row(path, buf, lambda b, h: pixels.append(G.read_pixels(b, h)))
                 yield widened(pa.RecordBatch.from_pylist([row], schema=_DECODED_PA))
                 if row["status"] == "ok":
                     yield widened(_tile_batch(path, pixels[0], tile_size))

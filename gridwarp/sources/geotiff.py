@@ -1,6 +1,6 @@
 """GeoTIFF bytes to arrays and back, run inside Spark tasks.
 
-Scope: classic TIFF (TIFF 6.0) in either byte order; strips or tiles; chunky or
+Scope: classic TIFF (TIFF 6.0) and BigTIFF in either byte order; strips or tiles; chunky or
 planar bands; no compression or deflate, with or without horizontal
 differencing; the seven pixel types uint8, uint16, int16, uint32, int32, float32
 and float64; georeferencing from the GeoTIFF pixel-scale, tiepoint (or
@@ -26,7 +26,7 @@ class TiffError(ValueError):
 
 # TIFF field types: (struct code, size in bytes).
 _TYPES = {1: ("B", 1), 2: ("s", 1), 3: ("H", 2), 4: ("I", 4), 5: ("I", 4), 6: ("b", 1), 7: ("B", 1),
-          8: ("h", 2), 9: ("i", 4), 10: ("i", 4), 11: ("f", 4), 12: ("d", 8), 16: ("Q", 8)}
+          8: ("h", 2), 9: ("i", 4), 10: ("i", 4), 11: ("f", 4), 12: ("d", 8), 16: ("Q", 8), 17: ("q", 8), 18: ("Q", 8)}
 
 # Pixel types by (bits per sample, sample format).
 DTYPES = {(8, 1): "uint8", (16, 1): "uint16", (16, 2): "int16", (32, 1): "uint32", (32, 2): "int32",
@@ -107,28 +107,33 @@ def _read_ifd(buf: bytes, e: str) -> dict[int, tuple]:
     if len(buf) < 8:
         raise TiffError("file shorter than a TIFF header")
     magic = struct.unpack(e + "H", buf[2:4])[0]
-    if magic == 43:
-        raise TiffError("BigTIFF is not supported")
-    if magic != 42:
+    if magic not in (42, 43):
         raise TiffError("bad TIFF magic number")
-    off = struct.unpack(e + "I", buf[4:8])[0]
-    if off + 2 > len(buf):
+    # BigTIFF has eight bytes where the classic format has four, and a longer entry count.
+    word, word_size, short, short_size, first = ("Q", 8, "Q", 8, 8) if magic == 43 else ("I", 4, "H", 2, 4)
+    entry = 4 + 2 * word_size
+    if len(buf) < first + word_size:
+        raise TiffError("file shorter than a TIFF header")
+    off = struct.unpack(e + word, buf[first:first + word_size])[0]
+    if off + short_size > len(buf):
         raise TiffError("truncated: first IFD lies past the end of the file")
-    n = struct.unpack(e + "H", buf[off:off + 2])[0]
-    if off + 2 + 12 * n > len(buf):
+    n = struct.unpack(e + short, buf[off:off + short_size])[0]
+    off += short_size
+    if off + entry * n > len(buf):
         raise TiffError("truncated: IFD entries past the end of the file")
+    entries = buf[off:off + entry * n]
     tags: dict[int, tuple] = {}
     for i in range(n):
-        p = off + 2 + 12 * i
-        tag, typ, count = struct.unpack(e + "HHI", buf[p:p + 8])
+        tag, typ, count = struct.unpack(e + "HH" + word, entries[entry * i:entry * (i + 1) - word_size])
+        value = entries[entry * (i + 1) - word_size:entry * (i + 1)]
         if typ not in _TYPES:
             continue
         code, size = _TYPES[typ]
         total = size * count * (2 if typ in (5, 10) else 1)
-        if total <= 4:
-            data = buf[p + 8:p + 8 + total]
+        if total <= word_size:
+            data = value[:total]
         else:
-            vo = struct.unpack(e + "I", buf[p + 8:p + 12])[0]
+            vo = struct.unpack(e + word, value)[0]
             if vo + total > len(buf):
                 raise TiffError(f"truncated: tag {tag} data past the end of the file")
             data = buf[vo:vo + total]
@@ -248,28 +253,34 @@ def check_blocks(buf: bytes, h: Header) -> None:
             raise TiffError("truncated: pixel data past the end of the file")
 
 
-def _block(buf: bytes, h: Header, index: int, rows: int, cols: int, samples: int) -> np.ndarray:
-    if index >= len(h.offsets) or index >= len(h.counts):
-        raise TiffError("fewer strips or tiles than the image needs")
-    off, cnt = h.offsets[index], h.counts[index]
-    if off + cnt > len(buf):
-        raise TiffError("truncated: pixel data past the end of the file")
-    raw = buf[off:off + cnt]
-    if h.compression != COMPRESSION_NONE:
+def decode_block(
+    raw: bytes, dtype: str, byte_order: str, compression: int, predictor: int, rows: int, cols: int, samples: int
+) -> np.ndarray:
+    """The pixels of one stored strip or tile, (rows, cols, samples)."""
+    if compression != COMPRESSION_NONE:
         try:
             raw = zlib.decompress(raw)
         except zlib.error as exc:
             raise TiffError(f"corrupt deflate data: {exc}") from exc
-    dt = np.dtype(h.dtype).newbyteorder(h.byte_order)
+    dt = np.dtype(dtype).newbyteorder(byte_order)
     need = rows * cols * samples * dt.itemsize
     if len(raw) < need:
         raise TiffError("truncated: a strip or tile holds too few bytes")
     arr = np.frombuffer(raw[:need], dtype=dt).reshape(rows, cols, samples)
-    if h.predictor == 2:
+    if predictor == 2:
         arr = np.cumsum(arr, axis=1, dtype=dt)
     return arr
 
 
+def _block(buf: bytes, h: Header, index: int, rows: int, cols: int, samples: int) -> np.ndarray:
+    if index >= len(h.offsets) or index >= len(h.counts):
+        raise TiffError("fewer strips or tiles than the image needs")
+    off, cnt = h.offsets[index], h.counts[index]
+    if off + cnt > len(buf):
+        raise TiffError("truncated: pixel data past the end of the file")
+    return decode_block(buf[off:off + cnt], h.dtype, h.byte_order, h.compression, h.predictor, rows, cols, samples)
+
+
 def read_pixels(buf: bytes, h: Header | None = None) -> np.ndarray:
     """All bands as an array of shape (bands, height, width) in the file's pixel type."""
     if h is None:

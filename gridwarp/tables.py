@@ -9,6 +9,7 @@ CATALOG = "scene_catalog"
 TILES = "scene_tiles"
 MANIFEST = "output_manifest"
 TARGET_GRIDS = "target_grids"
+LARGE_CHUNKS = "large_tif_chunks"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,3 +35,7 @@ def manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def target_grids(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, TARGET_GRIDS)
+
+
+def large_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, LARGE_CHUNKS)
