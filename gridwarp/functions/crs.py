@@ -3,7 +3,8 @@
 Supported codes: EPSG:4326 and EPSG:4269 (geographic degrees, treated as one
 datum), EPSG:3857 (Web Mercator on the sphere of radius 6378137 m), EPSG:5070
 (CONUS Albers equal-area conic on GRS80) and the WGS84 UTM zones EPSG:32601-32660
-(north) and EPSG:32701-32760 (south).
+(north) and EPSG:32701-32760 (south).  Callers add others by their parameters,
+for the plans built inside ``with supplied([...])``.
 
 Every projection goes through longitude and latitude.  The functions here take
 a DataFrame and column names and add result columns, staging intermediate
@@ -15,10 +16,15 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridwarp.functions.projections import WGS84, Projection, Steps, by_code, number as _d
+
 # Web Mercator sphere radius and ellipsoid semi-major axis, metres.
 R = 6378137.0
 
@@ -26,60 +32,29 @@ GEOGRAPHIC_CODES = (4326, 4269)
 WEB_MERCATOR = 3857
 ALBERS_CONUS = 5070
 
-# --- Albers equal-area conic, EPSG:5070: GRS80, parallels 29.5 and 45.5 N, origin 23 N 96 W.
-_ALB_F = 1.0 / 298.257222101
-_ALB_E2 = _ALB_F * (2.0 - _ALB_F)
-_ALB_E = math.sqrt(_ALB_E2)
-_ALB_LON0 = math.radians(-96.0)
-
-
-def _alb_q(phi: float) -> float:
-    s = math.sin(phi)
-    return (1 - _ALB_E2) * (s / (1 - _ALB_E2 * s * s) - math.log((1 - _ALB_E * s) / (1 + _ALB_E * s)) / (2 * _ALB_E))
-
-
-def _alb_m(phi: float) -> float:
-    return math.cos(phi) / math.sqrt(1 - _ALB_E2 * math.sin(phi) ** 2)
-
-
-_m1, _m2 = _alb_m(math.radians(29.5)), _alb_m(math.radians(45.5))
-_q0, _q1, _q2 = _alb_q(math.radians(23.0)), _alb_q(math.radians(29.5)), _alb_q(math.radians(45.5))
-ALB_N = (_m1**2 - _m2**2) / (_q2 - _q1)
-ALB_C = _m1**2 + ALB_N * _q1
-ALB_RHO0 = R * math.sqrt(ALB_C - ALB_N * _q0) / ALB_N
-ALB_QP = _alb_q(math.pi / 2)
-# Series from authalic latitude back to geodetic latitude (Snyder 1987, eq. 3-18).
-_ALB_K2 = _ALB_E2 / 3 + 31 * _ALB_E2**2 / 180 + 517 * _ALB_E2**3 / 5040
-_ALB_K4 = 23 * _ALB_E2**2 / 360 + 251 * _ALB_E2**3 / 3780
-_ALB_K6 = 761 * _ALB_E2**3 / 45360
-
-# --- Transverse Mercator (UTM) on WGS84, Krueger series to fourth order in n.
-_TM_F = 1.0 / 298.257223563
-_TM_N = _TM_F / (2.0 - _TM_F)
-_n = _TM_N
-TM_A = R / (1 + _n) * (1 + _n**2 / 4 + _n**4 / 64)
-TM_K0 = 0.9996
-TM_E0 = 500000.0
-TM_N0_SOUTH = 10000000.0
-_TM_ALPHA = (
-    _n / 2 - 2 * _n**2 / 3 + 5 * _n**3 / 16 + 41 * _n**4 / 180,
-    13 * _n**2 / 48 - 3 * _n**3 / 5 + 557 * _n**4 / 1440,
-    61 * _n**3 / 240 - 103 * _n**4 / 140,
-    49561 * _n**4 / 161280,
-)
-_TM_BETA = (
-    _n / 2 - 2 * _n**2 / 3 + 37 * _n**3 / 96 - _n**4 / 360,
-    _n**2 / 48 + _n**3 / 15 - 437 * _n**4 / 1440,
-    17 * _n**3 / 480 - 37 * _n**4 / 840,
-    4397 * _n**4 / 161280,
-)
-_TM_DELTA = (
-    2 * _n - 2 * _n**2 / 3 - 2 * _n**3 + 116 * _n**4 / 45,
-    7 * _n**2 / 3 - 8 * _n**3 / 5 - 227 * _n**4 / 45,
-    56 * _n**3 / 15 - 136 * _n**4 / 35,
-    4279 * _n**4 / 630,
-)
-_TM_C = 2 * math.sqrt(_n) / (1 + _n)
+CONUS = Projection(ALBERS_CONUS, "albers", -96.0, 23.0, 29.5, 45.5)
+ALB_N, ALB_C, ALB_RHO0 = CONUS.cone()
+ALB_QP = CONUS.q(math.pi / 2)
+#: What all UTM zones share; their central meridians and false northings follow from the codes.
+UTM = Projection(32600, "transverse_mercator", 0.0, scale=0.9996, false_easting=500000.0, semi_major=WGS84[0], semi_minor=WGS84[1])
+UTM_NORTHING_SOUTH = 10000000.0
+
+_supplied: ContextVar[dict[int, Projection]] = ContextVar("supplied", default={})
+
+
+@contextmanager
+def supplied(definitions: Iterable[Projection]) -> Iterator[None]:
+    """Accept further projections, as source and target, in every plan that is built inside the block."""
+    extra = by_code(definitions)
+    for code in extra:
+        if code in (*GEOGRAPHIC_CODES, WEB_MERCATOR, ALBERS_CONUS) or 32601 <= code <= 32660 or 32701 <= code <= 32760:
+            raise ValueError(f"EPSG:{code} is built in")
+    token = _supplied.set({**_supplied.get(), **extra})
+    try:
+        yield
+    finally:
+        _supplied.reset(token)
+
 
 _counter = itertools.count()
 
@@ -104,16 +79,20 @@ def is_geographic(code: Column) -> Column:
 
 def is_supported(code: Column) -> Column:
     """True for codes this engine can project; NULL codes give false."""
-    return F.coalesce(code.isin(*GEOGRAPHIC_CODES, WEB_MERCATOR, ALBERS_CONUS) | is_utm(code), F.lit(False))
+    return F.coalesce(code.isin(*GEOGRAPHIC_CODES, WEB_MERCATOR, ALBERS_CONUS, *_supplied.get()) | is_utm(code), F.lit(False))
 
 
 def family(code: Column) -> Column:
-    return (
+    """The group of codes that share a formula: one of the built-in groups, or a supplied code by itself."""
+    out = (
         F.when(is_geographic(code), "geo")
         .when(code == WEB_MERCATOR, "merc")
         .when(code == ALBERS_CONUS, "albers")
         .when(is_utm(code), "utm")
     )
+    for extra in _supplied.get():
+        out = out.when(code == extra, str(extra))
+    return out
 
 
 def finite(c: Column) -> Column:
@@ -132,7 +111,8 @@ def settle(df: DataFrame, names: list[str]) -> DataFrame:
     return df.select(*others, F.inline(F.array(F.struct(*[F.col(n) for n in names]))))
 
 
-ALL_FAMILIES = frozenset({"geo", "merc", "albers", "utm"})
+def all_families() -> frozenset[str]:
+    return frozenset({"geo", "merc", "albers", "utm", *map(str, _supplied.get())})
 
 
 def families_present(df: DataFrame, *codes: str) -> frozenset[str]:
@@ -157,11 +137,6 @@ def family_counts(df: DataFrame, src: str, dst: str) -> tuple[frozenset[str], fr
     )
 
 
-def _d(v: float) -> str:
-    """A double literal for SQL text."""
-    return f"({float(v)!r}D)"
-
-
 def _q(name: str) -> str:
     return f"`{name}`"
 
@@ -176,7 +151,8 @@ def _namer(prefix: str):
 def _family_sql(code: str) -> str:
     return (
         f"CASE WHEN {code} IN (4326, 4269) THEN 'geo' WHEN {code} = 3857 THEN 'merc' WHEN {code} = 5070 THEN 'albers' "
-        f"WHEN {code} BETWEEN 32601 AND 32660 OR {code} BETWEEN 32701 AND 32760 THEN 'utm' END"
+        f"WHEN {code} BETWEEN 32601 AND 32660 OR {code} BETWEEN 32701 AND 32760 THEN 'utm' "
+        + "".join(f"WHEN {code} = {extra} THEN '{extra}' " for extra in _supplied.get()) + "END"
     )
 
 
@@ -201,16 +177,26 @@ def _family_column(df: DataFrame, t: str, code: str, active: Column | None) -> t
     return df.withColumn(t + "fam", F.expr(fam)), _q(t + "fam")
 
 
-def _wrap_pi_sql(e: str) -> str:
-    return f"({e} - floor(({e} + {_d(math.pi)}) / {_d(2 * math.pi)}) * {_d(2 * math.pi)})"
-
+def _zone(code: str) -> tuple[str, str]:
+    """Central meridian in radians and false northing of a UTM code."""
+    return f"radians(({code} % 100) * 6 - 183)", f"(CASE WHEN {code} >= 32701 THEN {_d(UTM_NORTHING_SOUTH)} ELSE {_d(0.0)} END)"
 
-def _utm_lon0_sql(code: str) -> str:
-    return f"radians(({code} % 100) * 6 - 183)"
 
-
-def _utm_n0_sql(code: str) -> str:
-    return f"(CASE WHEN {code} >= 32701 THEN {_d(TM_N0_SOUTH)} ELSE {_d(0.0)} END)"
+def _project(df: DataFrame, t: str, code: str, fm: str, fams: frozenset[str], first: str, second: str, inverse: bool, slack: float = 0.0):
+    """Both coordinates in every conic and transverse family of ``fams``, as CASE branches."""
+    one, two = [], []
+    for fam in sorted(fams - {"geo", "merc"}):
+        step = Steps(df, f"{t}{fam}_")
+        p, q = step(p=f"CASE WHEN {fm} = '{fam}' THEN {first} END", q=f"CASE WHEN {fm} = '{fam}' THEN {second} END")
+        if fam == "utm":
+            u, v = (UTM.mercator_inverse if inverse else UTM.mercator_forward)(step, p, q, *_zone(code))
+        else:
+            projection = CONUS if fam == "albers" else _supplied.get()[int(fam)]
+            u, v = projection.inverse(step, p, q) if inverse else projection.forward(step, p, q, slack)
+        df = step.df
+        one.append((fam, f"{fm} = '{fam}'", u))
+        two.append((fam, f"{fm} = '{fam}'", v))
+    return df, one, two
 
 
 def to_lonlat(
@@ -223,59 +209,18 @@ def to_lonlat(
     ``families`` optionally names the projection families that can occur, so the
     formulas of the others stay out of the plan.
     """
-    fams = ALL_FAMILIES if families is None else families
+    fams = all_families() if families is None else families
     t = _tmp()
-    c, X, Y = _q(code), _q(x), _q(y)
+    X, Y = _q(x), _q(y)
     df, fm = _family_column(df, t, code, active)
     n = _namer(t)
-    ka = _d(TM_K0 * TM_A)
-    lon_b: list[tuple[str, str, str]] = [("geo", f"{fm} = 'geo'", X), ("merc", f"{fm} = 'merc'", f"degrees({X} / {_d(R)})")]
-    lat_b: list[tuple[str, str, str]] = [
+    df, lon_b, lat_b = _project(df, t, _q(code), fm, fams, X, Y, inverse=True)
+    lon_b = [("geo", f"{fm} = 'geo'", X), ("merc", f"{fm} = 'merc'", f"degrees({X} / {_d(R)})"), *lon_b]
+    lat_b = [
         ("geo", f"{fm} = 'geo'", Y),
         ("merc", f"{fm} = 'merc'", f"degrees(2 * atan(exp({Y} / {_d(R)})) - {_d(math.pi / 2)})"),
+        *lat_b,
     ]
-    if "albers" in fams:
-        rho0 = _d(ALB_RHO0)
-        df = _stage(df, {
-            t + "arho": f"CASE WHEN {fm} = 'albers' THEN hypot({X}, {rho0} - {Y}) END",
-            t + "ath": f"CASE WHEN {fm} = 'albers' THEN atan2({X}, {rho0} - {Y}) END",
-        })
-        ratio = f"(({_d(ALB_C)} - pow({n('arho')} * {_d(ALB_N / R)}, 2)) / {_d(ALB_N * ALB_QP)})"
-        df = _stage(df, {t + "ratio": f"CASE WHEN abs({ratio}) <= 1.0D THEN {ratio} WHEN abs({ratio}) <= {_d(1 + 1e-12)} THEN signum({ratio}) END"})
-        df = _stage(df, {t + "b": f"asin({n('ratio')})"})
-        b = n("b")
-        df = _stage(df, {t + "lat1": f"{b} + {_d(_ALB_K2)} * sin(2 * {b}) + {_d(_ALB_K4)} * sin(4 * {b}) + {_d(_ALB_K6)} * sin(6 * {b})"})
-        p1 = n("lat1")
-        df = _stage(df, {t + "sp": f"sin({p1})"})
-        sp = n("sp")
-        om = f"(1 - {_d(_ALB_E2)} * {sp} * {sp})"
-        # One Newton step on q(lat) (Snyder 1987, eq. 3-16) polishes the series result.
-        newton = (
-            f"{p1} + {om} * {om} / (2 * cos({p1})) * ({n('ratio')} * {_d(ALB_QP / (1 - _ALB_E2))} - {sp} / {om} "
-            f"+ ln((1 - {_d(_ALB_E)} * {sp}) / (1 + {_d(_ALB_E)} * {sp})) / {_d(2 * _ALB_E)})"
-        )
-        alb_lat = f"CASE WHEN abs({p1}) < {_d(math.pi / 2 - 1e-9)} THEN {newton} ELSE {p1} END"
-        alb_lon = f"CASE WHEN abs({n('ath')}) <= {_d(ALB_N * math.pi)} THEN {_wrap_pi_sql(f"({_d(_ALB_LON0)} + {n('ath')} / {_d(ALB_N)})")} END"
-        lon_b.append(("albers", f"{fm} = 'albers'", f"degrees({alb_lon})"))
-        lat_b.append(("albers", f"{fm} = 'albers'", f"degrees({alb_lat})"))
-    if "utm" in fams:
-        df = _stage(df, {
-            t + "xi": f"CASE WHEN {fm} = 'utm' THEN ({Y} - {_utm_n0_sql(c)}) / {ka} END",
-            t + "eta": f"CASE WHEN {fm} = 'utm' THEN ({X} - {_d(TM_E0)}) / {ka} END",
-        })
-        xi, eta = n("xi"), n("eta")
-        xi_p = " ".join(f"- {_d(bj)} * sin({2 * j} * {xi}) * cosh({2 * j} * {eta})" for j, bj in enumerate(_TM_BETA, 1))
-        eta_p = " ".join(f"- {_d(bj)} * cos({2 * j} * {xi}) * sinh({2 * j} * {eta})" for j, bj in enumerate(_TM_BETA, 1))
-        df = _stage(df, {t + "xip": f"{xi} {xi_p}", t + "etap": f"{eta} {eta_p}"})
-        xip, etap = n("xip"), n("etap")
-        df = _stage(df, {
-            t + "chi": f"asin(sin({xip}) / cosh({etap}))",
-            t + "ulam": f"{_utm_lon0_sql(c)} + atan2(sinh({etap}), cos({xip}))",
-        })
-        chi = n("chi")
-        phi = f"{chi} " + " ".join(f"+ {_d(dj)} * sin({2 * j} * {chi})" for j, dj in enumerate(_TM_DELTA, 1))
-        lon_b.append(("utm", f"{fm} = 'utm'", f"degrees({n('ulam')})"))
-        lat_b.append(("utm", f"{fm} = 'utm'", f"degrees({phi})"))
     df = _stage(df, {t + "lon": _case(lon_b, fams), t + "lat": _case(lat_b, fams)})
     df = _stage(df, {t + "flon": _finite_sql(n("lon")), t + "flat": _finite_sql(n("lat"))})
     df = _stage(df, {
@@ -287,45 +232,21 @@ def to_lonlat(
 
 def from_lonlat(
     df: DataFrame, code: str, lon: str, lat: str, x: str, y: str, active: Column | None = None,
-    families: frozenset[str] | None = None,
+    families: frozenset[str] | None = None, slack: float = 0.0,
 ) -> DataFrame:
-    """Add map coordinates ``x``/``y`` in CRS ``code`` for ``lon``/``lat`` in degrees."""
-    fams = ALL_FAMILIES if families is None else families
+    """Add map coordinates ``x``/``y`` in CRS ``code`` for ``lon``/``lat`` in degrees.
+
+    ``slack`` lets projections of limited reach go on for as many degrees of longitude beyond it.
+    """
+    fams = all_families() if families is None else families
     t = _tmp()
-    c, LON, LAT = _q(code), _q(lon), _q(lat)
+    LON, LAT = _q(lon), _q(lat)
     df, fm = _family_column(df, t, code, active)
     n = _namer(t)
+    df, x_b, y_b = _project(df, t, _q(code), fm, fams, LON, LAT, inverse=False, slack=slack)
     merc_y = f"CASE WHEN abs({LAT}) < 90 THEN {_d(R)} * ln(tan({_d(math.pi / 4)} + radians({LAT}) / 2)) END"
-    x_b: list[tuple[str, str, str]] = [("geo", f"{fm} = 'geo'", LON), ("merc", f"{fm} = 'merc'", f"{_d(R)} * radians({LON})")]
-    y_b: list[tuple[str, str, str]] = [("geo", f"{fm} = 'geo'", LAT), ("merc", f"{fm} = 'merc'", merc_y)]
-    if "albers" in fams:
-        df = _stage(df, {
-            t + "as": f"CASE WHEN {fm} = 'albers' THEN sin(radians({LAT})) END",
-            t + "adl": f"CASE WHEN {fm} = 'albers' THEN {_wrap_pi_sql(f'(radians({LON}) - {_d(_ALB_LON0)})')} END",
-        })
-        s_ = n("as")
-        q = (
-            f"({_d(1 - _ALB_E2)} * ({s_} / (1 - {_d(_ALB_E2)} * {s_} * {s_}) "
-            f"- ln((1 - {_d(_ALB_E)} * {s_}) / (1 + {_d(_ALB_E)} * {s_})) / {_d(2 * _ALB_E)}))"
-        )
-        df = _stage(df, {t + "arho": f"{_d(R / ALB_N)} * sqrt({_d(ALB_C)} - {_d(ALB_N)} * {q})", t + "ath": f"{_d(ALB_N)} * {n('adl')}"})
-        x_b.append(("albers", f"{fm} = 'albers'", f"{n('arho')} * sin({n('ath')})"))
-        y_b.append(("albers", f"{fm} = 'albers'", f"{_d(ALB_RHO0)} - {n('arho')} * cos({n('ath')})"))
-    if "utm" in fams:
-        df = _stage(df, {
-            t + "us": f"CASE WHEN {fm} = 'utm' THEN sin(radians({LAT})) END",
-            t + "udl": f"CASE WHEN {fm} = 'utm' THEN {_wrap_pi_sql(f'(radians({LON}) - {_utm_lon0_sql(c)})')} END",
-        })
-        us, udl = n("us"), n("udl")
-        df = _stage(df, {t + "ut": f"sinh(atanh({us}) - {_d(_TM_C)} * atanh({_d(_TM_C)} * {us}))"})
-        ut = n("ut")
-        df = _stage(df, {t + "xip": f"atan2({ut}, cos({udl}))", t + "etap": f"atanh(sin({udl}) / sqrt(1 + {ut} * {ut}))"})
-        xip, etap = n("xip"), n("etap")
-        e_sum = f"{etap} " + " ".join(f"+ {_d(a)} * cos({2 * j} * {xip}) * sinh({2 * j} * {etap})" for j, a in enumerate(_TM_ALPHA, 1))
-        n_sum = f"{xip} " + " ".join(f"+ {_d(a)} * sin({2 * j} * {xip}) * cosh({2 * j} * {etap})" for j, a in enumerate(_TM_ALPHA, 1))
-        ka = _d(TM_K0 * TM_A)
-        x_b.append(("utm", f"{fm} = 'utm'", f"{_d(TM_E0)} + {ka} * ({e_sum})"))
-        y_b.append(("utm", f"{fm} = 'utm'", f"{_utm_n0_sql(c)} + {ka} * ({n_sum})"))
+    x_b = [("geo", f"{fm} = 'geo'", LON), ("merc", f"{fm} = 'merc'", f"{_d(R)} * radians({LON})"), *x_b]
+    y_b = [("geo", f"{fm} = 'geo'", LAT), ("merc", f"{fm} = 'merc'", merc_y), *y_b]
     df = _stage(df, {t + "x": _case(x_b, fams), t + "y": _case(y_b, fams)})
     df = _stage(df, {t + "fx": _finite_sql(n("x")), t + "fy": _finite_sql(n("y"))})
     df = _stage(df, {
@@ -335,15 +256,34 @@ def from_lonlat(
     return settle(df.drop(*[k for k in df.columns if k.startswith(t)]), [x, y])
 
 
+def clamp_to_reach(df: DataFrame, code: str, lon: str, side: str, slack: float) -> DataFrame:
+    """Move longitudes beyond the reach of projection ``code`` to just outside its edge.
+
+    ``side`` tells where they came from: -1 west of it, 1 east, 0 inside or without such a limit.
+    """
+    moved, where = F.col(lon), F.lit(0)
+    for p in _supplied.get().values():
+        if p.reach < 180:
+            away, here = F.expr(p.away(_q(lon))), F.col(code) == p.code
+            where = F.when(here, F.when(away > p.reach + slack, 1).when(away < -p.reach - slack, -1).otherwise(0)).otherwise(where)
+            limit = p.reach + slack / 2
+            moved = F.when(here & (F.abs(away) > limit), p.central_meridian + F.signum(away) * limit).otherwise(moved)
+    return df.withColumns({side: where, lon: moved})
+
+
 def seam_x(src: Column, dst: Column) -> Column:
     """Map x in ``src`` of the meridian where the plane of ``dst`` is cut open, or NULL where none matters.
 
     Left and right of it, neighbouring points lie on opposite sides of an Albers map.  UTM sources are
     too narrow to reach far from their own zone, and other targets are cut where sources end anyway.
     """
-    seam = math.degrees(_ALB_LON0) + 180.0
-    x = F.when(is_geographic(src), F.lit(seam)).when(src == WEB_MERCATOR, F.lit(R * math.radians(seam)))
-    return F.when(dst == ALBERS_CONUS, x)
+    out = None
+    for p in (CONUS, *_supplied.get().values()):
+        if p.method == "albers" and p.reach >= 180:
+            seam = (p.central_meridian + 360.0) % 360.0 - 180.0
+            x = F.when(is_geographic(src), F.lit(seam)).when(src == WEB_MERCATOR, F.lit(R * math.radians(seam)))
+            out = F.when(dst == p.code, x) if out is None else out.when(dst == p.code, x)
+    return out
 
 
 def full_turn(src: Column) -> Column:

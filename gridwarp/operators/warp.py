@@ -49,6 +49,8 @@ EDGE_SAMPLES = 16
 MARGIN = 2
 # Latitude clamp used only while bounding candidate cells, so poles stay finite.
 BOUND_LAT = 89.999999
+# Degrees of longitude by which a projection's reach is widened for the same purpose; more than any datum shift.
+SLACK = 0.01
 
 
 def kernel_weight(method: str, t: Column) -> Column:
@@ -115,7 +117,8 @@ def candidate_windows(
     src_f, dst_f = fams or (None, None)
     p = C.to_lonlat(p, "src_code", "_sx", "_sy", "_lon", "_lat", active=~same, families=src_f)
     p = p.withColumn("_lat", F.least(F.greatest(F.col("_lat"), F.lit(-BOUND_LAT)), F.lit(BOUND_LAT)))
-    p = C.from_lonlat(p, "dst_code", "_lon", "_lat", "_px", "_py", active=~same, families=dst_f)
+    p = C.clamp_to_reach(p, "dst_code", "_lon", "_side", SLACK)
+    p = C.from_lonlat(p, "dst_code", "_lon", "_lat", "_px", "_py", active=~same, families=dst_f, slack=SLACK)
     p = p.withColumns(
         {
             "_tx": F.when(same, F.col("_sx")).otherwise(F.col("_px")),
@@ -131,9 +134,13 @@ def candidate_windows(
         F.max("_gv").alias("_gv1"),
         F.sum(F.when(F.col("_gu").isNull() | F.col("_gv").isNull(), 1).otherwise(0)).alias("_undef"),
         F.count(F.lit(1)).alias("_samples"),
+        F.min("_side").alias("_west"),
+        F.max("_side").alias("_east"),
         F.first("gw").alias("gw"),
         F.first("gh").alias("gh"),
     )
+    # All on one side of the target's reach: the window has no part in it.
+    box = box.filter((F.col("_west") != F.col("_east")) | (F.col("_west") == 0))
     full = F.col("_undef") > 0
     box = box.withColumns(
         {

@@ -7,6 +7,9 @@ raster and every stored tile.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from gridwarp import tables
 from gridwarp.functions import crs as C
 from gridwarp.functions.naming import file_name
 from gridwarp.functions.nodata import cast_nodata, cast_ok, parse_override, round_to_dtype
+from gridwarp.functions.projections import Projection
 from gridwarp.operators import cells as cells_ops
 from gridwarp.operators.extent import raster_extent as _raster_extent
 from gridwarp.operators.extent import with_bounds
@@ -28,6 +32,7 @@ from gridwarp.operators.grid import (
 )
 from gridwarp.operators.warp import warp
 from gridwarp.plans.joins import attach_small
+from gridwarp.session import scratch_table_path
 from gridwarp.sinks.encode import assemble_files, blocks_from_tiles
 from gridwarp.sources.lake import LAKE_TILE_SIZE, distinct_tiles, raster_info, rejected_rasters, supported_rasters
 
@@ -37,6 +42,9 @@ CAST_TEXTS = ("-9999.9", "255", "-1", "nan", "1e12")
 OVERVIEW_LIMIT = 256
 RETILE_SIZE = 1024
 BIN_DEGREES = 10.0
+# Examples of projections beyond the built-in ones, both on GRS80.
+AUSTRALIAN_ALBERS = Projection(3577, "albers", 132.0, 0.0, -18.0, -36.0)
+POLISH_GRID = Projection(2180, "transverse_mercator", 19.0, scale=0.9993, false_easting=500000.0, false_northing=-5300000.0, reach=10.0)
 
 
 def _lake(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -433,11 +441,11 @@ def _grid_bins(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.select(*keys, "bx", "by", "xmin", "xmax", "ymin", "ymax")
 
 
-def reproject_to_target_grid(spark: SparkSession, folder: str, method: str = "nearest") -> DataFrame:
-    """Every lake raster warped onto each supported explicit target grid its footprint overlaps."""
-    cat, tl = _lake(spark, folder)
-    info = supported_rasters(raster_info(cat))
-    grids = explicit_grids(tables.target_grids(spark, folder)).filter(F.col("supported"))
+def warp_onto_grids(
+    info: DataFrame, target_grids: DataFrame, tiles: DataFrame, method: str = "nearest", tile_size: int = LAKE_TILE_SIZE, unique: bool = False
+) -> DataFrame:
+    """Every raster warped onto each explicit grid with a supported crs that its footprint overlaps."""
+    grids = explicit_grids(target_grids).filter(F.col("supported"))
     rb = with_bounds(info)
     r_ext = window_extent(rb, ["raster_id"], F.col("src_code"), F.lit(4326), F.col("left"), F.col("bottom"), F.col("right"), F.col("top"))
     g_b = grids.withColumns(
@@ -457,10 +465,34 @@ def reproject_to_target_grid(spark: SparkSession, folder: str, method: str = "ne
         .distinct()
     )
     wg = pairs.join(grids.select("grid_id", "dst_code", "ga", "gb", "gc", "gd", "ge", "gf", "gw", "gh"), "grid_id")
-    out = warp(info, wg, tl, method, tile_size=LAKE_TILE_SIZE, grid_key="grid_id")
+    out = warp(info, wg, tiles, method, tile_size=tile_size, grid_key="grid_id", unique=unique)
     return out.select("grid_id", "raster_id", "band", "row", "col", "value")
 
 
+def reproject_to_target_grid(spark: SparkSession, folder: str, method: str = "nearest") -> DataFrame:
+    """Every lake raster warped onto each supported explicit target grid its footprint overlaps."""
+    cat, tl = _lake(spark, folder)
+    return warp_onto_grids(supported_rasters(raster_info(cat)), tables.target_grids(spark, folder), tl, method)
+
+
+def reproject_extra_crs(
+    spark: SparkSession, folder: str, projections: Sequence[Projection] = (AUSTRALIAN_ALBERS, POLISH_GRID), rejected_at: str | None = None
+) -> DataFrame:
+    """Every lake raster on its default grid in each of ``projections``, which are also accepted as its own crs.
+
+    Rasters whose crs is missing or still unknown are listed, with the reason, in a table at ``rejected_at``.
+    """
+    with C.supplied(projections):
+        cat, tl = _lake(spark, folder)
+        rejected_rasters(cat).write.parquet(rejected_at or scratch_table_path(spark, "rejected"))
+        info = supported_rasters(raster_info(cat))
+        fams = C.families_present(info, "src_code") | {str(p.code) for p in projections}
+        targets = [f"EPSG:{p.code}" for p in projections]
+        grids = [as_warp_grid(_default_grid(info, t, fams)).withColumn("dst_crs", F.lit(t)) for t in targets]
+        out = warp(info, reduce(DataFrame.unionByName, grids), tl, grid_key="dst_crs")
+        return out.select("dst_crs", "raster_id", "band", "row", "col", "value")
+
+
 def rejected_target_grids(spark: SparkSession, folder: str) -> DataFrame:
     """Target grids whose crs this engine cannot project."""
     return explicit_grids(tables.target_grids(spark, folder)).filter(~F.col("supported")).select(
