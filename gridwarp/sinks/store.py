@@ -73,3 +73,60 @@ def write_bytes(
     with fs.open_output_stream(f"{bucket}/{key}") as out:
         out.write(data)
     return len(data)
+
+
+def is_local(uri: str, mapping: dict[str, str]) -> bool:
+    """Whether ``uri`` leads to a mounted file system rather than an object store."""
+    return split_uri(physical_uri(uri, mapping))[0] in (None, "file")
+
+
+def _part_path(uri: str, mapping: dict[str, str], run: str) -> tuple[str, str]:
+    path = _local_path(physical_uri(uri, mapping))
+    return f"{path}.{run}.part", path
+
+
+def write_at(uri: str, at: int, data: bytes, mapping: dict[str, str], run: str) -> None:
+    """Write some bytes of a local file that others write to as well, until :func:`publish` gives it its name."""
+    part, path = _part_path(uri, mapping, run)
+    os.makedirs(os.path.dirname(path) or ".", exist_ok=True)
+    handle = os.open(part, os.O_WRONLY | os.O_CREAT, 0o644)
+    try:
+        os.pwrite(handle, data, at)
+    finally:
+        os.close(handle)
+
+
+def publish(uri: str, mapping: dict[str, str], run: str) -> None:
+    """Give a file written by :func:`write_at` its name; done before by a lost task, there is nothing left to do."""
+    part, path = _part_path(uri, mapping, run)
+    if os.path.exists(part) or not os.path.exists(path):
+        os.replace(part, path)
+
+
+class StreamedFile:
+    """A file written from its beginning to its end, in any store."""
+
+    def __init__(self, uri: str, mapping: dict[str, str], region: str | None = None):
+        self.uri, self.length = uri, 0
+        target = physical_uri(uri, mapping)
+        scheme, bucket, key = split_uri(target)
+        if scheme in (None, "file"):
+            self.path = _local_path(target)
+            os.makedirs(os.path.dirname(self.path) or ".", exist_ok=True)
+            self.part = f"{self.path}.{uuid.uuid4().hex}.part"
+            self.out = open(self.part, "wb")
+        else:
+            import pyarrow.fs as pafs
+
+            fs = pafs.S3FileSystem(region=region) if region else pafs.S3FileSystem()
+            self.part, self.out = None, fs.open_output_stream(f"{bucket}/{key}")
+
+    def write(self, data: bytes) -> None:
+        self.out.write(data)
+        self.length += len(data)
+
+    def close(self) -> tuple[str, int]:
+        self.out.close()
+        if self.part:
+            os.replace(self.part, self.path)
+        return self.uri, self.length

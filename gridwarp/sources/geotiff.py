@@ -341,26 +341,11 @@ def geokey_directory(crs: str | None) -> list[int]:
     return out
 
 
-def assemble(
-    width: int,
-    height: int,
-    band_count: int,
-    dtype: str,
-    crs: str | None,
-    transform,
-    nodata: float | None,
-    tags: dict[str, str] | None,
-    blocks: list[bytes],
-    block_size: int = 256,
-) -> bytes:
-    """A tiled, deflate-compressed little-endian GeoTIFF from compressed blocks.
-
-    ``blocks`` are ``block_size`` square tiles, band by band (planar layout), each in
-    row-major tile order.
-    """
-    across, down = -(-width // block_size), -(-height // block_size)
-    if len(blocks) != across * down * band_count:
-        raise ValueError("block count does not match the raster size")
+def image_tags(
+    width: int, height: int, band_count: int, dtype: str, crs: str | None, transform, nodata: float | None,
+    tags: dict[str, str] | None, block_size: int = 256,
+) -> list[tuple[int, int, int, bytes]]:
+    """Directory entries of a tiled, deflate-compressed image, one plane per band, but for where its blocks lie."""
     bits, fmt = DTYPE_CODES[dtype]
     a, b, c, d, e, f = transform
     entries = [
@@ -373,8 +358,6 @@ def assemble(
         _entry(PLANAR_CONFIG, 3, [2 if band_count > 1 else 1]),
         _entry(TILE_WIDTH, 3, [block_size]),
         _entry(TILE_LENGTH, 3, [block_size]),
-        None,  # tile offsets, filled below
-        _entry(TILE_BYTE_COUNTS, 4, [len(x) for x in blocks]),
         _entry(SAMPLE_FORMAT, 3, [fmt] * band_count),
         _entry(GEO_KEY_DIRECTORY, 3, geokey_directory(crs)),
     ]
@@ -388,6 +371,60 @@ def assemble(
     if nodata is not None:
         text = "nan" if math.isnan(nodata) else repr(float(nodata)) if dtype in ("float32", "float64") else str(int(nodata))
         entries.append(_entry(GDAL_NODATA, 2, text))
+    return entries
+
+
+def block_tags(offsets: np.ndarray, counts: np.ndarray) -> list[tuple[int, int, int, bytes]]:
+    """Directory entries for where each block lies in a BigTIFF file, and how long it is."""
+    return [(tag, 16, len(v), np.asarray(v, "<u8").tobytes()) for tag, v in ((TILE_OFFSETS, offsets), (TILE_BYTE_COUNTS, counts))]
+
+
+def big_start(directory_at: int) -> bytes:
+    """The first 16 bytes of a BigTIFF file."""
+    return b"II+\x00" + struct.pack("<HHQ", 8, 0, directory_at)
+
+
+def big_directories(images: list[list[tuple[int, int, int, bytes]]], at: int) -> bytes:
+    """The directories of a BigTIFF file's images, one linked to the next, to stand at byte ``at``."""
+    out = bytearray()
+    for k, entries in enumerate(images):
+        data_at = at + len(out) + 8 + 20 * len(entries) + 8
+        directory, data = bytearray(struct.pack("<Q", len(entries))), bytearray()
+        for tag, typ, count, value in sorted(entries, key=lambda t: t[0]):
+            if len(value) > 8:
+                value, more = struct.pack("<Q", data_at + len(data)), value
+                data += more + bytes(-len(more) % 8)
+            directory += struct.pack("<HHQ", tag, typ, count) + value.ljust(8, b"\x00")
+        following = data_at + len(data) if k + 1 < len(images) else 0
+        out += directory + struct.pack("<Q", following) + data
+    return bytes(out)
+
+
+def assemble(
+    width: int,
+    height: int,
+    band_count: int,
+    dtype: str,
+    crs: str | None,
+    transform,
+    nodata: float | None,
+    tags: dict[str, str] | None,
+    blocks: list[bytes],
+    block_size: int = 256,
+) -> bytes:
+    """A tiled, deflate-compressed little-endian GeoTIFF from compressed blocks.
+
+    ``blocks`` are ``block_size`` square tiles, band by band (planar layout), each in
+    row-major tile order.
+    """
+    across, down = -(-width // block_size), -(-height // block_size)
+    if len(blocks) != across * down * band_count:
+        raise ValueError("block count does not match the raster size")
+    entries = [
+        *image_tags(width, height, band_count, dtype, crs, transform, nodata, tags, block_size),
+        _entry(TILE_BYTE_COUNTS, 4, [len(x) for x in blocks]),
+        None,  # tile offsets, filled below
+    ]
     n = len(entries)
     ifd_size = 2 + 12 * n + 4
     extra_start = 8 + ifd_size
@@ -405,7 +442,7 @@ def assemble(
         pos += len(blk)
     if pos >= 2**32:
         raise ValueError("output exceeds 4 GiB; retile before encoding")
-    entries[9] = _entry(TILE_OFFSETS, 4, offsets)
+    entries[-1] = _entry(TILE_OFFSETS, 4, offsets)
     entries.sort(key=lambda t: t[0])
     head = bytearray(b"II*\x00" + struct.pack("<I", 8))
     ifd = bytearray(struct.pack("<H", n))
