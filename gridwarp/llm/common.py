@@ -36,6 +36,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def digest128(*columns: Column | str) -> Column:
+    """A 128-bit hash of the columns as a pair of longs; unlike with 64 bits, no two of some trillion values will share one."""
+    return F.struct(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit(1), *columns).alias("b"))
+
+
 def remainder(doc_id: Column | str, n: int) -> Column:
     """crc32 of the id's decimal text modulo ``n``: a split of documents that no table order can change."""
     return F.crc32((F.col(doc_id) if isinstance(doc_id, str) else doc_id).cast("string").cast("binary")) % n

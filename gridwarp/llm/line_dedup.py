@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridwarp.session import ship_package
 
-from .common import attach_groups, documents, saved
+from .common import attach_groups, digest128, documents, saved
 
 #: A line goes if this many documents have it.
 MIN_DOCUMENTS = 10
@@ -26,11 +26,6 @@ def line_key(line: Column) -> Column:
     return F.translate(F.btrim(line, F.lit(WHITE_SPACE)), ascii_uppercase, ascii_lowercase)
 
 
-def _digest(*columns: Column | str) -> Column:
-    """A 128-bit hash: unlike with 64 bits, no two of some trillion lines will share one."""
-    return F.struct(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit(1), *columns).alias("b"))
-
-
 def common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = MIN_CHARS) -> DataFrame:
     """Where lines stand that at least ``min_documents`` documents have: (document, position), positions from 0.
 
@@ -38,7 +33,7 @@ def common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars:
     """
     lines = docs.select("document", F.posexplode(F.split("text", "\n")).alias("position", "line"))
     lines = lines.withColumn("line", line_key(F.col("line"))).filter(F.char_length("line") >= min_chars)
-    lines = saved(lines.select("document", "position", _digest("line").alias("line")), "lines")
+    lines = saved(lines.select("document", "position", digest128("line").alias("line")), "lines")
     counts = lines.select("line", "document").distinct().groupBy("line").agg(F.count(F.lit(1)).alias("documents"))
     common = saved(counts.filter(F.col("documents") >= min_documents), "lines-common")
     return attach_groups(lines, common, "line", "documents").select("document", "position")
@@ -64,7 +59,7 @@ def cut_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: in
     """
     ship_package(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
-    docs = docs.select(F.struct(*docs.columns).alias("row"), text.alias("text"), _digest("doc_id", text).alias("document"))
+    docs = docs.select(F.struct(*docs.columns).alias("row"), text.alias("text"), digest128("doc_id", text).alias("document"))
     cuts = common_lines(docs.select("document", "text"), min_documents, min_chars)
     cuts = cuts.groupBy("document").agg(F.collect_set("position").alias("positions"))
     without = F.arrow_udf(_without, "text string, n_lines long, n_dropped long")

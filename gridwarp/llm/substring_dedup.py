@@ -18,7 +18,7 @@ from xxhash import xxh3_64_intdigest
 
 from gridwarp.session import ship_package
 
-from .common import Texts, attach_groups, documents, saved, slices
+from .common import Texts, attach_groups, digest128, documents, saved, slices
 from .suffixes import packed, repeated_starts
 
 LENGTH = 200
@@ -65,9 +65,9 @@ def _find_stretches(length: int):
                 owner, first, count, part = stretches(texts, length)
                 view = memoryview(texts.data)
                 digest = np.fromiter((xxh3_64_intdigest(view[a : a + n + length - 1]) for a, n in zip(first.tolist(), count.tolist())), np.uint64, len(first))
-                ids = batch.column("doc_id").take(pa.array(owner + texts.first))
+                ids = batch.column("document").take(pa.array(owner + texts.first))
                 columns = (first - texts.starts[owner], count, part, digest.view(np.int64))
-                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], ["doc_id", "start", "count", "part", "digest"])
+                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], ["document", "start", "count", "part", "digest"])
 
     return run
 
@@ -101,34 +101,39 @@ def _string_digests(length: int):
 
 
 def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Where each document repeats: (doc_id, start, count) for runs of starts whose strings start elsewhere too."""
+    """Where texts repeat: (document, start, count) for runs of starts whose strings start elsewhere too.
+
+    ``docs`` holds (document, text), the first a pair of longs; rows that share it must share the text.
+    """
     ship_package(docs.sparkSession)
-    rows = saved(docs.mapInArrow(_find_stretches(length), "doc_id long, start long, count long, part long, digest long"), "stretches")
+    rows = saved(docs.mapInArrow(_find_stretches(length), "document struct<a: long, b: long>, start long, count long, part long, digest long"), "stretches")
     shared = rows.groupBy("part").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     rows = saved(attach_groups(rows, shared, "part", "n").drop("n"), "stretches-shared")
-    kinds = saved(rows.groupBy("part", "digest").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "start", "count")).alias("one")), "stretch-kinds")
+    kinds = saved(rows.groupBy("part", "digest").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("document", "start", "count")).alias("one")), "stretch-kinds")
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("one.count").alias("count")))
     copied = kinds.filter("copies > 1").select("part", "digest", "copies", whole.alias("runs"))
 
     # One example of each different stretch under a hash is fetched from its document and compared with the others.
     mixed = saved(kinds.groupBy("part").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1"), "stretch-mixed")
-    wanted = attach_groups(kinds, mixed, "part", "kinds").groupBy("one.doc_id").agg(F.collect_list(F.struct("part", "digest", "kinds", "one.start", "one.count")).alias("wanted"))
+    wanted = attach_groups(kinds, mixed, "part", "kinds").groupBy("one.document").agg(F.collect_list(F.struct("part", "digest", "kinds", "one.start", "one.count")).alias("wanted"))
     cut = F.transform("wanted", lambda w: F.struct(w.part.alias("part"), w.digest.alias("digest"), w.kinds.alias("kinds"), F.substring(F.col("bytes"), (w.start + 1).cast("int"), (w["count"] + length - 1).cast("int")).alias("bytes")))
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("bytes")).join(wanted, "doc_id")
+    texts = docs.select("document", F.col("text").cast("binary").alias("bytes")).join(wanted, "document")
     examples = saved(texts.select(F.inline(cut)), "stretch-examples")
     size = examples.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
     block = F.pmod(F.xxhash64("part"), F.lit(1 + size // BLOCK_BYTES))
     runs = "part long, digest long, runs array<struct<start: long, count: long>>"
     sparse = examples.filter(F.col("kinds") <= CROWDED).select("part", "digest", "bytes", block.alias("block")).groupBy("block").applyInArrow(_compare(length), runs)
     strings = examples.filter(F.col("kinds") > CROWDED).mapInArrow(_string_digests(length), "part long, digest long, at long, string long")
-    repeated = strings.groupBy("part", "string").agg(F.count(F.lit(1)).alias("n"), F.collect_list(F.struct("digest", "at")).alias("where")).filter("n > 1")
-    crowded = repeated.select("part", F.explode("where").alias("w")).groupBy("part", "w.digest").agg(F.collect_list(F.struct(F.col("w.at").alias("start"), F.lit(1).cast("long").alias("count"))).alias("runs"))
+    strings = saved(strings.select("part", "digest", "at", F.struct("part", "string").alias("string")), "strings")
+    repeated = saved(strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "strings-repeated")
+    run = F.struct(F.col("at").alias("start"), F.lit(1).cast("long").alias("count"))
+    crowded = attach_groups(strings, repeated, "string", "n").groupBy("part", "digest").agg(F.collect_list(run).alias("runs"))
 
     single = kinds.filter("copies = 1").select("part", "digest", "copies")
     partly = single.join(sparse.unionByName(crowded), ["part", "digest"])
     found = saved(copied.unionByName(partly).select(F.struct("part", "digest").alias("kind"), "copies", "runs"), "stretch-runs")
-    placed = attach_groups(rows.select("doc_id", F.col("start").alias("base"), F.struct("part", "digest").alias("kind")), found, "kind", "copies")
-    return placed.select("doc_id", "base", F.inline("runs")).select("doc_id", (F.col("base") + F.col("start")).alias("start"), "count")
+    placed = attach_groups(rows.select("document", F.col("start").alias("base"), F.struct("part", "digest").alias("kind")), found, "kind", "copies")
+    return placed.select("document", "base", F.inline("runs")).select("document", (F.col("base") + F.col("start")).alias("start"), "count")
 
 
 def _cut(text: bytes, runs: list[dict], length: int) -> tuple[int, int, bytes]:
@@ -144,11 +149,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, digest: bool = False)
 
     Returns (doc_id, n_bytes, n_removed, n_spans, kept), where ``kept`` holds the remaining bytes, or
     their SHA-256 in hexadecimal with ``digest``.  All copies of a string go, the first one too.  Null
-    texts count as empty, and strings never reach over the end of a document.  Rows need a doc_id of
-    their own; those without one, or with a repeated one, are compared but all get the cuts of that id.
+    texts count as empty, and strings never reach over the end of a document.  Every row is a document:
+    rows that repeat another one are copies of it, and those without a doc_id, or with one that other
+    texts have too, are treated like all others.  An empty table gives an empty result.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    runs = repeated_runs(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
+    text = F.coalesce("text", F.lit(""))
+    docs = docs.select("doc_id", text.alias("text"), digest128("doc_id", text).alias("document"))
+    runs = repeated_runs(docs.select("document", "text"), length).groupBy("document").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,7 +167,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, digest: bool = False)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, zip(*out))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     kind = "string" if digest else "binary"
-    return docs.join(runs, "doc_id", "left").mapInArrow(run, f"doc_id long, n_bytes long, n_removed long, n_spans long, kept {kind}")
+    return docs.join(runs, "document", "left").mapInArrow(run, f"doc_id long, n_bytes long, n_removed long, n_spans long, kept {kind}")
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -107,6 +107,23 @@ def test_repeated_substrings_are_cut(docs, nothing, texts, monkeypatch, crowded)
     assert substring_dedup.remove_repeats(nothing).count() == 0
 
 
+def test_repeats_do_not_depend_on_ids(spark):
+    """Missing ids, ids of several texts and repeated rows, with counts of the removed runs."""
+    shared, other = prose(901, 60), prose(902, 60)
+    rows = [(1, prose(40, 50) + shared), (1, shared + prose(41, 50) + other), (None, other + "!" + shared), (None, None), (2, prose(42, 90)), (2, prose(42, 90)), (3, prose(43, 90))]
+    seen = Counter(t[i : i + 200] for t in ((t or "").encode() for _, t in rows) for i in range(len(t) - 199))
+    want = []
+    for k, text in rows:
+        raw = (text or "").encode()
+        gone = np.zeros(len(raw) + 1, bool)
+        for i in range(len(raw) - 199):
+            gone[i : i + 200] |= seen[raw[i : i + 200]] > 1
+        want.append((k or 0, len(raw), int(gone.sum()), int((gone[:-1] < gone[1:]).sum() + gone[0]), bytes(b for b, g in zip(raw, gone) if not g)))
+    got = substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == sorted(want)
+    assert max(w[3] for w in want) == 2
+
+
 def test_suffix_array_orders_all_suffixes():
     pick = random.Random(1)
     for _ in range(200):
