@@ -34,7 +34,7 @@ from gridwarp.operators.warp import warp
 from gridwarp.plans.joins import attach_small
 from gridwarp.session import scratch_table_path
 from gridwarp.sinks.encode import assemble_files, blocks_from_tiles
-from gridwarp.sources.lake import LAKE_TILE_SIZE, distinct_tiles, raster_info, rejected_rasters, supported_rasters
+from gridwarp.sources.lake import LAKE_TILE_SIZE, distinct_tiles, lake_tiles, raster_info, rejected_rasters, supported_rasters
 
 HOT_MOSAIC = "s3://geo-lake-3307/mosaic/dem-global-30s.tif"
 # Nodata texts the cast report tries against every raster.
@@ -48,7 +48,7 @@ POLISH_GRID = Projection(2180, "transverse_mercator", 19.0, scale=0.9993, false_
 
 
 def _lake(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return tables.catalog(spark, folder), tables.tiles(spark, folder)
+    return tables.catalog(spark, folder), lake_tiles(spark, folder)
 
 
 def raster_extent(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,11 +62,11 @@ def georeference_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tile_cells(spark: SparkSession, folder: str) -> DataFrame:
-    return cells_ops.tile_cells(tables.tiles(spark, folder))
+    return cells_ops.tile_cells(lake_tiles(spark, folder))
 
 
 def dedupe_tiles(spark: SparkSession, folder: str) -> DataFrame:
-    return cells_ops.dedupe_tiles(tables.tiles(spark, folder))
+    return cells_ops.dedupe_tiles(lake_tiles(spark, folder))
 
 
 def mask_nodata(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from gridwarp.session import checkpoint_dir, scratch_table_path
 from gridwarp.sinks.encode import assemble_files, blocks_from_cells
 from gridwarp.sinks.files import read_sequence_file, write_sequence_file
 from gridwarp.sources.files import INGEST_TILE_SIZE, decode_files, scan_files
-from gridwarp.sources.lake import LAKE_TILE_SIZE, raster_info, rejected_rasters, supported_rasters
+from gridwarp.sources.lake import LAKE_TILE_SIZE, lake_tiles, raster_info, rejected_rasters, supported_rasters
 
 RESULT_COLUMNS = ["raster_id", "file_name", "width", "height", "band_count", "dtype", "nodata", "valid_cells"]
 DEFAULT_PARTITIONS = 250
@@ -90,7 +90,7 @@ def reproject_lake_to_sequence_file(
     rejected_rasters(catalog).write.parquet(rejected_at or scratch_table_path(spark, "rejected"))
     info = supported_rasters(raster_info(catalog, keep_tags=True))
     target = target or scratch_table_path(spark, "sequence")
-    return save_records(info, tables.tiles(spark, folder), LAKE_TILE_SIZE, False, target, "EPSG:5070", DEFAULT_PARTITIONS, "nearest")
+    return save_records(info, lake_tiles(spark, folder), LAKE_TILE_SIZE, False, target, "EPSG:5070", DEFAULT_PARTITIONS, "nearest")
 
 
 def reproject_to_sequence_file_override(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

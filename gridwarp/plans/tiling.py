@@ -22,7 +22,7 @@ from gridwarp.sinks.files import write_files
 from gridwarp.sources import geotiff as G
 from gridwarp.sources.chunked import decode_chunks
 from gridwarp.sources.files import INGEST_TILE_SIZE
-from gridwarp.sources.lake import LAKE_TILE_SIZE, distinct_tiles
+from gridwarp.sources.lake import LAKE_TILE_SIZE, lake_tiles, distinct_tiles
 
 RETILE_DESTINATION = "s3://geo-lake-3307/retiled"
 SPLIT_DESTINATION = "s3://geo-lake-3307/split"
@@ -99,7 +99,7 @@ def retile_rasters(
 
 def retile_to_files(spark: SparkSession, folder: str, dst_dir: str = RETILE_DESTINATION, size: int = RETILE_SIZE) -> DataFrame:
     """Every lake raster cut into ``size`` square deflate GeoTIFFs; returns the child manifest."""
-    cat, tl = tables.catalog(spark, folder), tables.tiles(spark, folder)
+    cat, tl = tables.catalog(spark, folder), lake_tiles(spark, folder)
     enc = retile_rasters(cat, tl, size).withColumn("dst_path", _child_path(dst_dir))
     manifest = write_files(enc, carry=("child_row", "child_col"))
     grid = child_grid(cat, size, with_bands=False)

@@ -8,18 +8,39 @@ so every consumer first keeps one row per tile key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridwarp import tables
 from gridwarp.functions import crs as C
 from gridwarp.functions.nodata import cast_nodata
 
 TILE_KEY = ["raster_id", "band", "tile_row", "tile_col"]
 LAKE_TILE_SIZE = 64
+TILE_COLUMNS = TILE_KEY + ["tile_width", "tile_height", "pixels"]
 
 
+def lake_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The lake's tiles, all of :data:`LAKE_TILE_SIZE`.
 
-TILE_COLUMNS = TILE_KEY + ["tile_width", "tile_height", "pixels"]
+    Merged lakes also hold larger tiles, whose ``tile_size`` is a multiple of it; these are cut up.
+    """
+    tiles, size = tables.tiles(spark, folder), LAKE_TILE_SIZE
+    if "tile_size" not in tiles.columns:
+        return tiles
+    across, per = F.ceil(F.col("tile_width") / size).cast("int"), (F.col("tile_size") / size).cast("int")
+
+    def part(k):
+        row, col = F.floor(k / across).cast("int"), k % across
+        width, height = (F.least(F.lit(size), F.col(side) - at * size) for side, at in (("tile_width", col), ("tile_height", row)))
+        rows = F.transform(F.sequence(F.lit(0), height - 1), lambda r: F.slice("pixels", (row * size + r) * F.col("tile_width") + col * size + 1, width))
+        return F.struct(
+            (F.col("tile_row") * per + row).alias("tile_row"), (F.col("tile_col") * per + col).alias("tile_col"), width.alias("tile_width"),
+            height.alias("tile_height"), F.when(F.col("tile_size") == size, F.col("pixels")).otherwise(F.flatten(rows)).alias("pixels"),
+        )
+
+    parts = F.transform(F.sequence(F.lit(0), across * F.ceil(F.col("tile_height") / size).cast("int") - 1), part)
+    return tiles.select("raster_id", "band", F.inline(parts))
 
 
 def distinct_tiles(tiles: DataFrame, with_copies: bool = False) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridwarp import tables
+from gridwarp.operators import cells
 from gridwarp.plans import ingest, lake, sequence_job
 from gridwarp.sinks.files import read_sequence_file
 
@@ -41,3 +42,9 @@ def test_merged_tiles_say_their_size_and_a_second_merge_changes_nothing(spark, f
     assert first == report(again)
     count = lambda at: sorted(tuple(r) for r in tables.tiles(spark, at).groupBy("tile_size").count().collect())
     assert count(merged) == count(str(tmp_path / "again"))
+
+    # Readers find every landed pixel where the landing tiles have it, also in rasters of several tiles.
+    ours = lake.tile_cells(spark, merged).join(landed.select("raster_id"), "raster_id", "left_semi")
+    want = cells.tile_cells(spark.read.parquet(f"{decoded}/tiles"), 256)
+    assert want.agg(F.max("row")).first()[0] > 256
+    assert ours.exceptAll(want).isEmpty() and want.exceptAll(ours).isEmpty()
