@@ -36,7 +36,7 @@ from gridwarp.functions import crs as C
 from gridwarp.functions.nodata import is_masked, round_to_dtype
 from gridwarp.operators.extent import inverse_affine
 from gridwarp.plans.joins import attach_small
-from gridwarp.session import checkpoint_dir
+from gridwarp.session import checkpoint_dir, scratch_table_path
 from gridwarp.sources.lake import TILE_COLUMNS, distinct_tiles
 
 RADIUS = {"nearest": 0, "bilinear": 1, "cubic": 2, "cubic_spline": 2, "lanczos": 3, "average": 0, "mode": 0}
@@ -51,6 +51,8 @@ MARGIN = 2
 BOUND_LAT = 89.999999
 # Degrees of longitude by which a projection's reach is widened for the same purpose; more than any datum shift.
 SLACK = 0.01
+# Candidate boxes of more cells are searched part by part.
+LARGE_BOX = 1 << 20
 
 
 def kernel_weight(method: str, t: Column) -> Column:
@@ -162,6 +164,46 @@ def candidate_windows(
     )
 
 
+def descend(boxes: DataFrame, info: DataFrame, keys: list[str], tile_size: int, radius: int, fams: tuple[frozenset, frozenset]) -> DataFrame:
+    """Replace boxes of very many cells by those of their parts that can sample their tile.
+
+    A tile at a point where the projection is undefined, or next to it, has a box of up to the whole grid.
+    Such boxes are split like a quadtree's nodes, 64 parts at a time.  A part stays if points in and around
+    it lead back near the tile.
+    """
+    gkeys = [k for k in keys if k not in ("raster_id", "tile_row", "tile_col")]
+    cells = (F.col("c_hi") - F.col("c_lo") + 1).cast("long") * (F.col("r_hi") - F.col("r_lo") + 1)
+    done, at = None, scratch_table_path(info.sparkSession, "boxes")
+    boxes.write.parquet(at)
+    while True:
+        boxes = info.sparkSession.read.schema(boxes.schema).parquet(at)
+        small, large = boxes.filter(cells <= LARGE_BOX), boxes.filter(cells > LARGE_BOX)
+        done = small if done is None else done.unionByName(small)
+        if large.isEmpty():
+            return done
+        part = large.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        for name, k in (("c", F.col("_part") % 8), ("r", F.floor(F.col("_part") / 8))):
+            lo, n = F.col(f"{name}_lo"), F.col(f"{name}_hi") - F.col(f"{name}_lo") + 1
+            part = part.withColumns({f"_{name}0": (lo + F.floor(n * k / 8)).cast("int"), f"_{name}1": (lo + F.floor(n * (k + 1) / 8) - 1).cast("int")})
+        part = part.filter("_c0 <= _c1 AND _r0 <= _r1").select(*keys, *[F.col(f"_{k}{i}").alias(f"{k}_{'lo' if i == 0 else 'hi'}") for k in "cr" for i in (0, 1)])
+        # Seven by seven points, the outer ones beyond the part, so that no corner of the domain lies between them.
+        point = part.join(F.broadcast(info.select("raster_id", *gkeys, *"abcdef", *["g" + k for k in "abcdef"], "src_code", "dst_code")), ["raster_id", *gkeys])
+        point = point.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(48))))
+        along = lambda name, k: F.col(f"{name}_lo") + (k - 1) / 4 * (F.col(f"{name}_hi") - F.col(f"{name}_lo") + 1)
+        cc, rr = along("c", F.col("_k") % 7), along("r", F.floor(F.col("_k") / 7))
+        point = point.withColumns({"_ox": F.col("ga") * cc + F.col("gb") * rr + F.col("gc"), "_oy": F.col("gd") * cc + F.col("ge") * rr + F.col("gf")})
+        point = _inverse(point, "_ox", "_oy", "_sx", "_sy", fams)
+        u, v = inverse_affine(*(F.col(k) for k in "abcdef"), F.col("_sx"), F.col("_sy"))
+        seen = point.withColumns({"_u": u, "_v": v}).groupBy(*keys, "c_lo", "c_hi", "r_lo", "r_hi").agg(
+            F.min("_u").alias("u0"), F.max("_u").alias("u1"), F.min("_v").alias("v0"), F.max("_v").alias("v1"), F.count("_u").alias("defined"))
+        near = F.lit(True)
+        for first, last, tile in (("u0", "u1", "tile_col"), ("v0", "v1", "tile_row")):
+            reach = (F.col(last) - F.col(first)) * F.when(F.col("defined") == 49, 0.25).otherwise(1.0) + radius + F.when(F.col("defined") == 49, 1).otherwise(tile_size)
+            near = near & (F.col(first) - reach < (F.col(tile) + 1) * tile_size) & (F.col(last) + reach > F.col(tile) * tile_size)
+        at = scratch_table_path(info.sparkSession, "boxes")
+        seen.filter(near).select(*boxes.columns).write.parquet(at)
+
+
 def _inverse(df: DataFrame, x: str, y: str, tx: str, ty: str, fams) -> DataFrame:
     """Output-CRS points back to the source CRS (the inverse direction of the warp)."""
     src_f, dst_f = fams or (None, None)
@@ -295,7 +337,7 @@ def warp(
     # Positions come from the tiles' narrow columns, so that pixels are read and shuffled once.
     positions = tiles.groupBy("raster_id", "tile_row", "tile_col").agg(F.max("tile_width").alias("tw"), F.max("tile_height").alias("th"))
     positions = attach_small(positions, info, "raster_id", rows=n_info)
-    boxes = candidate_windows(positions, tile_size, radius, pos_keys, fams)
+    boxes = descend(candidate_windows(positions, tile_size, radius, pos_keys, fams), info, pos_keys, tile_size, radius, fams)
     spread = tiles.select(*TILE_COLUMNS).repartition("raster_id", "tile_row", "tile_col") if unique else distinct_tiles(tiles)
     t = attach_small(spread, info, "raster_id", rows=n_info)
     t = t.join(boxes.hint("shuffle_hash"), pos_keys)

@@ -74,6 +74,26 @@ def test_writing_in_order_gives_the_same_bytes(spark, tmp_path):
     assert file_pieces(headers, blocks).agg(F.max(F.octet_length("data"))).first()[0] <= 1 + max(len(G.compress_block(v, "uint8")) for v in px.values())
 
 
+def test_tiles_at_undefined_points_search_a_small_part_of_the_grid(spark, monkeypatch):
+    """A global raster on a UTM grid: a quarter turn from its zone, the projection has no value."""
+    from gridwarp.operators import warp as operator
+
+    monkeypatch.setattr(operator, "LARGE_BOX", 500)
+    px, world, grid, size = np.arange(90 * 180.0).reshape(1, 90, 180), (2.0, 0.0, -180.0, 0.0, -2.0, 90.0), (30000.0, 0.0, -2500000.0, 0.0, -30000.0, 8800000.0), (200, 260)
+    tiles = [("r", 1, r, c, t.shape[1], t.shape[0], t.ravel().tolist()) for r in range(6) for c in range(12) for t in [px[0, r * 16:r * 16 + 16, c * 16:c * 16 + 16]]]
+    tiles = spark.createDataFrame(tiles, "raster_id string, band int, tile_row int, tile_col int, tile_width int, tile_height int, pixels array<double>")
+    info = spark.createDataFrame([("r", 4326, *world, 180, 90, "float64", None)], "raster_id string, src_code int, a double, b double, c double, d double, e double, "
+                                 "f double, width int, height int, dtype string, nodata double")
+    grids = spark.createDataFrame([("r", 32633, *grid, *size)], "raster_id string, dst_code int, ga double, gb double, gc double, gd double, ge double, gf double, gw int, gh int")
+    searched, found = [], operator.descend
+    monkeypatch.setattr(operator, "descend", lambda boxes, *rest: searched.extend([boxes, found(boxes, *rest)]) or searched[-1])
+    got = {(r.band, r.row, r.col): r.value for r in operator.warp(info, grids, tiles, tile_size=16, unique=True).collect()}
+    assert got == cells_under_centres(spark, px, world, None, 4326, 32633, grid, size) and len(got) > 0.9 * size[0] * size[1]
+    before, after = (b.selectExpr("sum((c_hi - c_lo + 1) * (r_hi - r_lo + 1))").first()[0] for b in searched)
+    cells = size[0] * size[1]
+    assert cells < after < 1.6 * cells and before > 2.8 * cells
+
+
 @pytest.mark.parametrize("projection, grid, size", [
     (large.BRITISH_GRID, (9000.0, 0.0, -200000.0, 0.0, -9000.0, 1500000.0), (150, 190)),
     (POLISH_GRID, (9000.0, 0.0, -300000.0, 0.0, -9000.0, 1300000.0), (170, 200)),
