@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from gridwarp import tables
 from gridwarp.functions import crs as C
-from gridwarp.functions.naming import file_name
-from gridwarp.functions.nodata import cast_nodata, cast_ok, parse_override, round_to_dtype
+from gridwarp.functions.naming import file_name, join_uri
+from gridwarp.functions.nodata import cast_nodata, cast_ok, parse_override
 from gridwarp.functions.projections import Projection
 from gridwarp.operators import cells as cells_ops
 from gridwarp.operators.extent import raster_extent as _raster_extent
@@ -30,17 +30,22 @@ from gridwarp.operators.grid import (
     window_extent,
     world_clip_grid as _world_clip_grid,
 )
+from gridwarp.operators.pyramid import SIDE, pyramid
 from gridwarp.operators.warp import warp
 from gridwarp.plans.joins import attach_small
 from gridwarp.session import scratch_table_path
-from gridwarp.sinks.encode import assemble_files, blocks_from_tiles
+from gridwarp.sinks.encode import assemble_files, assemble_pyramids, blocks_from_tiles
+from gridwarp.sinks.files import write_files
 from gridwarp.sources.lake import LAKE_TILE_SIZE, distinct_tiles, lake_tiles, raster_info, rejected_rasters, supported_rasters
 
 HOT_MOSAIC = "s3://geo-lake-3307/mosaic/dem-global-30s.tif"
 # Nodata texts the cast report tries against every raster.
 CAST_TEXTS = ("-9999.9", "255", "-1", "nan", "1e12")
 OVERVIEW_LIMIT = 256
+OVERVIEW_DESTINATION = "s3://geo-lake-3307/overviews"
 RETILE_SIZE = 1024
+# Half the side of the square that web maps cover, in metres.
+WEB_MAP_EDGE = 20037508.342789244
 BIN_DEGREES = 10.0
 # Examples of projections beyond the built-in ones, both on GRS80.
 AUSTRALIAN_ALBERS = Projection(3577, "albers", 132.0, 0.0, -18.0, -36.0)
@@ -333,39 +338,63 @@ def reproject_hot_mosaic(spark: SparkSession, folder: str, raster_id: str = HOT_
     )
 
 
+def _pyramid(spark: SparkSession, folder: str, dst_crs: str, limit: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Warped lake rasters halved until they fit one ``limit`` square tile: their info, grids with level counts, and blocks."""
+    cat, tl = _lake(spark, folder)
+    info = supported_rasters(raster_info(cat, keep_tags=True))
+    # The smallest k with ceil(size / 2^k) <= limit, that is ceil(log2(size / limit)).
+    levels = F.ceil(F.log2(F.greatest("width", "height").cast("double") / limit) - 1e-12)
+    grids = _default_grid(info, dst_crs).withColumn("levels", F.greatest(F.lit(0), levels).cast("int"))
+    cells = warp(info, as_warp_grid(grids), tl, "nearest", tile_size=LAKE_TILE_SIZE)
+    return info, grids, pyramid(cells, grids.join(info.select("raster_id", "dtype"), "raster_id").withColumnRenamed("levels", "left"))
+
+
 def overview_pyramid(spark: SparkSession, folder: str, dst_crs: str = "EPSG:3857", limit: int = OVERVIEW_LIMIT) -> DataFrame:
     """Overview levels of each warped raster by 2 x 2 averaging until it fits one ``limit`` square tile."""
+    _, grids, blocks = _pyramid(spark, folder, dst_crs, limit)
+    blocks = attach_small(blocks, grids.select("raster_id", "levels"), "raster_id").filter(F.col("left") < F.col("levels"))
+    cells = blocks.select("raster_id", "band", (F.col("levels") - F.col("left")).alias("level"), "x", "y", F.posexplode("values").alias("i", "value"))
+    row, col = F.col("y") * SIDE + F.floor(F.col("i") / SIDE), F.col("x") * SIDE + F.col("i") % SIDE
+    return cells.filter(~F.isnan("value")).select("raster_id", "band", "level", row.cast("int").alias("row"), col.cast("int").alias("col"), "value")
+
+
+def web_map_tiles(spark: SparkSession, folder: str, tiles_at: str | None = None) -> DataFrame:
+    """Every lake raster as web map tiles, from the zoom that keeps its resolution down to 0.
+
+    The tiles' values are written to a table at ``tiles_at``, by raster, band, zoom (z), column (x) and row (y).
+    """
     cat, tl = _lake(spark, folder)
     info = supported_rasters(raster_info(cat))
-    g = _default_grid(info, dst_crs)
-    level0 = warp(info, as_warp_grid(g), tl, "nearest", tile_size=LAKE_TILE_SIZE)
-    sizes = g.select("raster_id", F.col("width").alias("w0"), F.col("height").alias("h0")).join(
-        info.select("raster_id", "dtype"), "raster_id"
+    # The whole square is one tile at zoom 0; a level is fine enough if its cells are no larger than the raster's.
+    cell = 2 * WEB_MAP_EDGE / 256
+    zoom = F.greatest(F.lit(0), F.ceil(F.log2(cell / (1.000001 * F.col("res"))))).cast("int")
+    zooms = _default_grid(info, "EPSG:3857").select("raster_id", "dst_code", zoom.alias("left"))
+    size, width = cell / F.pow(F.lit(2.0), "left"), (256 * F.pow(F.lit(2.0), "left")).cast("int")
+    edge, zero = F.lit(WEB_MAP_EDGE), F.lit(0.0)
+    grids = zooms.select("raster_id", "dst_code", size.alias("ga"), zero.alias("gb"), (-edge).alias("gc"), zero.alias("gd"), (-size).alias("ge"), edge.alias("gf"),
+                         width.alias("gw"), width.alias("gh"))
+    cells = warp(info, grids, tl, "nearest", tile_size=LAKE_TILE_SIZE)
+    blocks = pyramid(cells, zooms.join(info.select("raster_id", "dtype"), "raster_id")).withColumnRenamed("left", "z").drop("dtype")
+    tiles_at = tiles_at or scratch_table_path(spark, "web-map-tiles")
+    blocks.write.parquet(tiles_at)
+    return spark.read.schema(blocks.schema).parquet(tiles_at).select("raster_id", "band", "z", "x", "y", "valid", "value_min", "value_max", "value_sum")
+
+
+def overview_files(spark: SparkSession, folder: str, dst_dir: str = OVERVIEW_DESTINATION, dst_crs: str = "EPSG:3857", limit: int = OVERVIEW_LIMIT) -> DataFrame:
+    """Every lake raster as one GeoTIFF that holds its overview levels as further images."""
+    info, grids, blocks = _pyramid(spark, folder, dst_crs, limit)
+    headers = grids.join(info.select("raster_id", "band_count", "dtype", "nodata", "tags"), "raster_id").select(
+        "raster_id", "width", "height", "levels", "band_count", "dtype", F.lit(dst_crs).alias("crs"),
+        grid_transform(F.col("res"), F.col("xmin"), F.col("ymax")).alias("transform"), "nodata", "tags",
     )
-    biggest = sizes.agg(F.max(F.greatest("w0", "h0")).alias("m")).collect()[0]["m"] or 0
-    levels = 0
-    while biggest > limit:
-        biggest = -(-biggest // 2)
-        levels += 1
-    # A raster keeps halving while either side is above the limit: its level count is
-    # the smallest k with ceil(size / 2^k) <= limit, i.e. ceil(log2(size / limit)).
-    k_max = F.greatest(
-        F.lit(0), F.ceil(F.log2(F.greatest(F.col("w0"), F.col("h0")).cast("double") / limit) - 1e-12)
-    ).cast("int")
-    sizes = sizes.withColumn("levels", k_max)
-    out = None
-    current = attach_small(level0, sizes.select("raster_id", "dtype", "levels"), "raster_id")
-    for k in range(1, levels + 1):
-        current = current.filter(F.col("levels") >= k).groupBy(
-            "raster_id", "band", F.floor(F.col("row") / 2).cast("int").alias("row"),
-            F.floor(F.col("col") / 2).cast("int").alias("col"),
-        ).agg(F.avg("value").alias("value"), F.first("dtype").alias("dtype"), F.first("levels").alias("levels"))
-        current = current.withColumn("value", round_to_dtype(F.col("value"), F.col("dtype")))
-        lvl = current.select("raster_id", "band", F.lit(k).alias("level"), "row", "col", "value")
-        out = lvl if out is None else out.unionByName(lvl)
-    if out is None:
-        return level0.limit(0).select("raster_id", "band", F.lit(0).alias("level"), "row", "col", "value")
-    return out
+    stem = F.regexp_replace(file_name(F.col("raster_id")), r"\.[^.]*$", "")
+    files = assemble_pyramids(headers, blocks).withColumn("dst_path", join_uri(F.lit(dst_dir), F.concat(stem, F.lit("-"), F.md5("raster_id"), F.lit(".tif"))))
+    at = scratch_table_path(spark, "overview-files")
+    files.write.parquet(at)
+    files = spark.read.schema(files.schema).parquet(at)
+    write_files(files)
+    return files.join(headers.select("raster_id", "width", "height", F.col("levels").alias("overviews")), "raster_id").select(
+        "raster_id", "dst_path", "width", "height", "overviews", "content")
 
 
 def retile(spark: SparkSession, folder: str, size: int = RETILE_SIZE) -> DataFrame:

@@ -38,6 +38,7 @@ COMPRESSION_NONE, COMPRESSION_DEFLATE, COMPRESSION_ADOBE_DEFLATE = 1, 8, 32946
 COMPRESSION_NAMES = {1: "none", 5: "lzw", 7: "jpeg", 8: "deflate", 32946: "deflate", 32773: "packbits"}
 
 # Tag numbers used here.
+NEW_SUBFILE_TYPE = 254
 IMAGE_WIDTH, IMAGE_LENGTH, BITS_PER_SAMPLE, COMPRESSION, PHOTOMETRIC = 256, 257, 258, 259, 262
 STRIP_OFFSETS, SAMPLES_PER_PIXEL, ROWS_PER_STRIP, STRIP_BYTE_COUNTS = 273, 277, 278, 279
 PLANAR_CONFIG, PREDICTOR, TILE_WIDTH, TILE_LENGTH, TILE_OFFSETS, TILE_BYTE_COUNTS = 284, 317, 322, 323, 324, 325
@@ -379,6 +380,11 @@ def block_tags(offsets: np.ndarray, counts: np.ndarray) -> list[tuple[int, int,
     return [(tag, 16, len(v), np.asarray(v, "<u8").tobytes()) for tag, v in ((TILE_OFFSETS, offsets), (TILE_BYTE_COUNTS, counts))]
 
 
+def subfile_tag(reduced: bool) -> tuple[int, int, int, bytes]:
+    """Whether an image is a reduced version of another one in the file."""
+    return _entry(NEW_SUBFILE_TYPE, 4, [int(reduced)])
+
+
 def big_start(directory_at: int) -> bytes:
     """The first 16 bytes of a BigTIFF file."""
     return b"II+\x00" + struct.pack("<HHQ", 8, 0, directory_at)
