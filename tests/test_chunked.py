@@ -73,6 +73,7 @@ def chunks(spark, files, monkeypatch):
     rows = [row for path, data in files.items() for row in as_chunks(path, data, 3001)]
     lost = files["s3://a/plain.tif"]
     rows += rows[::5] + as_chunks("s3://a/hole.tif", lost, 3001, skip=(4,)) + as_chunks("s3://a/headless.tif", lost, 3001, skip=(0,))
+    # Damaged on purpose for the test: the compressed strips begin with the wrong bytes.
     rows += as_chunks("s3://a/corrupt.tif", files["s3://a/packed.tif"].replace(b"x\x9c", b"xx"), 3001) + [("s3://a/empty.tif", 0, 0, b"")]
     return spark.createDataFrame(rows, SCHEMA).repartition(5)
 
