@@ -1,8 +1,15 @@
-"""Loading the landing-zone, lake and manifest tables from a folder of Parquet files."""
+"""Loading the landing-zone, lake and manifest tables from a folder of Parquet files.
+
+A lake that takes up merges keeps the rows of each one in a partition ``merge=<number>`` of its catalog
+and tile tables, the first rows in ``merge=0``.  A raster's rows in the newest merge count.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gridwarp.plans.joins import attach_small
 
 LANDING = "tif_files"
 CATALOG = "scene_catalog"
@@ -21,12 +28,26 @@ def landing(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, LANDING)
 
 
+def newest_rasters(catalog: DataFrame) -> DataFrame:
+    """The catalog row of each raster's newest merge, with the columns ``merge`` and ``checksum``."""
+    row = F.max_by(F.struct(*catalog.columns), "merge").alias("row")
+    return catalog.groupBy(F.col("raster_id").alias("id")).agg(row).select("row.*")
+
+
 def catalog(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, CATALOG)
+    rows = read_table(spark, folder, CATALOG)
+    return newest_rasters(rows).drop("merge", "checksum") if "merge" in rows.columns else rows
 
 
 def tiles(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, TILES)
+    """The lake's tiles, without those that a merge replaced or that a merge left behind when it broke off."""
+    rows = read_table(spark, folder, TILES)
+    if "merge" not in rows.columns:
+        return rows
+    merged = read_table(spark, folder, CATALOG).filter("merge > 0").groupBy("raster_id").agg(F.max("merge").alias("newest"))
+    first = attach_small(rows.filter("merge = 0"), merged.select("raster_id"), "raster_id", how="left_anti")
+    later = attach_small(rows.filter("merge > 0"), merged, "raster_id").filter("merge = newest")
+    return first.unionByName(later.drop("newest")).drop("merge")
 
 
 def manifest(spark: SparkSession, folder: str) -> DataFrame:

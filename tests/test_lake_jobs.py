@@ -27,24 +27,52 @@ def test_lake_records_hold_the_warped_cells(spark, folder, tmp_path):
     assert unknown == {r.raster_id for r in lake.rejected_crs(spark, folder).collect()} and not unknown & set(rows)
 
 
-def test_merged_tiles_say_their_size_and_a_second_merge_changes_nothing(spark, folder, tmp_path):
+def files_below(folder):
+    return {str(path): path.stat().st_mtime_ns for path in folder.rglob("*.parquet") if path.is_file()}
+
+
+def test_merged_tiles_say_their_size_and_a_second_merge_writes_nothing(spark, folder, tmp_path):
     report = lambda df: sorted(tuple(r) for r in df.collect())
     first = report(ingest.merge_ingest_into_lake(spark, folder, str(tmp_path)))
     merged, decoded = str(tmp_path / "lake"), str(tmp_path / "ingest")
     sizes = tables.tiles(spark, merged).groupBy("tile_size").agg(F.max("tile_width").alias("widest")).collect()
     assert {r.tile_size for r in sizes} == {64, 256} and all(r.widest <= r.tile_size for r in sizes)
 
+    before = files_below(tmp_path / "lake")
+    assert first == report(ingest.merge_ingest_into_lake(spark, folder, str(tmp_path)))
+    assert files_below(tmp_path / "lake") == before
     landed = spark.read.parquet(f"{decoded}/catalog")
-    again = ingest.merge_into_lake(
-        landed, spark.read.parquet(f"{decoded}/tiles").join(landed.select("raster_id"), "raster_id", "left_semi"),
-        tables.catalog(spark, merged), tables.tiles(spark, merged), str(tmp_path / "again"),
-    )
-    assert first == report(again)
-    count = lambda at: sorted(tuple(r) for r in tables.tiles(spark, at).groupBy("tile_size").count().collect())
-    assert count(merged) == count(str(tmp_path / "again"))
 
     # Readers find every landed pixel where the landing tiles have it, also in rasters of several tiles.
     ours = lake.tile_cells(spark, merged).join(landed.select("raster_id"), "raster_id", "left_semi")
     want = cells.tile_cells(spark.read.parquet(f"{decoded}/tiles"), 256)
     assert want.agg(F.max("row")).first()[0] > 256
     assert ours.exceptAll(want).isEmpty() and want.exceptAll(ours).isEmpty()
+
+
+def test_a_merge_replaces_changed_rasters_and_rewrites_no_others(spark, tmp_path):
+    """Small invented rasters: one is replaced twice, one stays, one is new, and one tile has no catalog row."""
+    header = "{0} raster_id, {0} path, 'EPSG:4326' crs, 2 width, 1 height, 1 band_count, 'uint8' dtype, cast(null as double) nodata, " \
+        "named_struct('a', 1D) transform, map('k', 'v') tags, named_struct('tiled', false) layout"
+    catalog = lambda *ids: spark.sql(" union all ".join("select " + header.format(f"'{k}'") for k in ids))
+    tiles = lambda **pixels: spark.createDataFrame(
+        [(k, 1, 0, 0, 2, 1, v) for k, v in pixels.items()],
+        "raster_id string, band int, tile_row int, tile_col int, tile_width int, tile_height int, pixels array<double>",
+    )
+    lake = str(tmp_path / "lake")
+    stored = lambda: {r.raster_id: (r.pixels, r.tile_size) for r in tables.tiles(spark, lake).collect()}
+    first = tiles(a=[1.0, 1.0], b=[2.0, 2.0], orphan=[3.0, 3.0])
+    ingest.create_lake(catalog("a", "b"), first.unionByName(first), lake)
+    before = files_below(tmp_path / "lake")
+    for value in (5.0, 6.0):
+        got = ingest.merge_into_lake(catalog("a", "c"), tiles(a=[value, value], c=[7.0, 7.0]), lake)
+        assert sorted(map(tuple, got.collect())) == [("a", "landing", 1), ("b", "lake", 1), ("c", "landing", 1)]
+        assert stored() == {"a": ([value, value], 256), "b": ([2.0, 2.0], 64), "c": ([7.0, 7.0], 256), "orphan": ([3.0, 3.0], 64)}
+        assert before.items() <= files_below(tmp_path / "lake").items()
+    assert {r.raster_id for r in spark.read.parquet(f"{lake}/scene_tiles.parquet/merge=2").collect()} == {"a"}
+
+    # A merge that broke off before its catalog rows were written does not show, and the next one passes it by.
+    spark.read.parquet(f"{lake}/scene_tiles.parquet/merge=2").write.parquet(f"{lake}/scene_tiles.parquet/merge=3")
+    assert tables.tiles(spark, lake).count() == 4
+    ingest.merge_into_lake(catalog("b"), tiles(b=[8.0, 8.0]), lake)
+    assert stored()["b"] == ([8.0, 8.0], 256) and stored()["a"] == ([6.0, 6.0], 256)
