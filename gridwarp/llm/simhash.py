@@ -77,16 +77,34 @@ def ring_keys(max_bits: int) -> list:
     return keys
 
 
-def spanning_links(values: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links between fingerprints within ``max_bits`` bits, just enough to connect what all such links connect."""
+def chain_budgets(start: int, max_bits: int) -> list[tuple[np.uint64, int]]:
+    """For growing chains of segments from ``start`` on: the bits they cover and how many of these may differ.
+
+    The last chain is the whole ring, so its budget is ``max_bits``.  The first segment is equal
+    within a bucket, so chains begin with two.
+    """
+    n = max_bits + 1
+    cuts = [64 * k // n for k in range(n + 1)]
+    masks = [(1 << cuts[k % n + 1]) - (1 << cuts[k % n]) for k in range(start, start + n)]
+    return [(np.uint64(sum(masks[:k])), k * max_bits // n) for k in range(min(2, n), n + 1)]
+
+
+def spanning_links(values: np.ndarray, start: int, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links between fingerprints whose chain from segment ``start`` keeps all budgets, just enough to connect what all such links connect.
+
+    Each longer chain is only measured for fingerprints that kept the budgets before it.
+    """
+    budgets = chain_budgets(start, max_bits)
     left, heads, tails = values.view(np.uint64), [], []
     while len(left):
         queue, left = [left[0]], left[1:]
         while queue and len(left):
-            at = queue.pop()
-            near = np.bitwise_count(left ^ at) <= max_bits
-            if near.any():
-                found, left = left[near], left[~near]
+            at, near = queue.pop(), slice(None)
+            for mask, budget in budgets:
+                kept = np.flatnonzero(np.bitwise_count((left[near] ^ at) & mask) <= budget)
+                near = kept if isinstance(near, slice) else near[kept]
+            if len(near):
+                found, left = left[near], np.delete(left, near)
                 heads.append(np.full(len(found), at))
                 tails.append(found)
                 queue.extend(found)
@@ -97,6 +115,7 @@ def spanning_links(values: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.nd
 def links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints within ``max_bits`` bits of each other.
 
+    Any two such fingerprints have a segment whose chain keeps all budgets, and meet in a bucket of it.
     Buckets beyond ``BLOCK`` fingerprints are cut into pieces and every two pieces compared in a
     group of their own, so no group outgrows a task and no link is lost.
     """
@@ -111,12 +130,12 @@ def links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for members in batch.column("members"):
-                a, b = spanning_links(members.values.to_numpy(), max_bits)
+            for start, members in zip(batch.column("start").to_pylist(), batch.column("members")):
+                a, b = spanning_links(members.values.to_numpy(), start, max_bits)
                 if len(a):
                     yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    return groups.filter(F.size("members") > 1).select("members").mapInArrow(run, "a long, b long")
+    return groups.filter(F.size("members") > 1).select(F.shiftright("key.chain", 1).alias("start"), "members").mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -136,7 +155,10 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each group, the one with the smallest doc_id; all columns stay."""
+    """``docs`` with one document of each group, the one with the smallest doc_id; all columns stay.
+
+    All rows that share a kept doc_id stay, and so do rows without one.
+    """
     gone = near_duplicates(docs, words, max_bits).filter("doc_id <> component_id").select("doc_id").distinct()
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 

@@ -10,6 +10,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh64_intdigest
 
 from gridwarp.llm import bpe, exact_dedup, mixing, quality, simhash, substring_dedup, suffixes, toxicity, urls
 from gridwarp.llm import similarity_digest as digest
@@ -75,6 +76,33 @@ def test_simhash_groups_match_all_pairs(docs, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_simhash_bits_are_majorities_of_shingle_hashes(texts):
+    for k, text in texts.items():
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda c: c[0].lower(), text or ""))
+        shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxh64_intdigest(s.encode(), 42) for s in shingles]
+        want = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        got = [f for part in slices(pa.array([text], pa.string())) for f in simhash.simhash(part)]
+        assert int(got[0]) & (2**64 - 1) == want, k
+
+
+@pytest.mark.parametrize("max_bits", [0, 1, 3, 6])
+def test_some_chain_of_segments_keeps_its_budgets(max_bits):
+    """Of fingerprints within the limit at least one chain keeps all budgets, of others none does."""
+    pick = random.Random(5)
+    for _ in range(2000):
+        differing = sum(1 << b for b in pick.sample(range(64), pick.randint(0, max_bits + 2)))
+        chains = [simhash.chain_budgets(start, max_bits) for start in range(max_bits + 1)]
+        kept = [all((differing & int(mask)).bit_count() <= budget for mask, budget in chain) for chain in chains]
+        assert any(kept) == (differing.bit_count() <= max_bits)
+
+
+def test_near_dedup_keeps_rows_of_kept_and_missing_ids(spark):
+    text = prose(3, 50)
+    rows = spark.createDataFrame([(1, text), (1, text), (2, text), (None, text), (4, prose(4, 50))], "doc_id long, text string")
+    assert Counter(r.doc_id for r in simhash.drop_near_duplicates(rows).collect()) == {1: 2, None: 1, 4: 1}
+
+
 def test_links_survive_split_buckets(spark, monkeypatch):
     monkeypatch.setattr(simhash, "BLOCK", 5)
     pick = random.Random(4)
