@@ -48,15 +48,28 @@ def tokens() -> Column:
 def mine_rules(labelled: DataFrame, confidence: float = CONFIDENCE, support: float = SUPPORT) -> DataFrame:
     """Token sets that mean "block": (token, needs, confidence), from rows (tokens, verdict).
 
-    Each rule is filed under its rarest token, so that looking up a URL's tokens meets few rules that
-    don't fit.  The number of rules depends on ``support``, not on the number of URLs.
+    Only the shortest rules are sought, since a longer one blocks nothing more.  So FP-growth gets no
+    token that means "block" by itself or that too few blocked URLs have, and of tokens found in exactly
+    the same URLs only the first by name.  Otherwise every combination of the segments of a long shared
+    path would be a rule.  Each rule is filed under its rarest token, so that looking up a URL's tokens
+    meets few rules that don't fit.  The number of rules depends on ``support``, not on the number of URLs.
     """
-    items = F.when(F.col("verdict") == "block", F.array_append("tokens", F.lit(BLOCKED))).otherwise(F.col("tokens"))
+    block = F.col("verdict") == "block"
+    least = support * labelled.count()
+    seen = labelled.select(F.explode("tokens").alias("token"), block.cast("long").alias("blocked"), F.xxhash64("tokens").cast("decimal(38,0)").alias("url"))
+    seen = seen.groupBy("token").agg(F.count(F.lit(1)).alias("freq"), F.sum("blocked").alias("blocked"), F.sum("url").alias("urls"))
+    seen = saved(seen.filter(F.col("blocked") >= F.greatest(F.lit(least), F.lit(1))), "url-tokens")
+    alone = F.col("blocked") / F.col("freq") >= confidence
+    # At most (tokens a URL) / support of them.
+    names = [r.token for r in seen.filter(~alone).groupBy("urls", "freq").agg(F.min("token").alias("token")).collect()]
+    items = F.filter("tokens", lambda token: token.isin(names))
+    items = F.when(block, F.array_append(items, F.lit(BLOCKED))).otherwise(items)
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(labelled.select(items.alias("items")))
     rules = model.associationRules.filter(F.col("consequent") == F.array(F.lit(BLOCKED))).select(F.array_sort("antecedent").alias("needs"), "confidence")
-    common = model.freqItemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    filed = rules.select("needs", "confidence", F.explode("needs").alias("token")).join(common, "token")
-    return filed.groupBy("needs").agg(F.min_by("token", F.struct("freq", "token")).alias("token"), F.first("confidence").alias("confidence"))
+    filed = rules.select("needs", "confidence", F.explode("needs").alias("token")).join(seen.select("token", "freq"), "token")
+    filed = filed.groupBy("needs").agg(F.min_by("token", F.struct("freq", "token")).alias("token"), F.first("confidence").alias("confidence"))
+    single = seen.filter(alone).select("token", F.array("token").alias("needs"), (F.col("blocked") / F.col("freq")).alias("confidence"))
+    return single.unionByName(filed)
 
 
 def judge(urls: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
@@ -64,7 +77,8 @@ def judge(urls: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
 
     A URL that a rule fits gets that rule's verdict.  These verdicts are also the labels from which
     token combinations are mined, and any other URL is blocked if it holds such a combination, with the
-    highest confidence among them.  Repeated and null URLs are judged like any others.
+    highest confidence among them.  Repeated and null URLs are judged like any others.  Columns of ``urls``
+    with the names of new ones are replaced.  An empty table gives an empty result.
     """
     others = [c for c in urls.columns if c not in ("host", "path", "rule", "verdict", "confidence")]
     verdict = F.coalesce(*(F.when(F.col("rule") == rule, value) for rule, value in rules.items()), F.lit(None).cast("string"))
