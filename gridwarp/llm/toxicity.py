@@ -38,8 +38,9 @@ class ToxicityModel:
 
 def ngrams(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each n, the number of the text and the bucket of every n-gram of code points, A-Z lower-cased."""
-    chars = np.frombuffer(texts.data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
-    owner = texts.owner()[(texts.data & 0xC0) != 0x80]
+    decoded = [raw.decode("utf-8", "replace") for raw in texts.raw()]
+    chars = np.frombuffer("".join(decoded).encode("utf-32-le"), np.uint32)
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), [len(text) for text in decoded])
     chars = np.where((chars >= 65) & (chars <= 90), chars + 32, chars).astype(np.uint32)
     value = chars
     for n in range(2, max(SIZES) + 1):
@@ -135,7 +136,10 @@ def _scores(model: ToxicityModel, column: pa.Array, slot: np.ndarray) -> np.ndar
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """(doc_id, score) for every row: the chance from 0 to 1 that its text is toxic; null counts as empty."""
+    """(doc_id, score) for every row: the chance from 0 to 1 that its text is toxic.
+
+    Null counts as empty, and bytes that are no UTF-8 as one replacement character or more.
+    """
     ship_package(docs.sparkSession)
 
     def run(batches):

@@ -5,6 +5,7 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import combinations
 from zlib import crc32
 
 import numpy as np
@@ -271,3 +272,36 @@ def test_url_rules_and_mined_tokens(spark):
     assert (got[9].rule, got[9].verdict) == (None, "block") and (got[8].rule, got[8].verdict) == (None, "allow")
     assert [(got[k].host, got[k].path, got[k].verdict) for k in (900, 901)] == [("", "", "allow")] * 2
     assert got[902].rule is None and got[902].host == "example.org"
+
+
+def test_mined_rules_match_all_token_sets(spark):
+    """The same URLs are blocked as by every combination of tokens that reaches support and confidence."""
+    pick = random.Random(6)
+    rows = [(sorted(pick.sample("abcdef", pick.randint(1, 5))),) for _ in range(300)]
+    rows = [(tokens, "block" if {"a", "b"} <= set(tokens) or "c" in tokens and pick.random() < 0.95 else "allow") for tokens, in rows]
+    mined = urls.mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string"), 0.9, 0.05).collect()
+    every = [set(c) for n in range(1, 7) for c in combinations("abcdef", n)]
+    right = []
+    for needs in every:
+        verdicts = [v for tokens, v in rows if needs <= set(tokens)]
+        blocked = verdicts.count("block")
+        right += [needs] * (blocked >= 0.05 * len(rows) and blocked >= 0.9 * len(verdicts))
+    assert all(r.token in r.needs and set(r.needs) in right for r in mined)
+    for tokens in every:
+        assert any(set(r.needs) <= tokens for r in mined) == any(needs <= tokens for needs in right), tokens
+
+
+def test_long_shared_paths_and_empty_tables_of_urls(spark):
+    shared = "/".join(f"part{k}" for k in range(60))
+    rows = [(k, f"http://example.org/{('es', 'en')[k % 2]}/{shared}/{k}", "own") for k in range(40)] + [(99, f"http://other.net/es/{shared}", "own")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, host string")
+    got = {r.page_id: r for r in urls.judge(pages).collect()}
+    assert (got[99].host, got[99].rule, got[99].verdict) == ("other.net", None, "block")
+    assert urls.judge(pages.limit(0)).count() == 0
+
+
+def test_toxicity_reads_damaged_text():
+    """N-grams of a text with bytes that are no UTF-8 (made up here) stay with their text."""
+    damaged = pa.array([b"abcd", b"\xffab\xc3", "\u00e9abc".encode(), b"abcd"], pa.binary())
+    owners = [Counter(owner.tolist()) for part in slices(damaged) for owner, _ in toxicity.ngrams(part)]
+    assert owners[0] == {0: 2, 1: 2, 2: 2, 3: 2} and owners[1] == {0: 1, 1: 1, 2: 1, 3: 1}
