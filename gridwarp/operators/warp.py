@@ -210,45 +210,46 @@ def _inverse(df: DataFrame, x: str, y: str, tx: str, ty: str, fams) -> DataFrame
     return C.transform_points(df, "dst_code", x, y, "src_code", tx, ty, src_families=dst_f, dst_families=src_f)
 
 
-def _source_position(df: DataFrame, fams=None) -> DataFrame:
-    """Add u, v: the output cell centre (out_row, out_col) in continuous source pixel units."""
+def _source_position(df: DataFrame, fams=None, centre: float = 0.5) -> DataFrame:
+    """Add u, v: the centre of the output cell (out_row, out_col), or its corner, in continuous source pixel units."""
     ga, gb, gc, gd, ge, gf = (F.col(k) for k in ("ga", "gb", "gc", "gd", "ge", "gf"))
-    cc, rr = F.col("out_col") + 0.5, F.col("out_row") + 0.5
+    cc, rr = F.col("out_col") + centre, F.col("out_row") + centre
     df = df.withColumns({"_ox": ga * cc + gb * rr + gc, "_oy": gd * cc + ge * rr + gf})
     df = _inverse(df, "_ox", "_oy", "_sx", "_sy", fams)
     u, v = inverse_affine(*(F.col(k) for k in "abcdef"), F.col("_sx"), F.col("_sy"))
     return df.withColumns({"u": u, "v": v}).drop("_ox", "_oy", "_sx", "_sy")
 
 
-def _corner_positions(df: DataFrame, fams=None) -> DataFrame:
-    """Add umin, umax, vmin, vmax: the output cell's four corners in source pixel units."""
-    ga, gb, gc, gd, ge, gf = (F.col(k) for k in ("ga", "gb", "gc", "gd", "ge", "gf"))
-    names = []
-    for i, (dc, dr) in enumerate(((0, 0), (1, 0), (0, 1), (1, 1))):
-        cc, rr = F.col("out_col") + dc, F.col("out_row") + dr
-        df = df.withColumns({f"_ox{i}": ga * cc + gb * rr + gc, f"_oy{i}": gd * cc + ge * rr + gf})
-        df = _inverse(df, f"_ox{i}", f"_oy{i}", f"_sx{i}", f"_sy{i}", fams)
-        u, v = inverse_affine(*(F.col(k) for k in "abcdef"), F.col(f"_sx{i}"), F.col(f"_sy{i}"))
-        df = df.withColumns({f"_u{i}": u, f"_v{i}": v})
-        names += [f"_ox{i}", f"_oy{i}", f"_sx{i}", f"_sy{i}"]
+def _cells(boxes: DataFrame) -> DataFrame:
+    """Add out_row, out_col: one row for every cell of the boxes c_lo..c_hi, r_lo..r_hi."""
+    ncols = F.col("c_hi") - F.col("c_lo") + 1
+    boxes = boxes.withColumn("_k", F.explode(F.sequence(F.lit(0), ncols * (F.col("r_hi") - F.col("r_lo") + 1) - 1)))
+    row, col = F.col("r_lo") + F.floor(F.col("_k") / ncols).cast("int"), F.col("c_lo") + F.col("_k") % ncols
+    return boxes.withColumns({"out_row": row, "out_col": col}).drop("_k")
+
+
+def _footprints(boxes: DataFrame, keys: list[str], fams=None) -> DataFrame:
+    """Every cell of the boxes with umin, umax, vmin, vmax: its four corners in source pixel units.
+
+    Neighbours share corners, so each corner of a box's lattice is projected once and handed to its cells.
+    The boxes are partitioned by tile position already, which spares the aggregation a shuffle.  Cells
+    with undefined corners have no footprint and are left out, as are those beyond a box's edge, which lack some.
+    """
+    points = _source_position(_cells(boxes.withColumns({"c_hi": F.col("c_hi") + 1, "r_hi": F.col("r_hi") + 1})), fams, centre=0.0)
+    # Higher-order functions stay out of generated code, so this also parts the projection's method from the aggregation's.
+    around = F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: F.struct(
+        i.alias("_i"), (F.col("out_row") - F.floor(i / 2)).cast("int").alias("out_row"), (F.col("out_col") - i % 2).alias("out_col")))
+    points = points.select(*keys, "u", "v", "turn", F.inline(around))
+    corner = [F.max(F.when(F.col("_i") == i, F.col(x))).alias(f"_{x}{i}") for x in "uv" for i in range(4)]
+    df = points.groupBy(*keys, "out_row", "out_col").agg(*corner, F.max("turn").alias("_turn"))
+    df = df.dropna(subset=[f"_{x}{i}" for x in "uv" for i in range(4)])
     # Corners on either side of the meridian where longitudes start again belong to one small cell.
-    turn = C.full_turn(F.col("src_code")) / F.abs(F.col("a"))
+    turn = F.col("_turn")
     for i in (1, 2, 3):
         df = df.withColumn(f"_u{i}", F.col(f"_u{i}") - F.coalesce(F.round((F.col(f"_u{i}") - F.col("_u0")) / turn) * turn, F.lit(0.0)))
-    us = [F.col(f"_u{i}") for i in range(4)]
-    vs = [F.col(f"_v{i}") for i in range(4)]
-    all_defined = F.lit(True)
-    for x in us + vs:
-        all_defined = all_defined & x.isNotNull()
-    df = df.withColumns(
-        {
-            "umin": F.when(all_defined, F.least(*us)),
-            "umax": F.when(all_defined, F.greatest(*us)),
-            "vmin": F.when(all_defined, F.least(*vs)),
-            "vmax": F.when(all_defined, F.greatest(*vs)),
-        }
-    )
-    return df.drop(*names, *[f"_u{i}" for i in range(4)], *[f"_v{i}" for i in range(4)])
+    us, vs = ([F.col(f"_{x}{i}") for i in range(4)] for x in "uv")
+    extent = {"umin": F.least(*us), "umax": F.greatest(*us), "vmin": F.least(*vs), "vmax": F.greatest(*vs)}
+    return df.select(*keys, "out_row", "out_col", *[value.alias(name) for name, value in extent.items()])
 
 
 def _approx_rows(df: DataFrame, tolerance: float, fams=None) -> DataFrame:
@@ -339,21 +340,31 @@ def warp(
     positions = attach_small(positions, info, "raster_id", rows=n_info)
     boxes = descend(candidate_windows(positions, tile_size, radius, pos_keys, fams), info, pos_keys, tile_size, radius, fams)
     spread = tiles.select(*TILE_COLUMNS).repartition("raster_id", "tile_row", "tile_col") if unique else distinct_tiles(tiles)
-    t = attach_small(spread, info, "raster_id", rows=n_info)
-    t = t.join(boxes.hint("shuffle_hash"), pos_keys)
-    ts = tile_size
-    t = t.withColumns({"col0": F.col("tile_col") * ts, "row0": F.col("tile_row") * ts})
-    ncols = F.col("c_hi") - F.col("c_lo") + 1
-    if approx is not None:
-        cand = t.withColumn("out_row", F.explode(F.sequence(F.col("r_lo"), F.col("r_hi"))))
-        cand = _approx_rows(cand, approx, fams)
+    corner0 = {"col0": F.col("tile_col") * tile_size, "row0": F.col("tile_row") * tile_size}
+    if radius <= 1 and method not in FOOTPRINT:
+        t = attach_small(spread, info, "raster_id", rows=n_info)
+        t = t.join(boxes.hint("shuffle_hash"), pos_keys).withColumns(corner0)
+        if approx is None:
+            cand = _source_position(_cells(t), fams)
+        else:
+            cand = _approx_rows(t.withColumn("out_row", F.explode(F.sequence(F.col("r_lo"), F.col("r_hi")))), approx, fams)
     else:
-        cand = t.withColumn(
-            "_k", F.explode(F.sequence(F.lit(0), ncols * (F.col("r_hi") - F.col("r_lo") + 1) - 1))
-        )
-        cand = cand.withColumns(
-            {"out_row": F.col("r_lo") + F.floor(F.col("_k") / ncols).cast("int"), "out_col": F.col("c_lo") + F.col("_k") % ncols}
-        ).drop("_k")
+        # Here cells find their place before they meet the pixels.  In one piece with the larger kernels and the
+        # footprints, the generated methods would pass the 8,000 bytes up to which the JVM compiles them.
+        grid = info.select("raster_id", *[F.col(k).alias(f"_{k}") for k in gkeys], "src_code", "dst_code", *"abcdef", *["g" + k for k in "abcdef"])
+        placed = attach_small(boxes, grid, "raster_id", rows=n_info)
+        for k in gkeys:
+            placed = placed.filter(F.col(k) == F.col(f"_{k}"))
+        placed = placed.withColumn("turn", C.full_turn(F.col("src_code")) / F.abs(F.col("a"))).repartition("raster_id", "tile_row", "tile_col")
+        if method in FOOTPRINT:
+            cells, reach = _footprints(placed, pos_keys, fams), ["umin", "umax", "vmin", "vmax"]
+        else:
+            cells, reach = _source_position(_cells(placed), fams), ["u", "u", "v", "v"]
+        cells = cells.select(*pos_keys, "out_row", "out_col", *dict.fromkeys(reach)).withColumns(corner0)
+        for first, last, start in ((*reach[:2], "col0"), (*reach[2:], "row0")):
+            cells = cells.filter((F.col(last) >= F.col(start) - radius - 1) & (F.col(first) <= F.col(start) + tile_size + radius + 1))
+        header = info.select("raster_id", "width", "height", "dtype", "nodata").dropDuplicates(["raster_id"])
+        cand = cells.hint("merge").join(attach_small(spread, header, "raster_id", rows=n_info), ["raster_id", "tile_row", "tile_col"])
 
     def in_tile_col(c: Column) -> Column:
         return (c >= F.col("col0")) & (c < F.col("col0") + F.col("tile_width")) & (c < F.col("width"))
@@ -366,7 +377,6 @@ def warp(
 
     out_cols = ["raster_id", *gkeys, "band", F.col("out_row").alias("row"), F.col("out_col").alias("col")]
     if method in FOOTPRINT:
-        cand = _corner_positions(cand, fams)
         eps = 1e-9
         fc0 = F.floor(F.col("umin") + eps)
         fc1 = F.greatest(fc0, F.ceil(F.col("umax") - eps) - 1)
@@ -394,8 +404,6 @@ def warp(
             value = F.col("value")
         return res.select(*out_cols, value.alias("value"))
 
-    if approx is None:
-        cand = _source_position(cand, fams)
     cand = cand.filter(F.col("u").isNotNull() & F.col("v").isNotNull())
     if method == "nearest":
         sc, sr = F.floor(F.col("u")), F.floor(F.col("v"))
