@@ -11,8 +11,8 @@ that exists rather than with the area of the output grid:
    every output cell whose sample can fall on the tile.
 3. Those candidate cells are exploded, their centres inverse-projected exactly to
    continuous source pixel coordinates (u, v), and read straight from the tile's
-   own pixel array.  Nearest needs nothing more: each output cell has exactly one
-   home tile.  Kernels and the footprint methods emit partial sums per tile, which
+   own pixel array.  Larger kernels and footprints are placed first and joined to the
+   pixels after.  Nearest needs nothing more: each output cell has exactly one home tile.  Kernels and the footprint methods emit partial sums per tile, which
    one narrow aggregation per output cell merges (with map-side partial
    aggregation, so a cell rarely moves more than one row).
 

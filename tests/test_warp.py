@@ -59,6 +59,19 @@ def test_average_and_mode_known_answers(spark):
     assert mode == {(0, 0): 1.0, (0, 1): 2.0, (1, 0): 4.0}
 
 
+@pytest.mark.parametrize("method", ["lanczos", "average"])
+def test_several_grids_of_a_raster_do_not_mix(spark, method):
+    rasters, tiles = square(spark, [(7 * i) % 23 for i in range(64)], 8, tile=4)
+    grids = {1: ("r", 4326, 2.0, 0.0, 0.0, 0.0, -2.0, 8.0, 4, 4), 2: ("r", 4326, 1.5, 0.0, 1.0, 0.0, -1.5, 7.0, 3, 4)}
+    both = spark.createDataFrame([(*g, k) for k, g in grids.items()], GRID + ", grid_id long")
+    found = {(r.grid_id, r.row, r.col): r.value for r in warp(rasters, both, tiles, method, tile_size=4, grid_key="grid_id").collect()}
+    single = {}
+    for k, g in grids.items():
+        cells = warp(rasters, spark.createDataFrame([g], GRID), tiles, method, tile_size=4).collect()
+        single |= {(k, r.row, r.col): r.value for r in cells}
+    assert len(single) == 28 and found == pytest.approx(single)
+
+
 def test_identity_warp_and_tile_size_independence(spark):
     n = 12
     values = [(7 * i) % 23 for i in range(n * n)]
