@@ -134,46 +134,51 @@ def catalog_tile_check(catalog: DataFrame, tiles: DataFrame, tile_size: int = LA
     return tile_problems.select("kind", *TILE_KEY).unionByName(raster_problems)
 
 
-def tile_positions(catalog: DataFrame, tiles: DataFrame, tile_size: int = LAKE_TILE_SIZE) -> DataFrame:
-    """Distinct stored pixel positions (any band) of catalog rasters: raster_id, row, col."""
-    shapes = attach_small(
-        tiles.select("raster_id", "tile_row", "tile_col", "tile_width", F.size("pixels").alias("n"))
-        .repartition("raster_id", "tile_row", "tile_col")
-        .dropDuplicates(["raster_id", "tile_row", "tile_col", "tile_width", "n"]),
-        catalog.select("raster_id"),
-        "raster_id",
-        how="left_semi",
-    )
-    pos = shapes.filter(F.col("n") > 0).select(
-        "raster_id", "tile_row", "tile_col", "tile_width", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("i")
-    )
-    pos = pos.select(
+def tile_positions(headers: DataFrame, tiles: DataFrame, tile_size: int = LAKE_TILE_SIZE) -> DataFrame:
+    """Distinct stored pixel positions (any band) of the rasters in ``headers``: row, col and the headers' columns.
+
+    Bands and copies of a tile are merged while each tile is still one row, so no pixel is shuffled or held for
+    comparison.  The number of partitions is fixed: tiles without their pixels are so small that all of them
+    would else end up in one task, which would then work on all pixels.
+    """
+    keys = ["raster_id", "tile_row", "tile_col"]
+    parts = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shape = F.struct(F.col("tile_width").alias("w"), F.size("pixels").alias("n"))
+    tile = tiles.select(*keys, shape.alias("shape")).filter("shape.n > 0").repartition(parts, *keys)
+    tile = attach_small(tile.groupBy(*keys).agg(F.collect_set("shape").alias("shapes")), headers, "raster_id")
+    # Pixels are numbered along rows as wide as the widest tile of their place.
+    wide = F.array_max("shapes.w")
+    numbers = F.transform("shapes", lambda s: F.transform(F.sequence(F.lit(0), s.n - 1), lambda i: (F.floor(i / s.w) * wide + i % s.w).cast("int")))
+    own = F.sequence(F.lit(0), F.get("shapes", F.lit(0)).n - 1)
+    pixel = F.when(F.size("shapes") == 1, own).otherwise(F.array_distinct(F.flatten(numbers)))
+    carried = [c for c in headers.columns if c != "raster_id"]
+    pos = tile.select(*keys, *carried, wide.alias("_wide"), F.explode(pixel).alias("_i"))
+    return pos.select(
         "raster_id",
-        "tile_row",
-        "tile_col",
-        (F.col("tile_row") * tile_size + F.floor(F.col("i") / F.col("tile_width"))).cast("int").alias("row"),
-        (F.col("tile_col") * tile_size + F.col("i") % F.col("tile_width")).cast("int").alias("col"),
+        (F.col("tile_row") * tile_size + F.floor(F.col("_i") / F.col("_wide"))).cast("int").alias("row"),
+        (F.col("tile_col") * tile_size + F.col("_i") % F.col("_wide")).cast("int").alias("col"),
+        *carried,
     )
-    return pos.dropDuplicates(["raster_id", "tile_row", "tile_col", "row", "col"]).drop("tile_row", "tile_col")
 
 
-def georeference_cells(catalog: DataFrame, tiles: DataFrame, tile_size: int = LAKE_TILE_SIZE) -> DataFrame:
-    """Map coordinates of every stored pixel centre in its raster's CRS, and back to pixel position."""
-    pos = tile_positions(catalog, tiles, tile_size)
-    aff = flatten_transform(catalog).select("raster_id", *"abcdef")
-    df = attach_small(pos, aff, "raster_id")
+def _located(headers: DataFrame, tiles: DataFrame, tile_size: int) -> DataFrame:
+    """Stored pixel positions with x, y: their centres in the CRS of their raster, whose affine terms are in ``headers``."""
     a, b, c, d, e, f = (F.col(k) for k in "abcdef")
     cc, rr = F.col("col") + 0.5, F.col("row") + 0.5
-    df = df.withColumns({"x": a * cc + b * rr + c, "y": d * cc + e * rr + f})
-    u, v = inverse_affine(a, b, c, d, e, f, F.col("x"), F.col("y"))
+    return tile_positions(headers, tiles, tile_size).withColumns({"x": a * cc + b * rr + c, "y": d * cc + e * rr + f})
+
+
+def georeference_cells(catalog: DataFrame, tiles: DataFrame, tile_size: int = LAKE_TILE_SIZE) -> DataFrame:
+    """Map coordinates of every stored pixel centre in its raster's CRS, and back to pixel position."""
+    df = _located(flatten_transform(catalog).select("raster_id", *"abcdef"), tiles, tile_size)
+    u, v = inverse_affine(*(F.col(k) for k in "abcdef"), F.col("x"), F.col("y"))
     return df.select("raster_id", "row", "col", "x", "y", u.alias("u"), v.alias("v"))
 
 
 def pixel_centres(catalog: DataFrame, tiles: DataFrame, tile_size: int = LAKE_TILE_SIZE) -> DataFrame:
     """Pixel centres with the raster's EPSG code: raster_id, row, col, x, y, src_code."""
-    cen = georeference_cells(catalog, tiles, tile_size).select("raster_id", "row", "col", "x", "y")
-    codes = catalog.select("raster_id", C.epsg_code(F.col("crs")).alias("src_code"))
-    return attach_small(cen, codes, "raster_id")
+    headers = flatten_transform(catalog).select("raster_id", *"abcdef", C.epsg_code(F.col("crs")).alias("src_code"))
+    return _located(headers, tiles, tile_size).select("raster_id", "row", "col", "x", "y", "src_code")
 
 
 TILE_CELLS_SQL = """
