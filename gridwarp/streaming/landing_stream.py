@@ -25,22 +25,28 @@ from gridwarp.sources.files import logical_paths
 
 #: Spark ignores files older than this, counted back from the newest one seen.
 NEVER = "36500d"
+#: How much a micro-batch reads.
+BATCH_BYTES = 128 * 1024 * 1024
 
 BINARY_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
-def landing_stream(spark: SparkSession, root: str, max_files: int = 50) -> DataFrame:
+def landing_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Arriving files under ``root`` (a logical URI), oldest first, with logical paths.
 
+    A micro-batch takes :data:`BATCH_BYTES` of files, or ``max_files`` of them if that is given.  Every batch runs
+    the same few dozen jobs however little it holds, so batches of a few small files would spend their time on those.
+
     A file is read however old its modification time is.  For that the stream never forgets a path
     it has seen, which takes a few hundred bytes of the driver's memory per file ever read.
     """
     mapping = store_mapping(spark)
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files is None else ("maxFilesPerTrigger", max_files)
     stream = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_SCHEMA)
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", max_files)
+        .option(*limit)
         .option("latestFirst", "false")
         .option("maxFileAge", NEVER)
         .load(physical_uri(root, mapping))
@@ -57,7 +63,7 @@ def _run(query_stream: DataFrame, handler, checkpoint: str) -> StreamingQuery:
     )
 
 
-def start_ingest_stream(spark: SparkSession, root: str, out: str, checkpoint: str, max_files: int = 50) -> StreamingQuery:
+def start_ingest_stream(spark: SparkSession, root: str, out: str, checkpoint: str, max_files: int | None = None) -> StreamingQuery:
     """Ingest every arriving file into ``<out>/{catalog,tiles,quarantine,report}/batch=<id>``."""
     out = out.rstrip("/")
 
@@ -74,7 +80,7 @@ def start_rainfall_stream(
     out: str,
     checkpoint: str,
     dst_dir: str = RAINFALL_DESTINATION,
-    max_files: int = 50,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """The daily rainfall job over arriving files; results land in ``<out>/results/batch=<id>``."""
     out = out.rstrip("/")

@@ -111,3 +111,13 @@ def test_a_stopped_stream_takes_up_late_files_once(spark, folder, tmp_path):
         landing_stream.start_ingest_stream(spark, f"file://{landing}", out, checkpoint).awaitTermination()
         reports.append(sorted(r.raster_id.rsplit("/", 1)[-1] for r in landing_stream.ingest_results(spark, out).collect()))
     assert reports == [["new.tif"], ["late.tif", "new.tif"], ["late.tif", "new.tif"]]
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    landing, out = tmp_path / "landing", tmp_path / "out"
+    landing.mkdir()
+    for k in range(60):
+        (landing / f"{k}.tif").write_bytes(G.encode(np.ones((1, 2, 2), "uint8"), "uint8", "EPSG:4326", (1.0, 0.0, 0.0, 0.0, -1.0, 2.0), None))
+    landing_stream.start_ingest_stream(spark, f"file://{landing}", f"file://{out}", f"file://{tmp_path}/checkpoint").awaitTermination()
+    assert landing_stream.ingest_results(spark, f"file://{out}").count() == 60
+    assert len(list((out / "report").glob("batch=*"))) == 1
