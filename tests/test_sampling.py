@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gridwarp.operators.sampling import BOX, sample
+from gridwarp.operators.sampling import BOX, INSIDE, NODES, POINTS, _positions, lattices, sample
 
 LISTS = {"k": pa.int32(), "value": pa.float64(), "part_k": pa.int32(), "part_value": pa.float64(), "part_weight": pa.float64(), "part_centre": pa.bool_()}
 
@@ -23,3 +23,21 @@ def test_only_cells_that_reach_other_tiles_leave_partial_sums(method, radius, po
     # A kernel reaches radius - 1 pixels to the left and radius to the right of the one under the cell.
     inner = {r * 8 + c for r in range(8) for c in range(max(0, radius - 1), 8 - radius)}
     assert set(got[0]["k"]) == inner and set(got[0]["part_k"]) == set(range(64)) - inner
+
+
+def test_positions_follow_from_a_few_points_only_where_they_are_smooth():
+    side = 2 * INSIDE
+    x, y = (np.array(p) / side for p in POINTS)
+    bent = np.abs(x - 0.2)
+    for u, smooth in ((10 * np.sin(x) * np.exp(y), True), (100 * bent, False), (np.where((x > 0.4) & (y > 0.4), np.nan, x), False)):
+        table = pa.table({"id": ["a", *[None] * (len(x) - 1)] * 2, "u": np.tile(u, 2), "v": np.tile(x + y, 2)})
+        boxes = pa.Table.from_batches(lattices(iter(table.to_batches(max_chunksize=100))))
+        assert boxes.column("id").to_pylist() == ["a", "a"]
+        lattice = boxes.column("lattice")[1].values.to_numpy()
+        assert len(lattice) == (2 * NODES * NODES if smooth else 0)
+        if smooth:
+            got = _positions(lattice, {"cols": 70, "rows": 90})
+            rows, cols = np.mgrid[:90, :70]
+            cx, cy = (cols + 0.5) / 70 - 0.5, (rows + 0.5) / 90 - 0.5
+            for found, want in zip(got, (10 * np.sin(cx) * np.exp(cy), cx + cy)):
+                assert np.abs(found - want.ravel()).max() < 1e-7
