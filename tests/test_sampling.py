@@ -2,7 +2,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gridwarp.operators.sampling import BOX, INSIDE, NODES, POINTS, _positions, lattices, sample
+from gridwarp.operators.blocks import SIDE, block_values
+from gridwarp.operators.sampling import BOX, INSIDE, NODES, POINTS, _positions, lattices, sample, sample_blocks
 
 LISTS = {"k": pa.int32(), "value": pa.float64(), "part_k": pa.int32(), "part_value": pa.float64(), "part_weight": pa.float64(), "part_centre": pa.bool_()}
 
@@ -41,3 +42,22 @@ def test_positions_follow_from_a_few_points_only_where_they_are_smooth():
             cx, cy = (cols + 0.5) / 70 - 0.5, (rows + 0.5) / 90 - 0.5
             for found, want in zip(got, (10 * np.sin(cx) * np.exp(cy), cx + cy)):
                 assert np.abs(found - want.ravel()).max() < 1e-7
+
+
+def test_cells_become_pieces_of_the_blocks_they_are_in():
+    """A box of 20 x 30 cells around the corner of four blocks; each cell takes the pixel of its own place."""
+    rows, cols = (x.ravel() for x in np.mgrid[:20, :30])
+    pixels = np.arange(600.0)
+    pixels[7] = np.nan
+    box = dict(zip(BOX, (250, 500, 30, 20, 0, 0, 30, 20, 30, 20, 0)))
+    rest = [[]] * 599
+    columns = {"raster_id": pa.array(["r"] + [None] * 599), "band": pa.array([1] + [None] * 599, pa.int32()), "u": cols + 0.5, "v": rows + 0.5,
+               "box": pa.array([[float(box[k]) for k in BOX], *rest], pa.list_(pa.float64())), "pixels": pa.array([pixels, *rest], pa.list_(pa.float64()))}
+    pieces = pa.Table.from_batches(sample_blocks(iter([pa.RecordBatch.from_pydict(columns)]))).to_pylist()
+    assert [(p["x"], p["y"]) for p in pieces] == [(0, 1), (1, 1), (0, 2), (1, 2)]
+    whole = np.full((3 * SIDE, 2 * SIDE), np.nan)
+    for p in pieces:
+        values = block_values(pa.scalar([{"n": p["n"], "data": p["data"]}]))
+        whole[p["y"] * SIDE:, p["x"] * SIDE:][:SIDE, :SIDE] = values.reshape(SIDE, SIDE)
+    assert np.array_equal(whole[500:520, 250:280].ravel(), pixels, equal_nan=True)
+    assert sum(p["n"] for p in pieces) == (~np.isnan(whole)).sum() == 599
