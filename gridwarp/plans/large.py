@@ -16,7 +16,7 @@ from gridwarp.operators.warp import warp
 from gridwarp.plans.lake import warp_onto_grids
 from gridwarp.plans.landing import header_info
 from gridwarp.session import scratch_table_path
-from gridwarp.sinks.encode import blocks_from_cells
+from gridwarp.sinks.encode import blocks_from_gathered
 from gridwarp.sinks.large import write_large_files
 from gridwarp.sources.chunked import decode_chunks
 from gridwarp.sources.files import INGEST_TILE_SIZE
@@ -58,9 +58,9 @@ def reproject_chunked_files(chunks: DataFrame, dst_dir: str, rejected_at: str, d
         grid_transform(F.col("res"), F.col("xmin"), F.col("ymax")).alias("transform"), "nodata", "tags",
         N.join_uri(F.lit(dst_dir), F.concat(stem, F.lit("-"), N.path_hash(F.col("raster_id")), F.lit(".tif"))).alias("dst_path"),
     )
-    cells = warp(info, as_warp_grid(grids), tiles, "nearest", tile_size=INGEST_TILE_SIZE, unique=True)
+    gathered = warp(info, as_warp_grid(grids), tiles, "nearest", tile_size=INGEST_TILE_SIZE, unique=True, blocks=True)
     at = scratch_table_path(spark, "large-blocks")
-    blocks_from_cells(cells, headers).write.parquet(at)
+    blocks_from_gathered(gathered, headers).write.parquet(at)
     blocks = spark.read.parquet(at)
     write_large_files(headers, blocks)
     return blocks.select(*BLOCK_COLUMNS).join(headers.select("raster_id", "dst_path"), "raster_id")
