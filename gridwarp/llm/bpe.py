@@ -23,10 +23,10 @@ from .common import Texts, documents, slices
 #: Splits a text into the words that merges never cross.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Distinct pieces of text that a worker remembers; beyond that it starts anew, which changes nothing but the time.
-REMEMBERED = 500_000
+#: Distinct pieces of text that a worker remembers; beyond that it keeps those in use only, which changes nothing but the time.
+REMEMBERED = 200_000
 #: Text bytes encoded together: more of them share more words.
-ENCODED_BYTES = 8 << 20
+ENCODED_BYTES = 4 << 20
 NONE = np.iinfo(np.int32).max
 
 
@@ -138,13 +138,17 @@ def by_piece(texts: Texts, known: dict[str, bytes], encode: Callable[[list[str]]
     ``encode`` turns pieces into ids (32-bit integers in a byte string) and sees each distinct piece
     once; ``known`` holds the pieces encoded so far and is added to.
     """
-    if len(known) > REMEMBERED:
-        known.clear()
     pieces = []
     for text, plain in zip(texts.raw(), _plain(texts).tolist()):
         text = text.decode("utf-8", "replace")
         pieces.append(text.replace(" ", "\0 ").split("\0") if plain and "\0" not in text else [text])
-    new = list(set(chain.from_iterable(pieces)).difference(known))
+    distinct = set(chain.from_iterable(pieces))
+    if len(known) > REMEMBERED:
+        used = {p: known[p] for p in distinct.intersection(known)}
+        known.clear()
+        known.update(used)
+    new = list(distinct.difference(known))
+    del distinct
     known.update(zip(new, encode(new)))
     for own in pieces:
         yield np.frombuffer(b"".join(map(known.__getitem__, own)), np.int32)

@@ -305,3 +305,17 @@ def test_toxicity_reads_damaged_text():
     damaged = pa.array([b"abcd", b"\xffab\xc3", "\u00e9abc".encode(), b"abcd"], pa.binary())
     owners = [Counter(owner.tolist()) for part in slices(damaged) for owner, _ in toxicity.ngrams(part)]
     assert owners[0] == {0: 2, 1: 2, 2: 2, 3: 2} and owners[1] == {0: 1, 1: 1, 2: 1, 3: 1}
+
+
+def test_a_full_memory_keeps_the_pieces_in_use(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 3)
+    known, encoded = {}, []
+
+    def encode(pieces):
+        encoded.extend(pieces)
+        return [np.int32(len(p)).tobytes() for p in pieces]
+
+    for text, sizes in (("one two three four", [3, 4, 6, 5]), ("six two three", [3, 4, 6])):
+        (texts,) = slices(pa.array([text]))
+        assert [ids.tolist() for ids in bpe.by_piece(texts, known, encode)] == [sizes]
+    assert sorted(encoded) == [" four", " three", " two", "one", "six"] and sorted(known) == [" three", " two", "six"]
